@@ -1,18 +1,25 @@
-"""Segments of users with a similar mix of event types: browsers, buyers, crawlers and so on."""
+"""Segments of users with a similar mix of event types: browsers, buyers, crawlers and so on.
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+k-means needs many starts to find a good division, and each start needs many passes. So the starts
+are tried on a histogram of the mixes, whose size does not depend on the number of users, and only
+the best one is finished over all users.
+"""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.events import is_type
 from footfall.operators.frames import literal_rows
 from footfall.schema import EVENT_TYPES
-from footfall.sources.scratch import checkpoint, checkpoint_and_measure
 
 SHARES = [f"{name}_share" for name in EVENT_TYPES]
 
-_MIXES_PER_TASK = 500_000
+# Shares add up to 1, so cutting each into 16 steps leaves fewer than 20,000 cells.
+_STEPS = 16
+
+# Means are cut to these decimals, so that the order in which tasks add up makes no difference.
+_DIGITS = 9
 
 
 def type_mixes(events: DataFrame) -> DataFrame:
@@ -22,42 +29,76 @@ def type_mixes(events: DataFrame) -> DataFrame:
     return known.groupBy("user_id").agg(F.count("*").alias("event_count"), *shares)
 
 
-def fit_centres(mixes: DataFrame, segments: int = 5, starts: int = 5, seed: int = 0) -> DataFrame:
-    """One row per ``segment`` with its mean shares: the best of several runs of k-means.
+def fit_centres(
+    mixes: DataFrame, segments: int = 5, starts: int = 20, seed: int = 0, tolerance: float = 1e-3
+) -> DataFrame:
+    """One row per ``segment`` with its mean shares, once no centre moves by ``tolerance``.
 
-    Users with the same mix are one weighted point. There are fewer segments only if there are
-    fewer such points.
+    There are fewer segments only if there are fewer different mixes. ``mixes`` is read once per
+    pass, so it should be a saved table.
     """
-    points, measured = checkpoint_and_measure(mixes.groupBy(*SHARES).count(), points=F.count("*"))
-    centres = []
-    if measured["points"]:
-        # The random start depends on how rows are laid out, so the layout follows from the data.
-        arranged = points.repartition(measured["points"] // _MIXES_PER_TASK + 1, *SHARES)
-        points = checkpoint(
-            arranged.sortWithinPartitions(*SHARES).select(
-                array_to_vector(F.array(*SHARES)).alias("features"), "count"
-            )
-        )
-        kmeans = KMeans(k=segments, weightCol="count", maxIter=100, tol=1e-4)
-        runs = (kmeans.setSeed(seed * starts + start).fit(points) for start in range(starts))
-        centres = sorted(centre.tolist() for centre in min(runs, key=_merit).clusterCenters())
+    cells = _group_means(mixes, *(F.floor(F.col(name) * _STEPS) for name in SHARES))
+    centres = np.empty((0, len(SHARES)))
+    if len(cells):
+        dice = np.random.default_rng(seed)
+        tries = (_cluster_cells(cells[:, :-1], cells[:, -1], segments, dice) for _ in range(starts))
+        _, centres = min(tries, key=lambda cost_and_centres: cost_and_centres[0])
+        centres = _settle(mixes, centres, segments, tolerance)
     layout = "segment int, " + ", ".join(f"{name} double" for name in SHARES)
-    return literal_rows(mixes.sparkSession, [(n, *c) for n, c in enumerate(centres)], layout)
+    rows = [(segment, *centre) for segment, centre in enumerate(sorted(centres.tolist()))]
+    return literal_rows(mixes.sparkSession, rows, layout)
 
 
 def assign_segments(mixes: DataFrame, centres: DataFrame) -> DataFrame:
     """Add each user's nearest ``segment``. The few centres become part of the expression."""
-    candidates = [
-        F.struct(
-            sum((F.col(name) - centre[name]) ** 2 for name in SHARES).alias("distance"),
-            F.lit(centre.segment).alias("segment"),
-        )
-        for centre in centres.collect()
-    ]
-    nearest = F.array_min(F.array(*candidates)).segment if candidates else F.lit(None).cast("int")
-    return mixes.withColumn("segment", nearest)
-
-
-def _merit(run: KMeansModel) -> tuple[int, float]:
-    """Runs that leave no segment empty come first, then those with the closest fit."""
-    return run.summary.clusterSizes.count(0), run.summary.trainingCost
+    ordered = sorted(centres.select("segment", *SHARES).collect())
+    return mixes.withColumn("segment", _nearest([centre[1:] for centre in ordered]).segment)
+
+
+def _settle(mixes: DataFrame, centres: np.ndarray, segments: int, tolerance: float) -> np.ndarray:
+    """Lloyd's passes over all users. A segment that is missing starts at the farthest user."""
+    while True:
+        moved = _group_means(mixes, _nearest(centres.tolist()).segment)[:, :-1]
+        if len(moved) < segments:
+            distance = _nearest(moved.tolist()).distance
+            apart = mixes.where(distance > 10.0 ** (2 - 2 * _DIGITS)).select(*SHARES)
+            moved = np.array([*moved, *apart.orderBy(distance.desc(), *SHARES).take(1)])
+        if moved.shape == centres.shape and np.abs(moved - centres).max() < tolerance:
+            return centres
+        centres = moved
+
+
+def _nearest(centres: list) -> Column:
+    """The squared ``distance`` to the nearest centre, and its number as ``segment``."""
+    if not centres:
+        return F.lit(None).cast("struct<distance: double, segment: int>")
+    candidates = []
+    for segment, centre in enumerate(centres):
+        distance = sum((F.col(name) - share) ** 2 for name, share in zip(SHARES, centre))
+        candidates.append(F.struct(distance.alias("distance"), F.lit(segment).alias("segment")))
+    return F.array_min(F.array(*candidates))
+
+
+def _group_means(mixes: DataFrame, *by: Column) -> np.ndarray:
+    """The mean shares and the size of each of a bounded number of groups, in their order."""
+    means = F.array(*(F.round(F.avg(name), _DIGITS) for name in SHARES), F.count("*"))
+    return np.array([row[-1] for row in sorted(mixes.groupBy(*by).agg(means).collect())])
+
+
+def _cluster_cells(
+    cells: np.ndarray, users: np.ndarray, segments: int, dice: np.random.Generator
+) -> tuple[float, np.ndarray]:
+    """One start of weighted k-means++ on the histogram: its cost and its centres."""
+
+    def distances(centres: list) -> np.ndarray:
+        return ((cells[:, None] - np.array(centres)) ** 2).sum(axis=2)
+
+    centres, odds = [], users
+    while len(centres) < segments and odds.any():
+        centres.append(dice.choice(cells, p=odds / odds.sum()))
+        odds = users * distances(centres).min(axis=1)
+    cost = np.inf
+    while (improved := users @ (apart := distances(centres)).min(axis=1)) < cost:
+        cost, nearest = improved, apart.argmin(axis=1)
+        centres = [np.average(cells, 0, users * (nearest == n)) for n in np.unique(nearest)]
+    return cost, np.array(centres)

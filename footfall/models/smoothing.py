@@ -6,7 +6,7 @@ differ, and so how many events it takes before a user's own rate is believed.
 
 from math import exp, log, pi, prod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from footfall.sources.scratch import checkpoint_and_measure
@@ -52,14 +52,17 @@ def fit_prior(counts: DataFrame) -> tuple[float, float]:
     while max(steps) > _LAST_STEP:
         best = _best_on_grid(histogram, centre, steps)
         gain = (best.likelihood - likelihood) / measured["users"]
-        if not (best.on_edge and gain > 1e-6):
-            steps = tuple(step / (_REACH - 1) for step in steps)
+        # The grid widens along an axis on whose edge it has found a better point.
+        steps = tuple(
+            step * (2 if abs(moved) == _REACH and gain > 1e-6 else 1 / (_REACH - 1))
+            for step, moved in zip(steps, (best.odds_step, best.strength_step))
+        )
         centre, likelihood = (best.odds, best.strength), best.likelihood
     odds, strength = centre
     return exp(strength) / (1 + exp(-odds)), exp(strength) / (1 + exp(odds))
 
 
-def _best_on_grid(histogram: DataFrame, centre: tuple[float, ...], steps: tuple[float, ...]):
+def _best_on_grid(histogram: DataFrame, centre: tuple[float, ...], steps: tuple[float, ...]) -> Row:
     grid = histogram
     for name, middle, step in zip(("odds", "strength"), centre, steps):
         grid = grid.withColumn(f"{name}_step", F.explode(F.sequence(F.lit(-_REACH), F.lit(_REACH))))
@@ -81,11 +84,10 @@ def _best_on_grid(histogram: DataFrame, centre: tuple[float, ...], steps: tuple[
         )
     )
     signed = F.col("users") * (1 - 2 * (F.col("term") % 2)) * _log_gamma(F.col("x"))
-    on_edge = F.greatest(F.abs("odds_step"), F.abs("strength_step")) == _REACH
     return (
         grid.select("*", terms.alias("term", "x"))
         .groupBy("odds", "strength", "odds_step", "strength_step")
-        .agg(F.sum(signed).alias("likelihood"), on_edge.alias("on_edge"))
+        .agg(F.sum(signed).alias("likelihood"))
         .orderBy(F.desc("likelihood"), "odds_step", "strength_step")
         .first()
     )

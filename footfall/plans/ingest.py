@@ -6,7 +6,7 @@ failure between them, in any batches.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,7 +31,7 @@ class Ingested:
     them. The last two tell how many rows this attempt had to write.
     """
 
-    outcomes: DataFrame
+    outcomes: DataFrame = field(repr=False)
     records: int
     stored: int
     repeats: int

@@ -90,10 +90,20 @@ def stream_ingest_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 BOUNDED_RUNS_SQL = f"""
-WITH runs AS (
+WITH {sql.RECORDS}, {sql.routed(on_stored_events=False)},
+firsts AS (
+    SELECT feed_seq, true AS is_stored FROM known
+    QUALIFY event_id IS NULL
+        OR row_number() OVER (PARTITION BY event_id, occurred_at ORDER BY received_at) = 1
+),
+days AS (
+    SELECT received_at::DATE AS received_day, count(*) AS records, count(is_stored) AS stored_events
+    FROM feed LEFT JOIN firsts USING (feed_seq) GROUP BY received_day
+),
+runs AS (
     SELECT *, CASE WHEN sum(stored_events) OVER (ORDER BY received_day) - stored_events
         < ceil(sum(records) OVER () / 3) THEN 1 ELSE 2 END AS run_no
-    FROM ({DAILY_OUTCOMES_SQL})
+    FROM days
 )
 SELECT received_day, run_no, records, stored_events,
     (sum(stored_events) OVER (PARTITION BY run_no ORDER BY received_day))::BIGINT AS run_total

@@ -19,6 +19,10 @@ class Folder:
         """The sorted names in this folder or in one below it."""
         return sorted(status.getPath().getName() for status in self._list(below))
 
+    def folders(self, below: str = "") -> list[str]:
+        """Like :meth:`names`, without the files."""
+        return sorted(s.getPath().getName() for s in self._list(below) if s.isDirectory())
+
     def modified(self, below: str = "") -> dict[str, int]:
         """The file system's time of the last change of each entry, in milliseconds."""
         return {s.getPath().getName(): s.getModificationTime() for s in self._list(below)}

@@ -17,7 +17,7 @@ from footfall.schema import DATE, LONG, TEXT, TIME, columns
 from footfall.session import configure
 from footfall.sources.files import Folder
 from footfall.sources.lease import Lease
-from footfall.sources.table import Step, Table
+from footfall.sources.table import VERSIONS, Step, Table
 
 # ``source`` names the feed or load that a row came from, and ``feed_seq`` its record there.
 _ORIGIN = columns(source=TEXT, feed_seq=LONG)
@@ -138,6 +138,14 @@ class Store:
                 table.append(rows.withColumn("source", F.lit(IMPORTED)), step)
         return self
 
+    def unused_folders(self, below: str = "") -> list[str]:
+        """The paths that earlier runs left in any table of the store and that nothing reads."""
+        names = self.root.folders(below)
+        if VERSIONS in names:
+            return self.table(below, columns()).unused_folders()
+        folders = (name for name in names if not name.startswith("_"))
+        return [path for name in folders for path in self.unused_folders(f"{below}{name}/")]
+
     def _quarantine(self, name: str, incoming: StructType) -> Table:
         return self.table(name, columns(incoming, reason=TEXT, load_id=TEXT), "load_id")
 

@@ -24,6 +24,8 @@ from footfall.schema import TEXT, columns
 from footfall.sources.files import Folder
 from footfall.sources.scratch import observed
 
+VERSIONS = "_versions"
+
 # A long-running writer keeps this many of its own version files for readers that are under way.
 _KEPT_VERSIONS = 20
 
@@ -90,7 +92,7 @@ class Table:
         live = set(self._current().folders)
         live_writes = {name.partition("/")[0] for name in live}
         writes = {name for name in self.folder.names() if name.startswith("write=")}
-        parts = {name for write in live_writes for name in self._folders_of(write)}
+        parts = {name for write in live_writes for name in self._partition_folders(write)}
         return [self.folder / name for name in sorted((writes - live_writes) | (parts - live))]
 
     def create(self) -> None:
@@ -156,7 +158,7 @@ class Table:
             rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
         write = f"write={uuid4().hex}"
         rows.write.partitionBy(*self._partition_by).parquet(self.folder / write)
-        written = self._folders_of(write)
+        written = self._partition_folders(write) if self._partition_by else [write]
         self._own_files.update([write, *written])
         return written, observation.get["count"]
 
@@ -178,20 +180,18 @@ class Table:
 
     def _publish(self, version: _Version) -> None:
         """Raises ``FileExistsError`` if another writer has changed the table in the meantime."""
-        draft = f"_versions/{uuid4().hex}.draft"
+        draft = f"{VERSIONS}/{uuid4().hex}.draft"
         self.folder.write_text(draft, json.dumps(asdict(version)))
         self.folder.rename(draft, _version_file(version.number))
         self._own_files.add(_version_file(version.number))
 
     def _current(self) -> _Version:
-        names = [name for name in self.folder.names("_versions") if name.endswith(".json")]
+        names = [name for name in self.folder.names(VERSIONS) if name.endswith(".json")]
         if not names:
             return _Version()
-        return _Version(**json.loads(self.folder.read_text(f"_versions/{names[-1]}")))
+        return _Version(**json.loads(self.folder.read_text(f"{VERSIONS}/{names[-1]}")))
 
-    def _folders_of(self, write: str) -> list[str]:
-        if not self._partition_by:
-            return [write]
+    def _partition_folders(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in self.folder.names(write) if "=" in name]
 
     def _read(self, folders: list[str]) -> DataFrame:
@@ -203,7 +203,7 @@ class Table:
 
 
 def _version_file(number: int) -> str:
-    return f"_versions/{number:012d}.json"
+    return f"{VERSIONS}/{number:012d}.json"
 
 
 def _partition_of(folder: str) -> str:
