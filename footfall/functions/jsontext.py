@@ -1,12 +1,10 @@
 """Strict JSON on top of Spark's variant type.
 
 ``from_json`` turns the number 500 into the string "500", cannot tell a null from a key that was
-left out, and recovers from some syntax errors. A variant has none of these faults, but its parser
-ignores whatever follows the first value. So a text is parsed as the first element of an array,
-and its own hash has to come out as the second. That array is called a *document* here.
+left out, and recovers from some syntax errors. A variant has none of these faults.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from footfall.functions.numbers import JSON_NUMBER, standard_spelling
@@ -26,30 +24,28 @@ _JSON_TYPES = {
 }
 
 
-def with_document(rows: DataFrame, text: Column, name: str = "document") -> DataFrame:
-    """Add the document of a text, or null unless the text is exactly one JSON value.
+def parse_document(text: Column) -> Column:
+    """The variant of a text that is exactly one JSON value, otherwise null.
 
-    It takes two projections, because Spark would parse twice for a single expression.
+    Spark's parser ignores whatever follows the first value. Nothing can follow an object whose
+    only closing brace ends the text. Any other text is first parsed as the first element of an
+    array, and its own digest has to come out as the second.
     """
-    seal, document = F.xxhash64(text), F.col(name)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    intact = F.try_variant_get(document, "$[1]", "long") == seal
-    return rows.withColumn(name, F.try_parse_json(sealed)).withColumn(name, F.when(intact, document))
-
-
-def is_object(document: Column, text: Column) -> Column:
-    """Whether the text of a document is exactly one JSON object."""
-    return document.isNotNull() & text.rlike(r"\A\s*\{")
+    is_flat_object = text.startswith("{") & (F.instr(text, "}") == F.length(text))
+    digest = F.md5(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')))
+    stands_alone = F.try_variant_get(sealed, "$[1]", "string") == digest
+    return F.try_parse_json(F.when(is_flat_object, text).when(stands_alone, text))
 
 
 def members(document: Column) -> Column:
     """The top-level keys of an object and their values, as a map of variants."""
-    return F.try_variant_get(document, "$[0]", "map<string,variant>")
+    return document.try_cast("map<string,variant>")
 
 
 def member(document: Column, key: str) -> Column:
     """The variant under a top-level key, or null if there is no such key."""
-    return F.try_variant_get(document, f"$[0].{key}", "variant")
+    return F.try_variant_get(document, f"$.{key}", "variant")
 
 
 def json_type(value: Column) -> Column:
@@ -58,9 +54,17 @@ def json_type(value: Column) -> Column:
     return F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 2))
 
 
+def outline(document: Column) -> Column:
+    """An object's keys and types in one text, such as ``OBJECT<amount: BIGINT, url: STRING>``.
+
+    A key that is not in the text is not in the object, which is cheaper to see than to look it up.
+    """
+    return F.schema_of_variant(document)
+
+
 def member_text(document: Column, key: str) -> Column:
     """The value under a top-level key as text, whatever its type."""
-    return F.try_variant_get(document, f"$[0].{key}", "string")
+    return F.try_variant_get(document, f"$.{key}", "string")
 
 
 def string_member(document: Column, key: str) -> Column:
@@ -78,7 +82,7 @@ def exact_member_text(document: Column, text: Column, key: str) -> Column:
     quoted = F.regexp_replace(text, rf'\G((?:{_STRING}|[^"\d-]++)*+)({JSON_NUMBER})', '$1"$2"')
     return F.when(
         F.schema_of_variant(member(document, key)) == "DOUBLE",
-        F.try_variant_get(F.try_parse_json(quoted), f"$.{key}", "string"),
+        member_text(F.try_parse_json(quoted), key),
     ).otherwise(member_text(document, key))
 
 
@@ -104,5 +108,5 @@ def canonical_json(document: Column, text: Column) -> Column:
     may_hold_double = text.rlike(r"(?<![^\s:,\[])-?(?:[\d.]++[eE]|[\d.]{38})")
     value = F.when(
         document.isNotNull() & may_hold_double, F.try_parse_json(F.array_join(respelled, ""))
-    ).otherwise(F.try_variant_get(document, "$[0]", "variant"))
+    ).otherwise(document)
     return F.to_json(value)

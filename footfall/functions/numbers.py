@@ -29,6 +29,11 @@ def percentage(part: Column | str, whole: Column | str) -> Column:
     return F.when(whole > 0, quotient(part * 2000 + whole, whole * 2) / 10.0)
 
 
+def within(value: Column, low: int, high: int) -> Column:
+    """The value if it lies from ``low`` to ``high``, otherwise null. It is computed only once."""
+    return F.get(F.filter(F.array(value), lambda item: item.between(low, high)), 0)
+
+
 def spells_number(text: Column) -> Column:
     """Whether the whole text is one JSON number."""
     return text.rlike(rf"\A{JSON_NUMBER}\z")

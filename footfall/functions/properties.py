@@ -9,12 +9,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from footfall.functions import jsontext
-from footfall.functions.numbers import positive_double, whole_number
+from footfall.functions.numbers import positive_double, whole_number, within
 from footfall.schema import DOUBLE, LONG, PROPERTIES, TEXT
 
 
-def read_properties(document: Column, text: Column) -> Column:
-    """The property struct of a parsed JSON object and its text.
+def read_properties(text: Column, document: Column, outline: Column) -> Column:
+    """The property struct of a JSON object, given as text, parsed and outlined.
 
     Nothing is converted: a value of another JSON type, a negative duration and an amount that is
     not positive all read as null.
@@ -23,14 +23,16 @@ def read_properties(document: Column, text: Column) -> Column:
     def read(name: str) -> Column:
         if PROPERTIES[name].dataType == TEXT:
             return jsontext.string_member(document, name)
-        is_number = jsontext.json_type(jsontext.member(document, name)) == "number"
+        value = jsontext.member(document, name)
+        is_number = jsontext.json_type(value) == "number"
         if PROPERTIES[name].dataType == DOUBLE:
             return F.when(is_number, positive_double(jsontext.member_text(document, name)))
-        spelling = F.array(jsontext.exact_member_text(document, text, name))
-        count = F.filter(F.transform(spelling, whole_number), lambda value: value >= 0)
-        return F.when(is_number, F.get(count, 0))
+        count = F.when(F.schema_of_variant(value) == "BIGINT", value.cast("long")).when(
+            is_number, whole_number(jsontext.exact_member_text(document, text, name))
+        )
+        return within(count, 0, 2**63 - 1)
 
-    return F.struct(*(read(name).alias(name) for name in PROPERTIES.names))
+    return F.struct(*(F.when(outline.contains(n), read(n)).alias(n) for n in PROPERTIES.names))
 
 
 def empty_properties() -> Column:

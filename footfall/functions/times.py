@@ -5,7 +5,7 @@ from datetime import date, datetime, timedelta, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from footfall.functions.numbers import epoch_micros, quotient, spells_number
+from footfall.functions.numbers import epoch_micros, quotient, spells_number, within
 
 _HOUR, _SIXTY = r"(?:[01]\d|2[0-3])", r"[0-5]\d"
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
@@ -84,7 +84,6 @@ def parse_time(text: Column) -> Column:
         F.unix_micros(local) - offset_minutes * micros(timedelta(minutes=1))
     )
     first, last = (micros(as_utc(bound) - EPOCH) for bound in (datetime.min, datetime.max))
-    in_years = F.get(F.filter(F.array(elapsed), lambda value: value.between(first, last)), 0)
     return F.when(text.rlike(_USUAL_TIME), text.try_cast("timestamp")).otherwise(
-        F.timestamp_micros(in_years)
+        F.timestamp_micros(within(elapsed, first, last))
     )

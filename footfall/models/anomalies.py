@@ -14,6 +14,7 @@ from footfall.operators.errors import error_counts
 from footfall.operators.events import having, page_views, with_owner
 from footfall.operators.frames import lookup, stack, with_group_total
 from footfall.schema import DEFAULT_CURRENCY
+from footfall.sources.scratch import checkpoint_and_measure
 
 SIGNALS = ("pace", "paths", "errors", "spending")
 
@@ -40,8 +41,8 @@ def describe_behaviour(events: DataFrame, sessions: DataFrame, users: DataFrame)
     )
 
     visits = page_views(events).groupBy("session_id", "page").agg(F.count("*").alias("views"))
-    all_views = visits.agg(F.sum("views")).scalar()
-    surprise = F.col("views") * F.log(all_views / F.col("popularity"))
+    visits, measured = checkpoint_and_measure(visits, views=F.zeroifnull(F.sum("views")))
+    surprise = F.col("views") * F.log(measured["views"] / F.col("popularity"))
     paths = with_group_total(visits, ["page"], "views", "popularity").select(
         "session_id", "views", surprise.alias("surprise")
     )

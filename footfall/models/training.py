@@ -5,7 +5,7 @@ import logging
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.frames import literal_rows, stack
@@ -45,7 +45,7 @@ def fit_logistic(
 
 def with_chance(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
     """Add the predicted chance of a true label, strictly between 0 and 1."""
-    chance: Column = F.round(vector_to_array(F.col("probability"))[1], _DIGITS)
+    chance = F.round(vector_to_array(F.col("probability"))[1], _DIGITS)
     bounded = F.least(F.greatest(chance, F.lit(10.0**-_DIGITS)), F.lit(1 - 10.0**-_DIGITS))
     return model.transform(rows).select(*rows.columns, bounded.alias(name))
 

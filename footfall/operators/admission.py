@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from footfall.functions.ids import derived_uuid
 from footfall.functions.properties import fingerprint
 from footfall.operators.constraints import with_presence
-from footfall.operators.frames import lookup, stack
+from footfall.operators.frames import lookup, shared, stack
 from footfall.schema import EVENT_KEY
 
 # What becomes of a raw record.
 STORED, REPEAT, INVALID, ORPHAN, CONFLICT = "stored", "repeat", "invalid", "orphan", "conflict"
 REFUSED = (INVALID, ORPHAN, CONFLICT)
 
+# The columns that tell one delivery of a record from all others.
+ORIGIN = ["source", "feed_seq", "received_at"]
+
 
 def first_of_key(rows: DataFrame, key: list[str], *order: str) -> DataFrame:
     """The first row of each key, whole. Spark keeps only that row before it shuffles."""
@@ -34,17 +37,19 @@ def with_conflicts(checked: DataFrame, stored: DataFrame) -> DataFrame:
 
     A backfill has no order that would say which content is right, so neither is loaded.
     """
-    rows = with_presence(checked, stored, EVENT_KEY, "is_stored")
-    is_new = F.col("reason").isNull() & ~F.col("is_stored")
-    disputed = (
-        checked.where(F.col("reason").isNull())
+    passed = F.col("reason").isNull()
+    contents = (
+        checked.where(passed)
         .withColumn("fingerprint", fingerprint())
         .groupBy(*EVENT_KEY)
         .agg((F.min("fingerprint") != F.max("fingerprint")).alias("_disputed"))
-        .where("_disputed")
     )
-    reason = F.when(is_new & F.col("_disputed"), f"event_id:{CONFLICT}").otherwise(F.col("reason"))
-    return lookup(rows, disputed, EVENT_KEY, "left").withColumn("reason", reason).drop("_disputed")
+    keys = with_presence(shared(contents), stored, EVENT_KEY, "is_stored")
+    # Most keys are new and undisputed. Leaving them out keeps this side of the join small.
+    marked = lookup(checked, keys.where("is_stored OR _disputed"), EVENT_KEY, "left")
+    in_conflict = passed & F.col("_disputed") & ~F.col("is_stored")
+    reason = F.when(in_conflict, f"event_id:{CONFLICT}").otherwise(F.col("reason"))
+    return marked.withColumn("reason", reason).fillna(False, ["is_stored"]).drop("_disputed")
 
 
 def identify(validated: DataFrame) -> DataFrame:
@@ -59,57 +64,64 @@ def identify(validated: DataFrame) -> DataFrame:
     )
 
 
-def route(
+def find_exceptions(
     records: DataFrame, users: DataFrame, sessions: DataFrame, stored: DataFrame, order: str
 ) -> DataFrame:
-    """Add the ``outcome`` of validated, identified records. It is the first that applies of:
+    """The valid records that are not simply new events, by their unique ``order`` column.
+
+    Their ``exception`` is the first that applies of:
 
-    - ``invalid``: the record has a fault
-    - ``orphan``: its session or its user is unknown
-    - ``stored``: it holds its key, which no stored event and no record earlier by ``order`` does
-    - ``repeat``: the holder of its key has the same content
-    - ``conflict``: the holder has another content
+    - ``orphan``: the record's session or user is unknown
+    - ``conflict``: its key is held, by a stored event or an earlier record, with another content
+    - ``stored``: the stored event is this very record, written by an earlier attempt
+    - ``repeat``: its key is held with the same content
 
-    A record that an earlier attempt has stored still comes out as ``stored``, so outcomes do not
-    change on a retry. ``is_new`` is true only for those that remain to be written.
+    Only ids and hashes are shuffled here. Texts and properties stay where they are.
     """
-    valid = records.where(F.col("reasons").isNull())
     parents = ["session_id", "user_id"]
+    origin = F.xxhash64(*ORIGIN).alias("origin")
+    valid = records.where(F.col("reasons").isNull())
     known = (
         valid.select(*parents)
         .distinct()
         .join(sessions.select("session_id"), "session_id")
         .join(users.select("user_id"), "user_id")
-        .withColumn("_known", F.lit(True))
+        .withColumn("known", F.lit(True))
     )
-    valid = lookup(valid, known, parents, "left")
-
-    def claims(rows: DataFrame, is_new: bool) -> DataFrame:
-        position = F.col(order) if is_new else F.lit(0).cast("long")
-        claim = F.struct(
-            F.lit(is_new).alias("is_new"),
-            position.alias("position"),
-            F.struct("source", "feed_seq", "received_at").alias("origin"),
-            "fingerprint",
+    narrow = valid.select(order, *parents, *EVENT_KEY, "fingerprint", origin)
+    checked = shared(lookup(narrow, known, parents, "left").drop(*parents))
+    orphans = checked.where(F.col("known").isNull()).withColumn("exception", F.lit(ORPHAN))
+
+    claims = checked.where("known")
+    firsts = shared(
+        claims.groupBy(*EVENT_KEY).agg(
+            F.count("*").alias("claims"),
+            F.min(order).alias("first"),
+            F.min_by("fingerprint", order).alias("first_content"),
         )
-        return rows.select(*EVENT_KEY, claim.alias("_holder"))
-
-    asked_for = records.where(F.col("reasons").isNull()).select(*EVENT_KEY).distinct()
-    old = claims(stored.join(asked_for, EVENT_KEY, "left_semi"), is_new=False)
-    new = claims(valid.where("_known"), is_new=True)
-    holders = stack([old, new]).groupBy(*EVENT_KEY).agg(F.min("_holder").alias("_holder"))
-
-    holder = F.col("_holder")
-    outcome = (
-        F.when(F.col("_known").isNull(), ORPHAN)
-        .when(holder.fingerprint != F.col("fingerprint"), CONFLICT)
-        .when(holder.origin == F.struct("source", "feed_seq", "received_at"), STORED)
+    )
+    old = stored.select(*EVENT_KEY, "fingerprint", origin).join(firsts, EVENT_KEY, "left_semi")
+    old = old.withColumnsRenamed({"fingerprint": "old_content", "origin": "old_origin"})
+    is_held = F.col("old_content").isNotNull()
+    contested = firsts.join(old, EVENT_KEY, "left").where(is_held | (F.col("claims") > 1))
+    exception = (
+        F.when(F.coalesce("old_content", "first_content") != F.col("fingerprint"), CONFLICT)
+        .when(F.col("old_origin") == F.col("origin"), STORED)
         .otherwise(REPEAT)
     )
-    routed = (
-        lookup(valid, holders, EVENT_KEY, "left")
-        .withColumns({"outcome": outcome, "is_new": (outcome == STORED) & holder.is_new})
-        .drop("_known", "_holder")
+    beaten = lookup(claims, contested, EVENT_KEY).where(is_held | (F.col(order) != F.col("first")))
+    return stack([orphans, beaten.withColumn("exception", exception)]).select(order, "exception")
+
+
+def with_outcome(records: DataFrame, exceptions: DataFrame, order: str) -> DataFrame:
+    """Add each record's ``outcome``, and ``is_new`` for the stored ones that remain to be written.
+
+    A record that an earlier attempt has written is still ``stored``, so a retry changes no outcome.
+    """
+    valid = F.col("reasons").isNull()
+    outcome = F.when(valid, F.coalesce("exception", F.lit(STORED))).otherwise(INVALID)
+    return (
+        records.join(exceptions, order, "left")
+        .withColumns({"outcome": outcome, "is_new": valid & F.col("exception").isNull()})
+        .drop("exception")
     )
-    invalid = records.where(F.col("reasons").isNotNull())
-    return stack([routed, invalid.withColumns({"outcome": F.lit(INVALID), "is_new": F.lit(False)})])

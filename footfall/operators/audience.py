@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.numbers import percentage, quotient
 from footfall.functions.times import day_of, micros, micros_between, month_of, week_of
 from footfall.operators.events import having, is_type
-from footfall.operators.frames import lookup, stack, with_group_total
+from footfall.operators.frames import lookup, shared, stack, with_group_total
 from footfall.operators.sequences import positioned
 from footfall.schema import DEFAULT_CURRENCY, DEFAULT_SIGNUP_METHOD
 
@@ -22,7 +22,7 @@ def active_users(events: DataFrame, spans: tuple[int, ...] = (1, 7, 30)) -> Data
     longest = max(spans)
     own_days = Window.partitionBy("user_id").orderBy("day")
     gap = F.least(F.datediff(F.lead("day").over(own_days), "day"), F.lit(longest))
-    stretches = (
+    stretches = shared(
         events.select("user_id", day_of().alias("day"))
         .distinct()
         .select("day", gap.alias("gap"), F.lag("day").over(own_days).isNull().alias("is_first"))
@@ -30,7 +30,7 @@ def active_users(events: DataFrame, spans: tuple[int, ...] = (1, 7, 30)) -> Data
         .count()
     )
     covered = stretches.withColumn("age", F.explode(F.sequence(F.lit(0), F.col("gap") - 1)))
-    calendar = events.agg(F.sequence(F.min(day_of()), F.max(day_of())).alias("days")).select(
+    calendar = stretches.agg(F.sequence(F.min("day"), F.max("day")).alias("days")).select(
         F.explode("days").alias("day"), F.lit(True).alias("in_calendar")
     )
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from footfall import schema
 from footfall.functions.properties import empty_properties
 from footfall.functions.times import instant
-from footfall.operators.frames import lookup
+from footfall.operators.frames import lookup, shared
 from footfall.operators.validation import SEPARATOR
 
 DEFAULTED = "defaulted"
@@ -115,7 +115,7 @@ def count_findings(rows: DataFrame, rules: Rules) -> DataFrame:
 def repeated_keys(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFrame:
     """The incoming keys that come more than once or are stored already. Null keys are ignored."""
     incoming = rows.dropna(subset=key).groupBy(*key).agg(F.count("*").alias("incoming_rows"))
-    flagged = with_presence(incoming, stored, key, "already_stored")
+    flagged = with_presence(shared(incoming), stored, key, "already_stored")
     return flagged.where((F.col("incoming_rows") > 1) | F.col("already_stored"))
 
 

@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.jsontext import with_document
+from footfall.functions.jsontext import outline, parse_document
 from footfall.functions.properties import properties_contain, properties_json, read_properties
 from footfall.functions.text import page_of
 from footfall.functions.times import first_of_month, instant
@@ -21,8 +21,9 @@ def is_type(*event_types: str) -> Column:
 
 def unpack(events: DataFrame) -> DataFrame:
     """Turn ``properties`` from JSON text into the typed struct."""
-    parsed = with_document(events, F.col("properties"), "_document")
-    return parsed.withColumn("properties", _typed_properties()).drop("_document")
+    parsed = events.withColumn("_document", parse_document(F.col("properties")))
+    outlined = parsed.withColumn("_outline", outline(F.col("_document")))
+    return outlined.withColumn("properties", _typed_properties()).drop("_document", "_outline")
 
 
 def pack(events: DataFrame) -> DataFrame:
@@ -52,8 +53,12 @@ def in_range(
 
 
 def having(events: DataFrame, event_type: str, **values: Column) -> DataFrame:
-    """The events of one type that have all the named values, with those as columns."""
-    return computed_once(events.where(is_type(event_type)), **values).dropna(subset=list(values))
+    """The events of one type that have all the named values, as columns in place of ``properties``.
+
+    The struct is dropped because passing it on would make Spark compute all of its fields.
+    """
+    typed = computed_once(events.where(is_type(event_type)), **values)
+    return typed.drop("properties").dropna(subset=list(values))
 
 
 def page_views(events: DataFrame) -> DataFrame:
@@ -107,4 +112,4 @@ def sample_sessions(events: DataFrame, rate: float, seed: int = 0) -> DataFrame:
 
 @cache
 def _typed_properties() -> Column:
-    return read_properties(F.col("_document"), F.col("properties"))
+    return read_properties(F.col("properties"), F.col("_document"), F.col("_outline"))

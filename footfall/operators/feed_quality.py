@@ -155,7 +155,7 @@ def match_dead_letters(feed: DataFrame, letters: DataFrame) -> DataFrame:
     def with_digest(rows: DataFrame) -> DataFrame:
         text = F.col("raw_json")
         digest = F.unhex(F.sha2(jsontext.canonical_json(F.col("document"), text), 256))
-        return computed_once(jsontext.with_document(rows, text), digest=digest)
+        return computed_once(rows.withColumn("document", jsontext.parse_document(text)), digest=digest)
 
     payloads = (
         with_digest(letters)

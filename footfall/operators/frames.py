@@ -33,18 +33,28 @@ def computed_once(rows: DataFrame, **values: Column) -> DataFrame:
     return rows.withColumns(values).select(*kept, F.inline(F.array(F.struct(*values))))
 
 
+def shared(rows: DataFrame) -> DataFrame:
+    """Rows that were just shuffled, prepared for use in several branches of one plan.
+
+    Spark runs a shuffle once only if all branches ask it for the same rows and columns. This keeps
+    each branch's own filters and column choices from reaching the shuffle.
+    """
+    return rows.select(F.inline(F.array(F.struct("*"))))
+
+
 def lookup(rows: DataFrame, summary: DataFrame, on: list[str], how: str = "inner") -> DataFrame:
     """Join rows whose keys may be hot to a summary that has one row per key.
 
     Adaptive execution splits a hot partition only if both sides come straight from a shuffle. A
     summary that was just grouped by the key would be joined in place and leave all rows of a hot
-    key to one task, so its key columns are renewed to give it a shuffle of its own.
+    key to one task, so its columns are renewed to give it a shuffle of its own.
     """
-    return rows.join(computed_once(summary, **{name: F.col(name) for name in on}), on, how)
+    return rows.join(shared(summary), on, how)
 
 
 def with_group_total(rows: DataFrame, by: list[str], value: str, name: str) -> DataFrame:
-    """Add the sum of ``value`` over each row's group, for groups too large for a window."""
+    """Add the sum of ``value`` over each aggregated row's group, if too large for a window."""
+    rows = shared(rows)
     return lookup(rows, rows.groupBy(*by).agg(F.sum(value).alias(name)), by)
 
 

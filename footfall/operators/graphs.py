@@ -22,8 +22,8 @@ def referrer_links(events: DataFrame) -> DataFrame:
 
     Views without a referrer have a null ``source``.
     """
-    ends = page_of("properties.referrer").alias("source"), F.col("page").alias("target")
-    return page_views(events).groupBy(*ends).agg(F.count("*").alias("links"))
+    views = page_views(events.withColumn("source", page_of("properties.referrer")))
+    return views.groupBy("source", F.col("page").alias("target")).agg(F.count("*").alias("links"))
 
 
 def page_rank(events: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions.numbers import percentage, quotient
 from footfall.functions.text import page_of
 from footfall.operators.events import having, page_views
-from footfall.operators.frames import computed_once, lookup, stack, with_place
+from footfall.operators.frames import lookup, shared, stack, with_place
 
 # Values are first counted in bands, this many to each doubling, so a group has at most 63 times
 # as many bands.
@@ -15,17 +15,23 @@ _BANDS_PER_DOUBLING = 64
 
 def engagement(events: DataFrame) -> DataFrame:
     """Views, viewers, clicks and the exact mean and median viewing time of every page."""
-    views = computed_once(page_views(events), duration_ms=F.col("properties.duration_ms"))
+    views = page_views(events.withColumn("value", F.col("properties.duration_ms")))
+    # One pass counts the views by viewer and by duration.
+    tallies = shared(
+        views.groupingSets([["page", "user_id"], ["page", "value"]], "page", "user_id", "value").count()
+    )
+    durations = tallies.dropna(subset=["value"])
     # Summed as decimals, since a few huge durations overflow a bigint.
-    time_spent = F.sum(F.col("duration_ms").cast("decimal(28,0)")).cast("double")
-    viewing = views.groupBy("page").agg(
-        F.count("*").alias("view_count"),
-        F.count_distinct("user_id").alias("viewers"),
-        F.try_divide(time_spent, F.count("duration_ms")).alias("mean_ms"),
+    time_spent = F.sum(F.col("value").cast("decimal(19,0)") * F.col("count").cast("decimal(18,0)"))
+    timed_views = F.sum(F.when(F.col("value").isNotNull(), F.col("count")))
+    viewing = tallies.groupBy("page").agg(
+        F.sum(F.when(F.col("user_id").isNotNull(), F.col("count"))).alias("view_count"),
+        F.count("user_id").alias("viewers"),
+        (time_spent.cast("double") / timed_views).alias("mean_ms"),
     )
     clicks = having(events, "click", page=page_of("properties.page_url"))
     clicking = clicks.groupBy("page").agg(F.count("*").alias("click_count"))
-    medians = exact_median(views, "page", "duration_ms").withColumnRenamed("median", "median_ms")
+    medians = exact_median(durations, "page").withColumnRenamed("median", "median_ms")
 
     counts = {name: F.zeroifnull(F.sum(name)) for name in ("view_count", "viewers", "click_count")}
     return (
@@ -40,14 +46,14 @@ def engagement(events: DataFrame) -> DataFrame:
     )
 
 
-def exact_median(rows: DataFrame, by: str, value: str) -> DataFrame:
-    """The ``median`` of a whole, non-negative value per group. Nulls are passed over.
+def exact_median(counts: DataFrame, by: str) -> DataFrame:
+    """Per group, the ``median`` of a whole, non-negative ``value`` that occurs ``count`` times.
 
     Spark's own median holds all distinct values of a group in one task's memory. Here a coarse
     histogram finds the one or two bands that hold the middle, and only those are sorted.
     """
-    band = F.floor(F.log2(F.col(value) + 1.0) * _BANDS_PER_DOUBLING)
-    counts = rows.groupBy(by, value).count().dropna(subset=[value]).withColumn("band", band)
+    value = F.col("value")
+    counts = counts.withColumn("band", F.floor(F.log2(value + 1.0) * _BANDS_PER_DOUBLING))
 
     group = Window.partitionBy(by)
     size, below = F.col("size"), F.col("below")
@@ -66,7 +72,7 @@ def exact_median(rows: DataFrame, by: str, value: str) -> DataFrame:
         .withColumn("below", below + F.sum("count").over(in_band) - F.col("count"))
         .where(holds_middle)
         .groupBy(by)
-        .agg(F.avg(F.col(value).cast("decimal(19,0)")).cast("double").alias("median"))
+        .agg(F.avg(value.cast("decimal(19,0)")).cast("double").alias("median"))
     )
 
 
@@ -78,7 +84,7 @@ def top_elements(events: DataFrame, count: int = 3) -> DataFrame:
         page=page_of("properties.page_url"),
         element_id=F.col("properties.element_id"),
     )
-    elements = clicks.groupBy("page", "element_id").agg(F.count("*").alias("click_count"))
+    elements = shared(clicks.groupBy("page", "element_id").agg(F.count("*").alias("click_count")))
     totals = elements.groupBy("page").agg(F.sum("click_count").alias("page_clicks"))
     # Spark applies the limit on the place before the shuffle, so a hot page stays small.
     ranked = with_place(elements, F.desc("click_count"), "element_id", within=["page"])

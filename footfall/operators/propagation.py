@@ -13,15 +13,15 @@ devices cut that short, and only a few inner products ever leave the executors:
 from itertools import combinations_with_replacement
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.frames import lookup, stack
 from footfall.sources.scratch import Scratch, checkpoint, checkpoint_and_measure
 
 # Products in one Spark plan, and such plans between two extrapolations.
-STRIDE = 3
-DEPTH = 4
+STRIDE = 6
+DEPTH = 3
 
 # A cycle has stalled if it leaves more than this share of the residual.
 _STALLED = 0.1
@@ -37,7 +37,7 @@ def propagate(edges: DataFrame, seeds: DataFrame, tolerance: float) -> DataFrame
         residual, size = _with_size(seeds.select("node", "value"))
         solved, steps = [], []
         while size > tolerance:
-            step, residual = _extrapolate(edges, residual)
+            step, residual = _extrapolate(edges, residual, tolerance)
             steps.append(step)
             before = size
             residual, size = _with_size(residual)
@@ -50,14 +50,19 @@ def propagate(edges: DataFrame, seeds: DataFrame, tolerance: float) -> DataFrame
         return checkpoint(_add([*solved, residual]))
 
 
-def _extrapolate(edges: DataFrame, residual: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One cycle on ``z = residual + M^STRIDE z``: a step toward ``z`` and the residual it leaves."""
+def _extrapolate(
+    edges: DataFrame, residual: DataFrame, tolerance: float
+) -> tuple[DataFrame, DataFrame]:
+    """One cycle on ``z = residual + M^STRIDE z``: a step toward ``z`` and the residual after it."""
     powers = [residual]
     for _ in range(DEPTH):
         vector = powers[-1]
         for _ in range(STRIDE):
             vector = _add([_sent(edges, vector)])
-        powers.append(checkpoint(vector))
+        vector, size = _with_size(vector)
+        powers.append(vector)
+        if size <= tolerance:
+            break
 
     names = [f"power{n}" for n in range(len(powers))]
     pairs = list(combinations_with_replacement(names, 2))
@@ -122,13 +127,12 @@ def _skip_single_sources(
 
 def _sent(edges: DataFrame, vector: DataFrame) -> DataFrame:
     """What each edge carries to its target."""
-    carried: Column = F.col("weight") * F.col("value")
-    joined = edges.join(vector, F.col("source") == F.col("node"))
-    return joined.select(F.col("target").alias("node"), carried.alias("value"))
+    joined = edges.join(vector, F.expr("source = node"))
+    return joined.selectExpr("target AS node", "weight * value AS value")
 
 
 def _add(vectors: list[DataFrame]) -> DataFrame:
-    return stack(vectors).groupBy("node").agg(F.sum("value").alias("value"))
+    return stack(vectors).groupBy("node").agg(F.expr("sum(value) AS value"))
 
 
 def _with_size(vector: DataFrame) -> tuple[DataFrame, float]:

@@ -1,9 +1,8 @@
 """What came before or after an event in its session, without giving a session to one task.
 
 A window over ``session_id`` would sort all events of a crawler's session in a single task. Here
-each session is cut into time slices. The slices are first summarised, with map-side aggregation.
-A running total over those few summaries then opens each slice as one extra row, and the real
-window only has to span a slice.
+each session is cut into time slices, and events are shuffled once, by slice. One window runs inside
+each slice. A second runs over one summary row per slice, and supplies what the slices before held.
 """
 
 from collections.abc import Callable
@@ -15,10 +14,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.times import micros
-from footfall.operators.frames import stack
+from footfall.operators.frames import shared
 
 SLICE = timedelta(minutes=10)
 
+# How two results of each aggregate make one. A null stands for no events.
+_COMBINE = {F.min: F.least, F.max: F.greatest, F.sum: lambda a, b: F.coalesce(a + b, a, b)}
+
 
 @dataclass(frozen=True)
 class Running:
@@ -28,7 +30,7 @@ class Running:
     ``counted`` (the event itself too) or all ``ignored``.
     """
 
-    aggregate: Callable[[str], Column]
+    aggregate: Callable[[Column | str], Column]
     value: Column
     ties: Literal["by_id", "counted", "ignored"] = "by_id"
 
@@ -55,30 +57,34 @@ def _accumulate(
     width: timedelta,
     measures: dict[str, Running],
 ) -> DataFrame:
-    start = Window.unboundedPreceding
-    values = {name: measure.value for name, measure in measures.items()}
-    totals = {name: measure.aggregate(name) for name, measure in measures.items()}
-    slice_start = clock - F.pmod(clock, F.lit(micros(width)))
-    rows = events.withColumns(values | {"_clock": clock, "_slice": slice_start})
+    keys, start = ["session_id", "_slice"], Window.unboundedPreceding
+    sliced = events.withColumn("_slice", clock - F.pmod(clock, F.lit(micros(width))))
+    rows = shared(sliced.repartition(*keys))
 
     earlier_slices = Window.partitionBy("session_id").orderBy("_slice").rowsBetween(start, -1)
-    openings = (
-        rows.groupBy("session_id", "_slice")
-        .agg(*(total.alias(name) for name, total in totals.items()))
-        .withColumns({name: total.over(earlier_slices) for name, total in totals.items()})
-        .dropna(how="all", subset=list(measures))
-        .withColumn("_clock", F.col("_slice") - 1)
+    carried = {f"_carried_{name}": measure for name, measure in measures.items()}
+    carries = (
+        rows.groupBy(*keys)
+        .agg(*(m.aggregate(m.value).alias(name) for name, m in carried.items()))
+        .withColumns({name: m.aggregate(name).over(earlier_slices) for name, m in carried.items()})
+        .dropna(how="all", subset=list(carried))
     )
 
-    inside = Window.partitionBy("session_id", "_slice")
+    inside = Window.partitionBy(*keys)
     frames = {
         "by_id": inside.orderBy("_clock", tie_break).rowsBetween(start, -1),
         "counted": inside.orderBy("_clock").rangeBetween(start, 0),
         "ignored": inside.orderBy("_clock").rangeBetween(start, -1),
     }
+    own = {name: m.aggregate(m.value).over(frames[m.ties]) for name, m in measures.items()}
+    whole = {
+        name: _COMBINE[m.aggregate](F.col(name), F.col(f"_carried_{name}"))
+        for name, m in measures.items()
+    }
     return (
-        stack([rows, openings])
-        .withColumns({name: totals[name].over(frames[m.ties]) for name, m in measures.items()})
-        .where(F.col("_clock") >= F.col("_slice"))
-        .drop("_clock", "_slice")
+        rows.withColumn("_clock", clock)
+        .withColumns(own)
+        .join(carries, keys, "left")
+        .withColumns(whole)
+        .drop("_clock", "_slice", *carried)
     )

@@ -116,7 +116,7 @@ def validate(records: DataFrame) -> DataFrame:
 
 def parse(records: DataFrame) -> DataFrame:
     """Add the parsed ``document`` and the ``event_type``, which is null unless it is known."""
-    parsed = jsontext.with_document(records, F.col("raw_json"))
+    parsed = records.withColumn("document", jsontext.parse_document(F.col("raw_json")))
     document, tag = F.col("document"), F.col("event_type")
     tagged = computed_once(
         parsed, document=document, event_type=jsontext.member_text(document, "event_type")
@@ -170,7 +170,7 @@ def _checks(names: tuple[str, ...]) -> tuple[dict, dict, dict, Column]:
     reasons = (
         F.when(joined != "", joined)
         .when(F.col("event_type").isNotNull(), None)
-        .when(~jsontext.is_object(document, F.col("raw_json")), MALFORMED)
+        .when(~jsontext.json_type(document).eqNullSafe("object"), MALFORMED)
         .when(jsontext.member(document, "event_type").isNull(), "event_type:missing")
         .otherwise("event_type:not_allowed")
     )

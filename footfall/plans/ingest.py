@@ -15,13 +15,12 @@ from footfall.functions import jsontext
 from footfall.functions.text import lower_ascii
 from footfall.functions.times import month_of
 from footfall.operators import admission
+from footfall.operators.admission import ORIGIN
 from footfall.operators.frames import unique_number
 from footfall.operators.validation import validate
 from footfall.sources.scratch import Scratch
 from footfall.sources.store import Store, days_touched
 
-_ORIGIN = ["source", "feed_seq", "received_at"]
-
 
 @dataclass(frozen=True)
 class Ingested:
@@ -47,46 +46,30 @@ def ingest(store: Store, feed: DataFrame, scratch: Scratch, source: str = "feed"
     ``scratch``, and can be read for as long as the caller keeps that.
     """
     with store.lease:
-        outcomes, counts = _route(store, feed.withColumn("source", F.lit(source)), "feed_seq", scratch)
-        events = store.append_events(outcomes.where("is_new")) if counts["new"] else 0
+        records = feed.withColumn("source", F.lit(source))
+        outcomes, tally = _route(store, records, "feed_seq", scratch)
+        new, refused = tally["new"], tally["invalid"] + tally["turned_away"]
+        events = store.append_events(outcomes.where("is_new")) if new else 0
 
         reason = F.coalesce("reasons", F.concat(F.lit("$:"), "outcome"))
-        refused = outcomes.where(_is_refused()).withColumn("reasons", reason)
-        letters = append_dead_letters(store, refused, counts["months"]) if counts["refused"] else 0
-
-        present = letters
-        if letters != counts["refused"]:
-            kept = store.dead_letters.read(counts["months"])
-            present = kept.join(refused, _ORIGIN, "left_semi").count()
-        if (events, present) != (counts["new"], counts["refused"]):
-            raise RuntimeError(f"{events} events and {present} dead letters do not match {counts}")
-    totals = (counts[name] for name in ("records", "stored", "repeats", "refused"))
-    return Ingested(outcomes, *totals, events, letters)
+        due = outcomes.where(_is_refused()).withColumn("reasons", reason)
+        letters = present = _append_dead_letters(store, due, tally) if refused else 0
+        if letters != refused:
+            present = _letters_near(store, tally).join(due, ORIGIN, "left_semi").count()
+        if (events, present) != (new, refused):
+            raise RuntimeError(
+                f"the store took {events} of {new} events and {present} of {refused} dead letters"
+            )
+    stored = tally["records"] - tally["repeats"] - refused
+    return Ingested(outcomes, tally["records"], stored, tally["repeats"], refused, events, letters)
 
 
 def reject_invalid(store: Store, feed: DataFrame, source: str = "feed") -> int:
     """Add a dead letter for each invalid record, and do nothing about valid ones."""
     invalid = validate(feed).dropna(subset=["reasons"]).select(*feed.columns, "reasons")
     with store.lease, Scratch(store.spark) as scratch:
-        invalid, seen = scratch.save_and_measure(invalid, months=_months_received())
-        return append_dead_letters(store, invalid.withColumn("source", F.lit(source)), seen["months"])
-
-
-def append_dead_letters(store: Store, refused: DataFrame, months: list | None = None) -> int:
-    """Add a dead letter, with a new id, for each refused record that has none yet.
-
-    ``months`` are those in which the records arrived; naming them saves reading the others.
-    """
-    earlier = store.dead_letters.read(months)
-    first_id = store.dead_letters.read().agg(F.zeroifnull(F.max("id")) + 1).scalar()
-    letters = admission.absent_from(refused, earlier, _ORIGIN).withColumns(
-        {
-            "id": unique_number(*_ORIGIN),
-            "error_message": F.col("reasons"),
-            "received_month": month_of("received_at"),
-        }
-    )
-    return store.dead_letters.append(letters.withColumn("id", F.col("id") + first_id))
+        invalid, extent = scratch.save_and_measure(invalid, **_extent())
+        return _append_dead_letters(store, invalid.withColumn("source", F.lit(source)), extent)
 
 
 def tidy_event_type(letters: DataFrame) -> DataFrame:
@@ -95,7 +78,8 @@ def tidy_event_type(letters: DataFrame) -> DataFrame:
     sent = jsontext.string_member(F.col("document"), "event_type")
     tidy = lower_ascii(F.trim(sent))
     repaired = F.when(sent != tidy, jsontext.with_member(text, "event_type", tidy)).otherwise(text)
-    return jsontext.with_document(letters, text).withColumn("raw_json", repaired).drop("document")
+    parsed = letters.withColumn("document", jsontext.parse_document(text))
+    return parsed.withColumn("raw_json", repaired).drop("document")
 
 
 def replay(store: Store, repair: Callable[[DataFrame], DataFrame], scratch: Scratch) -> DataFrame:
@@ -107,8 +91,8 @@ def replay(store: Store, repair: Callable[[DataFrame], DataFrame], scratch: Scra
     it is ``kept``.
     """
     with store.lease:
-        outcomes, counts = _route(store, repair(store.dead_letters.read()), "id", scratch)
-        if counts["new"]:
+        outcomes, tally = _route(store, repair(store.dead_letters.read()), "id", scratch)
+        if tally["new"]:
             store.append_events(outcomes.where("is_new"))
         cleared = outcomes.where(~_is_refused())
         if months := store.dead_letters.partitions_of(cleared):
@@ -117,27 +101,56 @@ def replay(store: Store, repair: Callable[[DataFrame], DataFrame], scratch: Scra
     return outcomes.withColumn("kept", _is_refused())
 
 
-def _route(store: Store, records: DataFrame, order: str, scratch: Scratch) -> tuple[DataFrame, dict]:
-    """Decide every record's outcome once, before either table changes, and count the outcomes."""
-    with Scratch(store.spark) as interim:
-        validated, seen = interim.save_and_measure(
-            admission.identify(validate(records)), days=days_touched()
-        )
-        stored = store.events_on(seen["days"])
-        return scratch.save_and_measure(
-            admission.route(validated, store.users.read(), store.sessions.read(), stored, order),
-            records=F.count("*"),
-            stored=F.count_if(F.col("outcome") == admission.STORED),
-            repeats=F.count_if(F.col("outcome") == admission.REPEAT),
-            refused=F.count_if(_is_refused()),
-            new=F.count_if("is_new"),
-            months=_months_received(),
-        )
+def _route(
+    store: Store, records: DataFrame, order: str, scratch: Scratch
+) -> tuple[DataFrame, dict]:
+    """Decide every record's outcome once, before either table changes, and tally the outcomes."""
+    records, tally = scratch.save_and_measure(
+        admission.identify(validate(records)),
+        records=F.count("*"),
+        invalid=F.count("reasons"),
+        days=days_touched(),
+        **_extent(),
+    )
+    tables = store.users.read(), store.sessions.read(), store.events_on(tally["days"])
+    exceptions, found = scratch.save_and_measure(
+        admission.find_exceptions(records, *tables, order),
+        exceptions=F.count("*"),
+        repeats=F.count_if(F.col("exception") == admission.REPEAT),
+        turned_away=F.count_if(F.col("exception").isin(*admission.REFUSED)),
+    )
+    new = tally["records"] - tally["invalid"] - found["exceptions"]
+    return admission.with_outcome(records, exceptions, order), tally | found | {"new": new}
+
+
+def _append_dead_letters(store: Store, refused: DataFrame, extent: dict) -> int:
+    """Add a dead letter, with a new id, for each refused record that has none yet."""
+    first_id = store.dead_letters.read().agg(F.zeroifnull(F.max("id")) + 1).scalar()
+    letters = refused.join(_letters_near(store, extent), ORIGIN, "left_anti").withColumns(
+        {
+            "id": unique_number(*ORIGIN),
+            "error_message": F.col("reasons"),
+            "received_month": month_of("received_at"),
+        }
+    )
+    # Numbering has spread the letters evenly, so they need no further shuffle.
+    return store.dead_letters.append(letters.withColumn("id", letters.id + first_id), arrange=False)
+
+
+def _extent() -> dict[str, Column]:
+    """The aggregates that say where in a feed some records lie."""
+    return {
+        "months": F.collect_set(month_of("received_at")),
+        "first_seq": F.min("feed_seq"),
+        "last_seq": F.max("feed_seq"),
+    }
 
 
-def _is_refused() -> Column:
-    return F.col("outcome").isin(*admission.REFUSED)
+def _letters_near(store: Store, extent: dict) -> DataFrame:
+    """The only dead letters that can stem from records of this extent."""
+    in_extent = F.col("feed_seq").between(F.lit(extent["first_seq"]), F.lit(extent["last_seq"]))
+    return store.dead_letters.read(extent["months"]).where(in_extent)
 
 
-def _months_received() -> Column:
-    return F.collect_set(month_of("received_at"))
+def _is_refused() -> Column:
+    return F.col("outcome").isin(*admission.REFUSED)

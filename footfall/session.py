@@ -22,6 +22,11 @@ TUNING_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Merge a busy session's events into visits before they are shuffled.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    # Streaming state grows with the number of open sessions, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -130,36 +130,31 @@ class FailingClicks(StreamingJob):
     ):
         super().__init__(events, folder)
 
-        def side(kind: str, detail: str) -> DataFrame:
-            return (
-                having(events, kind, page=page_of("properties.page_url"))
-                .select(
-                    F.col("event_id").alias(f"{kind}_id"),
-                    F.col("occurred_at").alias(f"{kind}_at"),
-                    "session_id",
-                    "page",
-                    f"properties.{detail}",
-                    bucket_of(reach).alias("bucket"),
-                )
-                .withWatermark(f"{kind}_at", _interval(lateness))
+        def side(kind: str, detail: str, buckets: Column) -> DataFrame:
+            detailed = events.withColumn(detail, F.col(f"properties.{detail}"))
+            placed = having(detailed, kind, page=page_of("properties.page_url"))
+            named = placed.select(
+                F.col("event_id").alias(f"{kind}_id"),
+                F.col("occurred_at").alias(f"{kind}_at"),
+                "session_id",
+                "page",
+                detail,
+                buckets.alias("bucket"),
+            )
+            return named.withWatermark(f"{kind}_at", _interval(lateness))
+
+        bucket = bucket_of(reach)
+        clicks = side("click", "element_id", bucket)
+        failures = side("error", "error_code", F.explode(F.array(bucket - 1, bucket)))
+        latest = F.col("click_at") + F.expr(f"INTERVAL {_interval(reach)}")
+        self._pairs = (
+            clicks.join(failures, ["session_id", "page", "bucket"])
+            .where((F.col("error_at") >= F.col("click_at")) & (F.col("error_at") <= latest))
+            .select(
+                *("click_id", "click_at", "error_id", "error_at"),
+                *("session_id", "page", "element_id", "error_code"),
+                month_of("click_at").alias("month"),
             )
-
-        bucket, click_at, error_at = F.col("bucket"), F.col("click_at"), F.col("error_at")
-        clicks = side("click", "element_id").alias("click")
-        failures = side("error", "error_code")
-        failures = failures.withColumn("bucket", F.explode(F.array(bucket - 1, bucket))).alias("error")
-        together = [F.col(f"click.{n}") == F.col(f"error.{n}") for n in ("session_id", "page", "bucket")]
-        in_reach = [error_at >= click_at, error_at <= click_at + F.expr(f"INTERVAL {_interval(reach)}")]
-        self._pairs = clicks.join(failures, together + in_reach).select(
-            "click_id",
-            "click_at",
-            "error_id",
-            "error_at",
-            "click.session_id",
-            "click.page",
-            "element_id",
-            "error_code",
-            month_of("click_at").alias("month"),
         )
         self.table = Table(self.spark, f"{folder}/failing_clicks", self._pairs.schema, "month")
 
