@@ -11,14 +11,14 @@ from pyspark.sql import DataFrame
 from footfall.functions.times import as_utc
 from footfall.operators.events import pack, unpack
 from footfall.plans import application, backfill, ingest, maintenance, publish, seeding
-from footfall.schema import FEED
 from footfall.session import get_session
 from footfall.sources.dataset import Dataset
+from footfall.sources.feeds import read_feed, watch_feed
 from footfall.sources.jdbc import Database
 from footfall.sources.lease import StoreBusy
 from footfall.sources.scratch import Scratch
 from footfall.sources.store import Store
-from footfall.streaming.loader import Loader, read_inbox
+from footfall.streaming.loader import Loader
 
 # The exit status that asks a scheduler to try again later (EX_TEMPFAIL).
 BUSY = 75
@@ -42,7 +42,8 @@ def seed(store: Store, options: Options) -> None:
     """Add invented users, sessions and events, for load tests."""
     seeding.seed_accounts(store, options.users, options.now, options.sessions, options.seed)
     span = timedelta(days=options.days)
-    print(seeding.seed_events(store, options.events, options.now, span, options.seed), "events added")
+    added = seeding.seed_events(store, options.events, options.now, span, options.seed)
+    print(added, "events added")
 
 
 def nightly(store: Store, options: Options) -> None:
@@ -53,15 +54,16 @@ def nightly(store: Store, options: Options) -> None:
 
 
 def ingest_files(store: Store, options: Options) -> None:
-    """Load Parquet files of raw records once."""
-    feed = store.spark.read.schema(FEED).parquet(options.feed)
+    """Load files of raw records once."""
+    feed = read_feed(store.spark, options.feed, options.text)
     with Scratch(store.spark) as scratch:
         print(ingest.ingest(store, feed, scratch, options.name))
 
 
 def stream(store: Store, options: Options) -> None:
-    """Load Parquet files of raw records as they arrive in a folder."""
-    loader = Loader(read_inbox(store.spark, options.inbox, options.files), store, options.name)
+    """Load files of raw records as they arrive in a folder."""
+    feed = watch_feed(store.spark, options.inbox, options.text, options.files)
+    loader = Loader(feed, store, options.name)
     print(loader.run(options.row_limit, options.time_limit, options.until_idle))
 
 
@@ -107,7 +109,8 @@ def to_database(store: Store, options: Options) -> None:
 
 def from_database(store: Store, options: Options) -> None:
     """Fill an empty store from the four tables of a relational database."""
-    users, sessions, events, letters = (_database(options).read(store.spark, n) for n in store.tables)
+    database = _database(options)
+    users, sessions, events, letters = (database.read(store.spark, name) for name in store.tables)
     store.import_tables(users, sessions, unpack(events), letters)
 
 
@@ -140,9 +143,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     option = command("ingest", ingest_files, "feed")
     option("--name", default="feed", help="the feed within which feed_seq is unique")
+    option("--text", action="store_true", help="the files hold JSON lines and are not Parquet")
 
     option = command("stream", stream, "inbox")
     option("--name", default="feed", help="the feed within which feed_seq is unique")
+    option("--text", action="store_true", help="the files hold JSON lines and are not Parquet")
     option("--files", type=int, help="the most files in one micro-batch")
     option("--row-limit", type=int, default=0, help="0 means none")
     option("--time-limit", type=float, default=0, help="in seconds; 0 means none")

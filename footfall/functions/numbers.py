@@ -1,6 +1,6 @@
 """Exact arithmetic on counts, and on numbers that are spelled as JSON text.
 
-Spelled numbers are handled as digits. A cast would round ``1.00000000000000000001`` to a whole
+Spelled numbers are handled as digits. A cast would take ``1.00000000000000000001`` for a whole
 number, and would spend minutes on a hostile exponent such as ``1e-999999999``.
 """
 

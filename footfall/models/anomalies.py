@@ -54,7 +54,8 @@ def describe_behaviour(events: DataFrame, sessions: DataFrame, users: DataFrame)
         "session_id", (F.col("amount") / F.col("usual")).alias("spent")
     )
 
-    sums = (F.sum(name).alias(name) for name in ("events", "failures", "views", "surprise", "spent"))
+    summed = ("events", "failures", "views", "surprise", "spent")
+    sums = (F.sum(name).alias(name) for name in summed)
     per_session = stack([activity, paths, spending]).groupBy("session_id")
     return (
         with_owner(per_session.agg(*sums, F.max("peak").alias("peak")), sessions, users)

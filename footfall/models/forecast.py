@@ -17,12 +17,13 @@ _OWN_WEIGHT = 0.3
 
 
 def hourly_series(events: DataFrame, start: datetime | None, end: datetime) -> DataFrame:
-    """The ``total`` of every hour up to ``end``, empty ones too, from ``start`` or the first event."""
+    """The ``total`` of every hour, empty ones too, from ``start`` or the first event to ``end``."""
     counts = in_range(events, start, end).groupBy(hour_of().alias("hour")).count()
     first = F.min("hour") if start is None else instant(start)
     hours = F.sequence(first, instant(end - timedelta.resolution), F.lit(HOUR))
     calendar = counts.agg(hours.alias("hours")).select(F.explode("hours").alias("hour"))
-    return stack([counts, calendar]).groupBy("hour").agg(F.zeroifnull(F.sum("count")).alias("total"))
+    total = F.zeroifnull(F.sum("count")).alias("total")
+    return stack([counts, calendar]).groupBy("hour").agg(total)
 
 
 def fit_rhythm(events: DataFrame, cutoff: datetime, recent: timedelta = 4 * WEEK) -> DataFrame:

@@ -53,7 +53,8 @@ def fit_risk(described: DataFrame, path: str) -> PipelineModel:
 
 def score_risk(model: PipelineModel, described: DataFrame) -> DataFrame:
     """Each event's ``risk`` beside what it turned out to be."""
-    return with_chance(model, described, "risk").select("event_id", "occurred_at", "risk", "is_error")
+    scored = with_chance(model, described, "risk")
+    return scored.select("event_id", "occurred_at", "risk", "is_error")
 
 
 def log_losses(scored: DataFrame, training: DataFrame) -> DataFrame:
@@ -64,7 +65,9 @@ def log_losses(scored: DataFrame, training: DataFrame) -> DataFrame:
         return -F.avg(F.log(F.when(F.col("is_error"), F.col(chance)).otherwise(1 - F.col(chance))))
 
     return scored.withColumn("share", share).agg(
-        F.count("*").alias("events"), loss("risk").alias("log_loss"), loss("share").alias("base_loss")
+        F.count("*").alias("events"),
+        loss("risk").alias("log_loss"),
+        loss("share").alias("base_loss"),
     )
 
 

@@ -22,14 +22,11 @@ _LAST_STEP = 0.005
 
 
 def smooth_rates(counts: DataFrame) -> DataFrame:
-    """Add the fitted prior and ``smoothed_rate`` to rows of ``total_events`` and ``error_count``."""
+    """Add the fitted prior and ``smoothed_rate`` to ``total_events`` and ``error_count``."""
     alpha, beta = fit_prior(counts)
+    rate = (F.col("error_count") + alpha) / (F.col("total_events") + alpha + beta)
     return counts.withColumns(
-        {
-            "prior_alpha": F.lit(alpha),
-            "prior_beta": F.lit(beta),
-            "smoothed_rate": (F.col("error_count") + alpha) / (F.col("total_events") + alpha + beta),
-        }
+        {"prior_alpha": F.lit(alpha), "prior_beta": F.lit(beta), "smoothed_rate": rate}
     )
 
 
@@ -97,4 +94,5 @@ def _log_gamma(x: Column) -> Column:
     """Stirling's series, taken at ``x + 6`` where it is exact to nine decimals."""
     z = x + 6
     series = 1 / (12 * z) - 1 / (360 * z**3) + 1 / (1260 * z**5)
-    return (z - 0.5) * F.log(z) - z + log(2 * pi) / 2 + series - F.log(prod(x + n for n in range(6)))
+    at_z = (z - 0.5) * F.log(z) - z + log(2 * pi) / 2 + series
+    return at_z - F.log(prod(x + n for n in range(6)))

@@ -98,7 +98,8 @@ def with_presence(rows: DataFrame, table: DataFrame, key: list[str], name: str)
 
 def count_findings(rows: DataFrame, rules: Rules) -> DataFrame:
     """How many rows have each violation, and how many take each default."""
-    tests = rules.violations() | {(name, DEFAULTED): F.col(name).isNull() for name in rules.defaults}
+    defaulted = {(name, DEFAULTED): F.col(name).isNull() for name in rules.defaults}
+    tests = rules.violations() | defaulted
     findings = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -119,7 +120,9 @@ def repeated_keys(rows: DataFrame, stored: DataFrame, key: list[str]) -> DataFra
     return flagged.where((F.col("incoming_rows") > 1) | F.col("already_stored"))
 
 
-def missing_parents(rows: DataFrame, key: str, parent: DataFrame, announced: DataFrame) -> DataFrame:
+def missing_parents(
+    rows: DataFrame, key: str, parent: DataFrame, announced: DataFrame
+) -> DataFrame:
     """The ids that rows name and ``parent`` lacks, ``pending`` if they wait in ``announced``."""
     named = rows.dropna(subset=[key]).groupBy(key).agg(F.count("*").alias("orphan_rows"))
     waiting = announced.select(key, F.lit(True).alias("pending")).distinct()

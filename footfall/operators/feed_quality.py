@@ -99,7 +99,9 @@ def rejects_by_hour(feed: DataFrame) -> DataFrame:
     hours = (
         computed_once(validation.validate(feed), faults=validation.faults())
         .groupBy(hour_of("received_at").alias("hour"))
-        .agg(F.count("*").alias("records"), F.count("faults").alias("invalid"), counts.alias("each"))
+        .agg(
+            F.count("*").alias("records"), F.count("faults").alias("invalid"), counts.alias("each")
+        )
     )
     leader = F.array_position("each", F.array_max("each")).cast("int")
     return hours.select(
@@ -118,11 +120,12 @@ def dead_letter_causes(letters: DataFrame) -> DataFrame:
     A message without such a line has the cause ``?``. ``pct`` is the share of all letters.
     """
 
-    def cause(field: Column, tag: Column) -> Column:
+    def cause(line: Column) -> Column:
+        field, tag = (F.regexp_extract(line, _CAUSE_LINE, group) for group in (1, 2))
         return F.struct(field.alias("field"), tag.alias("tag"))
 
     lines = F.filter(F.split("error_message", "\n"), lambda line: line.rlike(_CAUSE_LINE))
-    named = F.transform(lines, lambda x: cause(*(F.regexp_extract(x, _CAUSE_LINE, n) for n in (1, 2))))
+    named = F.transform(lines, cause)
     return (
         letters.select("received_at", F.inline_outer(F.array_distinct(named)))
         .fillna(UNKNOWN, ["field", "tag"])
@@ -155,7 +158,8 @@ def match_dead_letters(feed: DataFrame, letters: DataFrame) -> DataFrame:
     def with_digest(rows: DataFrame) -> DataFrame:
         text = F.col("raw_json")
         digest = F.unhex(F.sha2(jsontext.canonical_json(F.col("document"), text), 256))
-        return computed_once(rows.withColumn("document", jsontext.parse_document(text)), digest=digest)
+        parsed = rows.withColumn("document", jsontext.parse_document(text))
+        return computed_once(parsed, digest=digest)
 
     payloads = (
         with_digest(letters)

@@ -87,7 +87,9 @@ def purchase_funnel(events: DataFrame, sessions: DataFrame, users: DataFrame) ->
     )
 
 
-def last_click_attribution(events: DataFrame, reach: timedelta = timedelta(minutes=30)) -> DataFrame:
+def last_click_attribution(
+    events: DataFrame, reach: timedelta = timedelta(minutes=30)
+) -> DataFrame:
     """Each purchase with the latest click of its session within ``reach``, if there is one.
 
     A click at the very instant of the purchase counts, and of equal times the greatest id wins.
@@ -98,7 +100,8 @@ def last_click_attribution(events: DataFrame, reach: timedelta = timedelta(minut
     )
     clicks = events.where(is_type("click")).select(*_POSITION, "event_type", click.alias("click"))
     purchases = events.where(is_type("purchase")).select(*_POSITION, "event_type")
-    credited = look_back(stack([clicks, purchases]), click=Running(F.max, F.col("click"), "counted"))
+    last_click = Running(F.max, F.col("click"), "counted")
+    credited = look_back(stack([clicks, purchases]), click=last_click)
     in_reach = micros_between("click.occurred_at", "occurred_at") <= micros(reach)
     return (
         credited.where(is_type("purchase"))

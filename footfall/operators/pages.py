@@ -17,9 +17,8 @@ def engagement(events: DataFrame) -> DataFrame:
     """Views, viewers, clicks and the exact mean and median viewing time of every page."""
     views = page_views(events.withColumn("value", F.col("properties.duration_ms")))
     # One pass counts the views by viewer and by duration.
-    tallies = shared(
-        views.groupingSets([["page", "user_id"], ["page", "value"]], "page", "user_id", "value").count()
-    )
+    by_viewer_and_by_value = [["page", "user_id"], ["page", "value"]]
+    tallies = shared(views.groupingSets(by_viewer_and_by_value, "page", "user_id", "value").count())
     durations = tallies.dropna(subset=["value"])
     # Summed as decimals, since a few huge durations overflow a bigint.
     time_spent = F.sum(F.col("value").cast("decimal(19,0)") * F.col("count").cast("decimal(18,0)"))

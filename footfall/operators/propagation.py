@@ -114,8 +114,12 @@ def _skip_single_sources(
     """
     single = (
         edges.groupBy("target")
-        .agg(F.count("*").alias("n"), F.min("source").alias("before"), F.min("weight").alias("factor"))
-        .where("n = 1")
+        .agg(
+            F.count("*").alias("sources"),
+            F.min("source").alias("before"),
+            F.min("weight").alias("factor"),
+        )
+        .where("sources = 1")
         .select(F.col("target").alias("source"), "before", "factor")
     )
     marked = lookup(edges, single, ["source"], "left")

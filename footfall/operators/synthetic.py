@@ -39,7 +39,7 @@ ERROR_MESSAGES = (
 def invent_accounts(
     spark: SparkSession, users: int, now: datetime, sessions_per_user: int = 3, seed: int = 0
 ) -> DataFrame:
-    """One row per invented session, with the columns of its user, ``user_no`` and ``session_no``."""
+    """One row per invented session with its user, numbered by ``user_no`` and ``session_no``."""
     if sessions_per_user < 1:
         raise ValueError("every user needs at least one session")
     user = (seed, F.col("user_no"))
@@ -68,7 +68,7 @@ def invent_events(
     span: timedelta = timedelta(days=90),
     seed: int = 0,
 ) -> DataFrame:
-    """Valid events numbered by ``event_no``, spread evenly over the sessions and the last ``span``."""
+    """Valid events numbered by ``event_no``, spread evenly over the sessions and the ``span``."""
     session_count = sessions.count()
     if count and not session_count:
         raise ValueError("events need at least one session")

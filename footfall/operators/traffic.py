@@ -105,9 +105,10 @@ def peak_load(events: DataFrame) -> DataFrame:
     )
     start = F.timestamp_seconds(F.col("minute") * 60)
     hour = quotient(F.pmod("minute", F.lit(24 * 60)), 60)
+    per_hour = (F.sum(F.when(hour == n, F.col("total")).otherwise(0)) for n in range(24))
     days = minutes.groupBy(day_of(start).alias("day")).agg(
         F.sum("total").alias("total"),
-        F.array(*(F.sum((hour == h).cast("int") * F.col("total")) for h in range(24))).alias("hours"),
+        F.array(*per_hour).alias("hours"),
         F.max("total").alias("peak_minute_total"),
         F.max("peak_second").alias("peak_second_total"),
     )

@@ -1,6 +1,7 @@
 """Bulk loads of typed events, however old: row by row, or in all-or-nothing batches."""
 
 from datetime import datetime
+from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,16 +33,15 @@ def merge_events(
         checked = check_rows(rows, EVENT_RULES, now, **_parents(store))
         checked, seen = scratch.save_and_measure(checked, rows=F.count("*"), days=days_touched())
         is_new = F.col("reason").isNull() & ~F.col("is_stored")
+        new_month = F.when(is_new, F.unix_date(month_of()))
         judged, pending = scratch.save_and_measure(
-            with_conflicts(checked, store.events_on(seen["days"])),
-            months=F.sort_array(F.collect_set(F.when(is_new, month_of()))),
+            with_conflicts(checked, store.events_on(seen["days"])), months=F.collect_set(new_month)
         )
         rejected = quarantine(store.rejected_events, judged, load_id)
 
         inserted = 0
-        for first in range(0, len(pending["months"]), months_per_commit):
-            months = pending["months"][first : first + months_per_commit]
-            events = first_of_key(judged.where(is_new & month_of().isin(months)), EVENT_KEY, "batch_id")
+        for months in batched(sorted(pending["months"]), months_per_commit):
+            events = first_of_key(judged.where(new_month.isin(*months)), EVENT_KEY, "batch_id")
             inserted += store.append_events(events.withColumn("source", F.lit(load_id)))
         return LoadCounts(seen["rows"], rejected, inserted)
 

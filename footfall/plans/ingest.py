@@ -18,6 +18,7 @@ from footfall.operators import admission
 from footfall.operators.admission import ORIGIN
 from footfall.operators.frames import unique_number
 from footfall.operators.validation import validate
+from footfall.sources.feeds import with_origin
 from footfall.sources.scratch import Scratch
 from footfall.sources.store import Store, days_touched
 
@@ -40,14 +41,13 @@ class Ingested:
 
 
 def ingest(store: Store, feed: DataFrame, scratch: Scratch, source: str = "feed") -> Ingested:
-    """Validate, route and write records (``feed_seq``, ``raw_json``, ``received_at``).
+    """Validate, route and write the records of a feed, as ``footfall.sources.feeds`` reads them.
 
-    ``feed_seq`` must be unique within the feed that ``source`` names. The outcomes are kept in
+    A ``feed_seq`` must be unique within the feed that ``source`` names. The outcomes are kept in
     ``scratch``, and can be read for as long as the caller keeps that.
     """
     with store.lease:
-        records = feed.withColumn("source", F.lit(source))
-        outcomes, tally = _route(store, records, "feed_seq", scratch)
+        outcomes, tally = _route(store, with_origin(feed, source, scratch), "position", scratch)
         new, refused = tally["new"], tally["invalid"] + tally["turned_away"]
         events = store.append_events(outcomes.where("is_new")) if new else 0
 

@@ -33,7 +33,7 @@ def publish_reports(
 
 
 def overview(reports: dict[str, DataFrame]) -> DataFrame:
-    """The three published reports stacked as ``report``, ``item``, ``period``, ``total``, ``pct``."""
+    """The three published reports stacked in one common layout."""
     always, hour = F.lit("all"), F.date_format("hour", "yyyy-MM-dd HH")
     parts = [
         reports[TYPE_MIX].select(F.lit("type"), "event_type", always, "total", "pct"),

@@ -1,9 +1,13 @@
 """A stored summary of events per hour and type, kept current without recounting history."""
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.functions.times import month_of
+from footfall.functions.times import EPOCH, as_utc, month_of
+from footfall.operators.events import in_range
+from footfall.operators.frames import stack, with_place
 from footfall.operators.traffic import hourly_counts
 from footfall.sources.scratch import Scratch
 from footfall.sources.table import Step, Table
@@ -29,4 +33,22 @@ def add_events(summary: Table, events: DataFrame, load_id: str) -> None:
         added = scratch.save(hourly_counts(events).withColumn("month", month_of("hour")))
         earlier = summary.read().select(*KEY, "month", F.col("total").alias("earlier"))
         merged = added.join(earlier, [*KEY, "month"], "left")
-        summary.upsert(merged.withColumn("total", F.col("total") + F.zeroifnull("earlier")), KEY, step)
+        total = F.col("total") + F.zeroifnull("earlier")
+        summary.upsert(merged.withColumn("total", total), KEY, step)
+
+
+def type_counts(summary: Table, events: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """The exact ``total`` of each event type from ``start`` up to ``end``, and its ``place``.
+
+    Whole hours come from the summary, which must be current. Only the partial hour at either end
+    is counted from the events, so 90 days cost no more than two hours.
+    """
+    hour = timedelta(hours=1)
+    start, end = as_utc(start), as_utc(end)
+    first = min(start + (EPOCH - start) % hour, end)
+    last = max(end - (end - EPOCH) % hour, first)
+    hours = summary.read().withColumnsRenamed({"hour": "occurred_at", "month": "event_month"})
+    ends = (hourly_counts(in_range(events, *span)) for span in ((start, first), (last, end)))
+    parts = stack([in_range(hours, first, last), *ends])
+    totals = parts.groupBy("event_type").agg(F.sum("total").alias("total"))
+    return with_place(totals, F.desc("total"), "event_type")

@@ -78,7 +78,10 @@ def check_unique_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     return stack(
         constraints.repeated_keys(rows, stored, rules.key).select(
-            F.lit(name).alias("table_name"), text.alias("key_text"), "incoming_rows", "already_stored"
+            F.lit(name).alias("table_name"),
+            text.alias("key_text"),
+            "incoming_rows",
+            "already_stored",
         )
         for name, (rows, stored, rules, text) in checks.items()
     )
@@ -119,7 +122,8 @@ CHECK_FOREIGN_KEYS_SQL = """
 WITH orphans(link, missing_id) AS (
     SELECT 'session_user', user_id FROM new_sessions ANTI JOIN app_users USING (user_id)
     UNION ALL
-    SELECT 'event_session', session_id FROM backfill_events ANTI JOIN app_sessions USING (session_id)
+    SELECT 'event_session', session_id
+    FROM backfill_events ANTI JOIN app_sessions USING (session_id)
     UNION ALL
     SELECT 'event_user', user_id FROM backfill_events ANTI JOIN app_users USING (user_id)
 )

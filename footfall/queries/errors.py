@@ -22,7 +22,8 @@ def top_error_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOP_ERROR_USERS_SQL = f"""
-SELECT *, (row_number() OVER (ORDER BY error_rate_pct DESC, total_events DESC, user_id))::INT AS place
+SELECT *,
+    (row_number() OVER (ORDER BY error_rate_pct DESC, total_events DESC, user_id))::INT AS place
 FROM ({ERROR_RATES_SQL}) QUALIFY place <= 10
 """
 

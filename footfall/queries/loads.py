@@ -214,7 +214,7 @@ FROM faults GROUP BY fault
 
 
 def replay_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tidy the event type of the dead letters, load those that now pass, and return the outcomes."""
+    """Tidy the dead letters' event types, load those that now pass, and return the outcomes."""
     store = working_store(Dataset(spark, data_dir), "users", "sessions", "events", "dead_letters")
     outcomes = ingest.replay(store, ingest.tidy_event_type, Scratch(spark))
     valid = F.col("reasons").isNull()

@@ -48,7 +48,9 @@ def error_risk_model(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return scored
 
 
-def purchase_propensity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def purchase_propensity(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Each user's chance of buying in the three weeks after the cutoff, and whether they did."""
     data = Dataset(spark, data_dir)
     scratch, out_dir = _folders(spark, out_dir)

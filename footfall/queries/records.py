@@ -94,7 +94,8 @@ def validate_signup(spark: SparkSession, data_dir: str) -> DataFrame:
 VALIDATE_SIGNUP_SQL = _checked_sql(
     "('signup')",
     "method",
-    extra="feed_seq IN (SELECT feed_seq FROM checked WHERE field = 'method' AND left_out) defaulted,",
+    extra="""feed_seq IN (SELECT feed_seq FROM checked WHERE field = 'method' AND left_out)
+        AS defaulted,""",
 )
 
 

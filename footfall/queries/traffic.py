@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions.times import first_of_month
 from footfall.operators import traffic
 from footfall.operators.frames import stack
+from footfall.plans import rollup
 from footfall.plans.publish import overview, publish_reports
 from footfall.queries import shared_sql as sql
 from footfall.queries.setting import DECLARED_TIMES, NOW, working_store
@@ -35,7 +36,7 @@ FROM web_events GROUP BY event_type
 
 
 def type_counts_by_lookback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Events per type over each lookback, from a monthly store that opens only the months needed."""
+    """Events per type over each lookback, reading only the needed months of a monthly store."""
     events = working_store(Dataset(spark, data_dir), "events").events.read()
     return stack(
         traffic.type_counts(events, *bounds).select(F.lit(name).alias("lookback"), "*")
@@ -73,6 +74,14 @@ SELECT event_type, total, place FROM ({TYPE_COUNTS_BY_LOOKBACK_SQL}) WHERE lookb
 """
 
 
+def type_counts_from_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 90-day counts again, from a stored hourly summary and two partial hours of events."""
+    events = Dataset(spark, data_dir).packed_events
+    summary = rollup.hourly_table(spark, Scratch(spark) / "hourly_summary")
+    rollup.add_events(summary, events, "history")
+    return rollup.type_counts(summary, events, *LOOKBACKS["90d"])
+
+
 def type_counts_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events per type over all history, largest first."""
     return traffic.type_counts(Dataset(spark, data_dir).packed_events)
@@ -152,7 +161,8 @@ WITH {sql.LOGGED},
 weights(event_type, expected_pct) AS (
     VALUES ('page_view', 60), ('click', 25), ('purchase', 5), ('signup', 5), ('error', 5)
 )
-SELECT occurred_at::DATE AS day, w.event_type, count(*) FILTER (e.event_type = w.event_type) AS total,
+SELECT occurred_at::DATE AS day, w.event_type,
+    count(*) FILTER (e.event_type = w.event_type) AS total,
     {sql.pct("total", "count(*)")} AS pct, expected_pct, abs(pct - expected_pct) > 4.95 AS drifted
 FROM logged e JOIN weights w ON e.event_type IN {sql.FIVE_TYPES}
 GROUP BY day, w.event_type, expected_pct

@@ -1,17 +1,18 @@
 """The event store: users, sessions, events by month and dead letters, under one folder."""
 
+from collections import defaultdict
 from collections.abc import Callable
-from datetime import date, datetime, time
+from datetime import datetime
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from footfall import schema
 from footfall.functions.properties import fingerprint
-from footfall.functions.times import day_of, instant, month_of
+from footfall.functions.times import day_of, month_of
 from footfall.operators.events import in_range
 from footfall.schema import DATE, LONG, TEXT, TIME, columns
 from footfall.session import configure
@@ -22,11 +23,16 @@ from footfall.sources.table import VERSIONS, Step, Table
 # ``source`` names the feed or load that a row came from, and ``feed_seq`` its record there.
 _ORIGIN = columns(source=TEXT, feed_seq=LONG)
 
-STORED_EVENTS = columns(schema.EVENTS, _ORIGIN, received_at=TIME, fingerprint=LONG, event_month=DATE)
+STORED_EVENTS = columns(
+    schema.EVENTS, _ORIGIN, received_at=TIME, fingerprint=LONG, event_month=DATE
+)
 STORED_DEAD_LETTERS = columns(schema.DEAD_LETTERS, _ORIGIN, received_month=DATE)
 
 IMPORTED = "import"
 
+# A filter of more ranges would cost more to plan than it saves, so whole months are read.
+_MOST_TIME_RANGES = 48
+
 
 class Store:
     """The four tables of the application, and a quarantine for each kind of typed input.
@@ -84,19 +90,21 @@ class Store:
         """The events that one feed or load has added."""
         return self.events.read().where(F.col("source") == source)
 
-    def events_on(self, days: list[date]) -> DataFrame:
-        """The events of the given days, which is where a load must look for its keys.
+    def events_on(self, days: list[Row]) -> DataFrame:
+        """The events of some :func:`days_touched`, which is where a load must look for its keys.
 
-        Within each month the range from the first to the last of those days is read.
+        Within each month, the range from the first to the last of those days is read.
         """
-        ranges = []
-        months = {day.replace(day=1) for day in days}
-        for month in sorted(months & set(map(date.fromisoformat, self.events.partitions()))):
-            inside = [day for day in days if day.replace(day=1) == month]
-            first = instant(datetime.combine(min(inside), time.min))
-            last = instant(datetime.combine(max(inside), time.max))
-            ranges.append(F.col("occurred_at").between(first, last))
-        return self.events.read(months).where(reduce(or_, ranges, F.lit(False)))
+        months = defaultdict(list)
+        for month, day in days:
+            months[month].append(day)
+        events = self.events.read(months)
+        # Spark shifts a pushed-down bound that falls in the calendar reform of 1582.
+        if len(months) > _MOST_TIME_RANGES or "1582-10-01" in months:
+            return events
+        time = F.col("occurred_at")
+        ranges = ((time >= _start(min(d))) & (time < _start(max(d) + 1)) for d in months.values())
+        return events.where(reduce(or_, ranges, F.lit(False)))
 
     def sql(self, query: str, **parameters: object) -> DataFrame:
         """Answer SQL text over the views ``users``, ``sessions``, ``events``, ``broken_events``.
@@ -152,10 +160,15 @@ class Store:
 
 def days_touched() -> Column:
     """The aggregate of the days on which events occurred, for :meth:`Store.events_on`."""
-    return F.collect_set(day_of())
+    day = F.struct(month_of().cast("string"), F.unix_date(day_of()))
+    return F.collect_set(F.when(F.col("occurred_at").isNotNull(), day))
 
 
 def as_stored(events: DataFrame) -> DataFrame:
     """Add the columns that the store keeps beside an event. An unknown origin stays null."""
     unknown = {name: F.lit(None) for name in STORED_EVENTS.names if name not in events.columns}
     return events.withColumns(unknown | {"fingerprint": fingerprint(), "event_month": month_of()})
+
+
+def _start(day_since_1970: int) -> Column:
+    return F.date_from_unix_date(F.lit(day_since_1970)).cast("timestamp")

@@ -6,7 +6,7 @@ through the batch operators.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import page_of
@@ -206,7 +206,7 @@ class ErrorBursts(StreamingJob):
 
 
 def _append_once(table: Table, batch: DataFrame, step: Step) -> None:
-    """A stateful batch must run even if it was written before, or Spark could not save its state."""
+    """A stateful batch must run even if it was written before, so that Spark can save its state."""
     if table.has(step):
         batch.write.format("noop").mode("append").save()
     else:

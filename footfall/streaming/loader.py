@@ -10,14 +10,13 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions.times import day_of, month_of
 from footfall.operators import admission
 from footfall.plans.ingest import ingest
-from footfall.schema import FEED
 from footfall.sources.scratch import Scratch
 from footfall.sources.store import Store
 from footfall.sources.table import Step
@@ -41,16 +40,8 @@ class RunTotals:
     stored_events: int = 0
 
 
-def read_inbox(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files of raw records that arrive in a folder, as a stream, oldest first."""
-    reader = spark.readStream.schema(FEED).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
-
-
 class Loader(StreamingJob):
-    """Loads a stream of (``feed_seq``, ``raw_json``, ``received_at``) records into a store.
+    """Loads a stream of raw records, such as that of ``watch_feed``, into a store.
 
     ``name`` tells the store's feeds apart. ``ledger`` accounts for every micro-batch by day of
     arrival, and ``after_batch`` is called when one has been committed.
@@ -149,7 +140,7 @@ class Loader(StreamingJob):
         )
 
     def _stop_after_batch(self, query: StreamingQuery) -> None:
-        """Keep the next micro-batch from starting. A query cannot stop itself from its own thread."""
+        """Keep the next micro-batch from starting. A query's own thread cannot stop it."""
         self._stopping = True
         threading.Thread(target=query.stop, daemon=True).start()
         while query.isActive:

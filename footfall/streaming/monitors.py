@@ -73,7 +73,12 @@ class ErrorWatchlist(StreamingJob):
     )
 
     def __init__(
-        self, events: DataFrame, sessions: DataFrame, users: DataFrame, folder: str, buckets: int = 8
+        self,
+        events: DataFrame,
+        sessions: DataFrame,
+        users: DataFrame,
+        folder: str,
+        buckets: int = 8,
     ):
         super().__init__(events, folder)
         self.totals = Table(self.spark, f"{folder}/user_totals", self._LAYOUT, "bucket")
@@ -85,13 +90,14 @@ class ErrorWatchlist(StreamingJob):
 
     def commit(self, batch: DataFrame, step: Step, scratch: Scratch) -> None:
         last_error = F.max(F.when(is_type("error"), F.col("occurred_at"))).alias("last_error_at")
-        per_session = scratch.save(batch.groupBy("session_id").agg(*errors.error_counts(), last_error))
-        owned = with_owner(per_session, self._sessions, self._users)
+        per_session = batch.groupBy("session_id").agg(*errors.error_counts(), last_error)
+        owned = with_owner(scratch.save(per_session), self._sessions, self._users)
         added, touched = scratch.save_and_measure(
             self._per_user(owned), buckets=F.collect_set("bucket")
         )
         buckets = touched["buckets"]
-        self.totals.replace(self._per_user(stack([self.totals.read(buckets), added])), buckets, step)
+        totals = self._per_user(stack([self.totals.read(buckets), added]))
+        self.totals.replace(totals, buckets, step)
         is_high = F.col("error_rate_pct") >= errors.HIGH_ERROR_RATE
         self.watchlist.replace(self.totals.read(buckets).where(is_high), buckets, step)
 

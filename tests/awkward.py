@@ -56,7 +56,9 @@ def awkward_tables(seed=1):
         "web_events": [row | {"properties": _packed(dice, row["properties"])} for row in events],
         "broken_events": _dead_letters(dice, texts),
         "new_users": _announced(dice, [_user(dice, dice.randrange(10, 22)) for _ in range(40)]),
-        "new_sessions": _announced(dice, [_session(dice, dice.randrange(20, 32)) for _ in range(40)]),
+        "new_sessions": _announced(
+            dice, [_session(dice, dice.randrange(20, 32)) for _ in range(40)]
+        ),
         "backfill_events": _backfill(dice, events),
         "raw_events": [
             {"feed_seq": 3 * n - 50, "raw_json": text, "received_at": _arrival(dice)}
@@ -87,7 +89,7 @@ def _session(dice, number):
         "session_id": uid(number),
         "user_id": uid(dice.randrange(16) if number else 0),
         "started_at": _time(dice),
-        "user_agent": dice.choice([None, "", " blank first", "App/1 (a; web)", "앱/2", "x" * 40_000]),
+        "user_agent": dice.choice([None, "", " blank", "App/1 (a; web)", "앱/2", "x" * 40_000]),
     }
 
 

@@ -144,7 +144,8 @@ def _check(name, value):
 
 
 def _quantity(name, value):
-    if not (isinstance(value, bool | Decimal) or isinstance(value, str) and NUMBER.fullmatch(value)):
+    spelled = isinstance(value, str) and NUMBER.fullmatch(value)
+    if not (spelled or isinstance(value, bool | Decimal)):
         raise Fault("wrong_type")
     number = Decimal(value)
     if name == "amount":
@@ -167,7 +168,8 @@ def _time(value):
             if number and number.adjusted() > 30:
                 raise OverflowError
             exact = Fraction(number) if number and number.adjusted() > -30 else 0
-            return EPOCH + timedelta(microseconds=int(exact * (1000 if abs(exact) > 2e10 else 10**6)))
+            per_unit = 1000 if abs(exact) > 2e10 else 10**6
+            return EPOCH + timedelta(microseconds=int(exact * per_unit))
         if not (parts := ISO.fullmatch(value)):
             raise ValueError
         *clock, fraction, sign, hours, minutes = parts.groups("0")

@@ -67,7 +67,8 @@ def test_heavy_hitters_are_found_and_light_ones_are_not(spark, data_dir):
     for dimension, item, count, total in listed(exact):
         if (dimension, item) in reported:
             estimate, counted = reported.pop((dimension, item))
-            assert counted == total and count >= total / 200 and abs(estimate - count) <= total / 1000
+            assert counted == total and count >= total / 200
+            assert abs(estimate - count) <= total / 1000
         else:
             assert count < total / 100
     assert reported == {}
@@ -80,7 +81,7 @@ def test_samples_have_their_rate_and_nest(spark, large_dir):
     assert abs(len(tenth) - len(everything) / 10) <= sqrt(len(everything))
     assert tenth.items() <= everything.items()
     assert bag(sample_sessions(events, 0.02), "session_id").items() < tenth.items()
-    later = events.repartition(3).withColumn("occurred_at", F.col("occurred_at") + timedelta(days=9))
+    later = events.repartition(3).withColumn("occurred_at", F.col("occurred_at") + timedelta(9))
     assert bag(sample_sessions(later, 0.1), "session_id") == tenth
     assert bag(sample_sessions(events, 0.1, seed=1), "session_id") != tenth
     assert [sample_sessions(events, rate).count() for rate in (0, 1)] == [0, everything.total()]

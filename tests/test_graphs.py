@@ -23,14 +23,16 @@ def is_view(row):
 
 def assert_ranks(result, events):
     views = [row["properties"] for row in events if is_view(row)]
-    pages = sorted({plain.page(view[end]) for view in views for end in view.keys() & {"url", "referrer"}})
+    addresses = (view[end] for view in views for end in view.keys() & {"url", "referrer"})
+    pages = sorted(set(map(plain.page, addresses)))
     links = np.zeros((len(pages), len(pages)))
     for view in views:
         if "referrer" in view:
             links[tuple(pages.index(plain.page(view[end])) for end in ("referrer", "url"))] += 1
     leaving = links.sum(axis=1, keepdims=True)
     follow = np.where(leaving > 0, links / np.maximum(leaving, 1), 1 / len(pages))
-    scores = np.linalg.solve(np.eye(len(pages)) - 0.85 * follow.T, np.full(len(pages), 0.15 / len(pages)))
+    jumps = np.full(len(pages), 0.15 / len(pages))
+    scores = np.linalg.solve(np.eye(len(pages)) - 0.85 * follow.T, jumps)
     rows = listed(result)
     assert [row[:3] for row in rows] == list(zip(pages, links.sum(axis=0), links.sum(axis=1)))
     assert [row[3] for row in rows] == pytest.approx(scores, rel=1e-8)
@@ -43,7 +45,10 @@ def assert_chances(result, events):
     steps = [row for row in events if is_view(row) or row["event_type"] == "purchase"]
     steps.sort(key=lambda row: (row["session_id"], row["occurred_at"], row["event_id"]))
     for _, rows in groupby(steps, lambda row: row["session_id"]):
-        path = [pages.index(plain.page(r["properties"]["url"])) if is_view(r) else success for r in rows]
+        path = [
+            pages.index(plain.page(row["properties"]["url"])) if is_view(row) else success
+            for row in rows
+        ]
         for origin, destination in pairwise([*path, failure]):
             moves[origin, destination] += 1
     views = moves[:success].sum(axis=1)

@@ -1,14 +1,16 @@
 """Batch loads: what they write, what they refuse, and that a rerun loses and doubles nothing."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall import Dataset, Store, schema
-from footfall.operators.traffic import hourly_counts
+from footfall.operators.traffic import hourly_counts, type_counts
 from footfall.plans import application, backfill, ingest, publish, rollup
 from footfall.plans.dimensions import LoadCounts, load_sessions, load_users
 from footfall.plans.drills import stopping_after
 from footfall.queries import constraints, loads
 from footfall.queries.setting import DECLARED_TIMES, NOW, utc
+from footfall.sources.feeds import read_feed
 from footfall.sources.lease import StoreBusy
 from footfall.sources.scratch import Scratch
 from tests import plain
@@ -33,7 +35,7 @@ TIME = "2026-02-01T00:00:00Z"
 OUTCOMES = [
     (record(event_id=uid(5), occurred_at=TIME, session_id=uid(99)), "orphan"),
     (record(event_id=uid(5), occurred_at=TIME), "stored"),
-    (record(event_id=uid(5).upper(), occurred_at="2026-02-01 09:00+0900", method="email"), "repeat"),
+    (record(event_id=uid(5).upper(), occurred_at=1_769_904_000, method="email"), "repeat"),
     (record(event_id=uid(5), occurred_at=TIME, method="kakao"), "conflict"),
     (record(event_id=uid(5), occurred_at="0001-01-01"), "stored"),
     (record(event_id=uid(5), occurred_at="9999-12-31T23:59:59.999999"), "stored"),
@@ -75,8 +77,10 @@ def test_users_are_inserted_once_and_never_updated(spark, store):
 def test_a_session_needs_a_stored_user(spark, store):
     rows = [session(2, owner=9, row_id=1), session(2, row_id=2), session(3, row_id=3, user_id=None)]
     load_sessions(with_one_account(store), frame(spark, rows, schema.NEW_SESSIONS), NOW, "a")
-    assert listed(store.sessions.read(), "session_id", "user_id") == [(uid(n), uid(1)) for n in (1, 2)]
-    assert listed(store.rejected_sessions.read(), "reason") == [("user_id:null",), ("user_id:unknown",)]
+    stored = listed(store.sessions.read(), "session_id", "user_id")
+    assert stored == [(uid(1), uid(1)), (uid(2), uid(1))]
+    refused = listed(store.rejected_sessions.read(), "row_id", "reason")
+    assert refused == [(1, "user_id:unknown"), (3, "user_id:null")]
 
 
 def test_a_backfill_that_is_broken_off_is_completed(spark, store):
@@ -139,7 +143,8 @@ def test_ingest_routes_every_record_once_despite_a_failure(spark, store):
     with stopping_after(with_one_account(store)) as doomed:
         ingest.ingest(doomed, feed, Scratch(spark))
     events = bag(store.events.read())
-    assert (len(bag(store.events.read(), *schema.EVENT_KEY)), store.dead_letters.read().count()) == (5, 0)
+    assert len(bag(store.events.read(), *schema.EVENT_KEY)) == 5
+    assert store.dead_letters.read().count() == 0
 
     for letters_written in (5, 0):
         result = ingest.ingest(store, feed, Scratch(spark))
@@ -201,6 +206,39 @@ def test_the_hourly_summary_takes_each_load_once(spark, tmp_path):
     assert summary.read(["2026-02-01"]).inputFiles() == february
 
 
+def test_counts_from_the_summary_are_exact_for_any_range(spark, tmp_path):
+    summary = rollup.hourly_table(spark, str(tmp_path))
+    events = frame(spark, [event(n, time=at(minutes=10 * n)) for n in range(30)])
+    rollup.add_events(summary, events, "history")
+    for start, end in [(0, 120), (10, 50), (50, 70), (25, 245), (60, 61), (30, 30), (200, 100)]:
+        bounds = at(minutes=start), at(minutes=end)
+        summed = rollup.type_counts(summary, events, *bounds)
+        assert bag(summed) == bag(type_counts(events, *bounds))
+
+
+def test_text_records_keep_their_lines_however_files_are_split(spark, store, tmp_path):
+    texts = [text or "" for text, _ in OUTCOMES]
+    (tmp_path / "feed.jsonl").write_text("\n".join(texts) + "\n")
+    for split_bytes, written in (("200", 5), ("1MB", 0)):
+        session = spark.newSession()
+        session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+        same_store = with_one_account(Store(session, store.root.path))
+        feed = read_feed(session, str(tmp_path / "feed.jsonl"), text=True)
+        result = ingest.ingest(same_store, feed, Scratch(session))
+        outcomes = [(line, outcome) for line, (_, outcome) in enumerate(OUTCOMES, 1)]
+        assert listed(result.outcomes, "feed_seq", "outcome") == outcomes
+        assert (result.events_written, result.letters_written) == (written, written)
+
+
+def test_a_backfill_takes_events_of_any_year(spark, store):
+    years = F.explode(F.lit([-5, 1, 1582, 1969, 12_000]))
+    offered = frame(spark, [event(1) | {"batch_id": 1}], schema.BACKFILL).withColumn("year", years)
+    offered = offered.withColumn("occurred_at", F.expr("timestamp(make_date(year, 10, 10))"))
+    for inserted in (5, 0):
+        counts = backfill.merge_events(with_one_account(store), offered, NOW, "a")
+        assert counts == LoadCounts(5, 0, inserted)
+
+
 def test_reports_replace_the_ones_before(spark, store):
     accounts = with_one_account(store).sessions.read(), store.users.read()
     folder = store.root / "reports"
@@ -225,6 +263,7 @@ def test_violating_rows_are_delivered_with_their_findings(spark, tmp_path):
     rows = [event(1), event(2, "scroll", utc(2026, 6, 1)), event(3) | {"properties": None}]
     data_dir = write_dataset(tmp_path / "data", backfill_events=[r | {"batch_id": 1} for r in rows])
     constraints.check_columns(spark, data_dir, str(tmp_path / "out"))
-    assert listed(spark.read.parquet(str(tmp_path / "out/backfill_events")), "event_id", "reason") == [
+    delivered = spark.read.parquet(str(tmp_path / "out/backfill_events"))
+    assert listed(delivered, "event_id", "reason") == [
         (uid(2), "event_type:not_allowed; occurred_at:out_of_range")
     ]

@@ -53,7 +53,11 @@ def test_compaction_aims_at_the_target_size(filled):
 
 def test_a_month_that_does_not_verify_keeps_its_old_files(filled, monkeypatch):
     write = filled.events.replace
-    monkeypatch.setattr(filled.events, "replace", lambda rows, *a, **k: write(rows.limit(3), *a, **k))
+
+    def lose_a_row(rows, *arguments, **options):
+        return write(rows.limit(3), *arguments, **options)
+
+    monkeypatch.setattr(filled.events, "replace", lose_a_row)
     with pytest.raises(RuntimeError, match="do not hold the rows"):
         maintenance.compact_months(filled, NOW)
     assert file_counts(filled) == [4, 4, 4, 4] and filled.events.read().count() == 16

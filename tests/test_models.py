@@ -109,7 +109,8 @@ def test_the_prior_stays_finite_at_the_extremes(spark, pairs):
 def test_error_risk_beats_the_base_rate(spark, request, folder, tmp_path):
     data_dir = request.getfixturevalue(folder)
     result = predictions.error_risk_model(spark, data_dir, str(tmp_path))
-    events = [r | {"is_error": r["event_type"] == "error"} for r in read_rows(data_dir, "web_events")]
+    stored = read_rows(data_dir, "web_events")
+    events = [row | {"is_error": row["event_type"] == "error"} for row in stored]
     later = [row for row in events if row["occurred_at"] >= TRAINING_CUTOFF]
     assert bag(result.drop("risk")) == bag(later, "event_id", "occurred_at", "is_error")
     share = np.mean([row["is_error"] for row in events if row["occurred_at"] < TRAINING_CUTOFF])
@@ -124,7 +125,8 @@ def test_risk_features_know_neither_the_event_nor_its_future(spark, awkward_dir)
     earlier = [event(1, "error", at(days=-2)), event(2, "click")]
 
     def features(*events):
-        described = risk.describe_events(frame(spark, [*earlier, *events]), data.sessions, data.users)
+        rows = frame(spark, [*earlier, *events])
+        described = risk.describe_events(rows, data.sessions, data.users)
         return listed(described.where(F.col("event_id") == uid(3)), *risk.FEATURES)
 
     assert features(event(3, "error"), event(4, "error")) == features(event(3, "signup"))
@@ -135,7 +137,7 @@ def test_propensity_ranks_better_than_past_purchases(spark, large_dir, tmp_path)
     _, expected = run_sql(
         large_dir,
         f"""SELECT u.user_id, count(*) FILTER (occurred_at < '{TRAINING_CUTOFF}') AS past,
-            count(*) FILTER (occurred_at < '{TRAINING_CUTOFF + timedelta(days=21)}') > past AS bought
+            count(*) FILTER (occurred_at < '{TRAINING_CUTOFF + timedelta(21)}') > past AS bought
         FROM app_users u LEFT JOIN web_events e ON e.user_id = u.user_id AND event_type = 'purchase'
         WHERE created_at < '{TRAINING_CUTOFF}' GROUP BY u.user_id""",
     )
@@ -159,7 +161,8 @@ def test_propensity_uses_nothing_from_the_cutoff_on(spark, sample_dir, tmp_path)
 
 @pytest.mark.parametrize("folder", ["sample_dir", "large_dir"])
 def test_segments_are_settled_and_tight(spark, request, folder, tmp_path):
-    users = predictions.user_segments(spark, request.getfixturevalue(folder), str(tmp_path)).toPandas()
+    data_dir = request.getfixturevalue(folder)
+    users = predictions.user_segments(spark, data_dir, str(tmp_path)).toPandas()
     points = users[segments.SHARES].to_numpy()
     centres = users.groupby("segment")[segments.SHARES].mean()
     assert list(centres.index) == list(range(5)) and points.sum(axis=1) == pytest.approx(1)
@@ -183,7 +186,8 @@ def test_planted_oddities_are_found_and_named(spark):
         times = (at(seconds=step * pause) for step in range(count))
         return [event(n, kind, time, n, **{"url": f"/{n % 3}", **properties}) for time in times]
 
-    events = [row for n in range(100) for row in visit(n) + visit(n, "purchase", 1, amount=10.0 + n)]
+    events = [row for n in range(100) for row in visit(n)]
+    events += [row for n in range(100) for row in visit(n, "purchase", 1, amount=10.0 + n)]
     events += visit(0, count=50, pause=1) + visit(2, "error", 30) + visit(3, "purchase", amount=9e4)
     events += [event(1, time=at(hours=n), session=1, url=f"/admin/{n}") for n in range(1, 30)]
     sessions = frame(spark, [session(n, owner=n) for n in range(100)], schema.SESSIONS)

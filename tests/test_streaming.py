@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from footfall import schema
 from footfall.plans.drills import PlannedStop, stopping_after
 from footfall.queries import streams
+from footfall.sources.feeds import watch_feed
 from footfall.streaming import detectors, monitors
-from footfall.streaming.loader import Loader, RunTotals, read_inbox
+from footfall.streaming.loader import Loader, RunTotals
 from footfall.streaming.replay import Replay
 from tests import plain
 from tests.rows import (
@@ -92,7 +93,7 @@ def snapshots(replay, job, *names):
 
 def test_limits_apply_between_batches_and_the_next_run_goes_on(spark, store, inbox):
     def loader():
-        return Loader(read_inbox(spark, inbox, files_per_batch=1), with_one_account(store))
+        return Loader(watch_feed(spark, inbox, files_per_batch=1), with_one_account(store))
 
     assert loader().run(row_limit=3) == RunTotals(1, batches=2, records=6, stored_events=4)
     assert store.events.read().count() == 4
@@ -104,14 +105,14 @@ def test_limits_apply_between_batches_and_the_next_run_goes_on(spark, store, inb
 
 
 def test_a_time_limit_lets_the_running_batch_finish(spark, store, inbox):
-    feed = read_inbox(spark, inbox, files_per_batch=1)
+    feed = watch_feed(spark, inbox, files_per_batch=1)
     loader = Loader(feed, with_one_account(store), after_batch=lambda: time.sleep(3))
     assert loader.run(time_limit=3) == RunTotals(1, batches=1, records=3, stored_events=2)
     assert (store.events.read().count(), store.dead_letters.read().count()) == (2, 1)
 
 
 def test_the_loader_recovers_from_a_failure_between_its_writes(spark, store, inbox):
-    feed = read_inbox(spark, inbox)
+    feed = watch_feed(spark, inbox)
     with stopping_after(with_one_account(store)) as doomed:
         Loader(feed, doomed).run()
     events = bag(store.events.read())
@@ -141,7 +142,8 @@ def test_a_streamed_feed_adds_the_events_of_a_load_one_by_one(spark, data_dir):
 def test_hourly_counts_take_late_events(spark, tmp_path):
     replay = replay_of(spark, tmp_path, [event(1)], [event(2), event(3, time=at(days=-80))])
     job = monitors.HourlyCounts(replay.stream(), str(tmp_path / "job"))
-    assert snapshots(replay, job, "hour", "total")[:2] == [[(NOON, 1)], [(at(days=-80), 1), (NOON, 2)]]
+    first, second, _ = snapshots(replay, job, "hour", "total")
+    assert (first, second) == ([(NOON, 1)], [(at(days=-80), 1), (NOON, 2)])
 
 
 def test_users_enter_and_leave_the_watchlist(spark, tmp_path, accounts):
@@ -159,7 +161,8 @@ def test_a_key_stays_seen(spark, tmp_path):
     again = [event(1, "click", old), event(1, "click")]
     replay = replay_of(spark, tmp_path, [event(1, "signup", old), event(1, "error", old)], again)
     job = monitors.FirstSightings(replay.stream(), str(tmp_path / "job"), ["event_type"])
-    assert snapshots(replay, job, "occurred_at", "event_type")[-1] == [(old, "error"), (NOON, "click")]
+    *_, passed_on = snapshots(replay, job, "occurred_at", "event_type")
+    assert passed_on == [(old, "error"), (NOON, "click")]
 
 
 def test_alerts_are_written_when_their_window_closes(spark, tmp_path, accounts):
@@ -172,13 +175,28 @@ def test_alerts_are_written_when_their_window_closes(spark, tmp_path, accounts):
 
 def test_visits_span_batches_and_split_after_a_longer_pause(spark, tmp_path):
     restart = at(minutes=60, microseconds=1)
-    later = [event(2, time=at(minutes=30)), event(3, "error", restart), event(4, time=at(minutes=80))]
+    pause, end = at(minutes=30), at(minutes=80)
+    later = [event(2, time=pause), event(3, "error", restart), event(4, time=end)]
     replay = replay_of(spark, tmp_path, [event(1, "purchase")], later)
     job = detectors.Visits(replay.stream(), str(tmp_path / "job"))
-    first, last = (uid(1), NOON, at(minutes=30), 2, 1, 0), (uid(1), restart, at(minutes=80), 2, 0, 1)
+    first, last = (uid(1), NOON, pause, 2, 1, 0), (uid(1), restart, end, 2, 0, 1)
     assert snapshots(replay, job) == [[], [first], [first, last]]
 
 
+def test_a_replay_out_of_order_does_not_pass_unnoticed(spark, tmp_path):
+    replay = replay_of(spark, tmp_path, [event(1)], [event(2, time=at(days=-1))])
+    with pytest.raises(RuntimeError, match="late rows"):
+        replay.play(detectors.Visits(replay.stream(), str(tmp_path / "job")))
+
+
+def test_old_clicks_leave_the_state(spark, tmp_path):
+    pairs = [[event(n, k, at(days=n), page_url="/") for k in ("click", "error")] for n in range(5)]
+    replay = replay_of(spark, tmp_path, sum(pairs, []))
+    job = replay.play(detectors.FailingClicks(replay.stream(), str(tmp_path / "job")))
+    clicks = spark.read.format("statestore").option("joinSide", "left").load(job.checkpoint)
+    assert (job.result().count(), clicks.count()) == (5, 1)
+
+
 def test_clicks_meet_errors_of_later_batches(spark, tmp_path):
     failures = [
         event(2, "error", at(seconds=60), page_url="/a#x"),

@@ -31,7 +31,8 @@ def assert_distinct_uuids(texts, count):
 def test_invented_accounts(spark, sample_dir):
     rows = dicts(tables.synth_dimensions(spark, sample_dir))
     count = len(read_rows(sample_dir, "app_users"))
-    assert bag(rows, "user_no", "session_no") == Counter((u, s) for u in range(count) for s in range(3))
+    numbers = Counter((user, session) for user in range(count) for session in range(3))
+    assert bag(rows, "user_no", "session_no") == numbers
     users = bag(rows, "user_no", "user_id", "country", "platform", "created_at")
     assert len(users) == count
     assert_distinct_uuids({row["user_id"] for row in rows}, count)

@@ -17,7 +17,8 @@ from tests.rows import NOON, bag, deliveries, dicts, event, frame, listed, read_
 NO_IDS = "session_id:missing; user_id:missing"
 
 # JSON texts of values that lie on the borders of the rules.
-NUMBERS = """0 -0 -0.0 1 -1 12.0 12.5 1e2 1E+2 15e-1 150e-1 0e999999999 1e-999999999 1e999999999 1e308
+NUMBERS = """0 -0 -0.0 1 -1 12.0 12.5 1e2 1E+2 15e-1 150e-1
+    0e999999999 1e-999999999 1e999999999 1e308
     1e309 1e-320 1e-400 9223372036854775807 9223372036854775808 9223372036854775807.0
     9.223372036854775807e18 92233720368547758075e-1 1.00000000000000000001 0.00000001
     1.0000000000000000000000000000000000000001 100000000000000000000000000000000000000000
@@ -61,14 +62,18 @@ def assert_agrees_with_plain_rules(spark, texts):
 def test_valid_records_get_their_types_and_defaults(spark):
     cases = {
         record("page_view", url="https://example.com"): {"url": "https://example.com"},
-        record("page_view", url="", referrer=None, duration_ms="12"): {"url": "", "duration_ms": 12},
+        record("page_view", url="", referrer=None): {"url": ""},
+        record("page_view", url="/", duration_ms="12"): {"url": "/", "duration_ms": 12},
         record("purchase", product_id="P1", amount=9900): {
             "product_id": "P1",
             "amount": 9900.0,
             "currency": "KRW",
         },
-        record("error", error_code="500", page_url="/pay"): {"error_code": "500", "page_url": "/pay"},
-        record("click", element_id="a", page_url="/", amount=-1): {"element_id": "a", "page_url": "/"},
+        record("error", error_code="500", page_url="/"): {"error_code": "500", "page_url": "/"},
+        record("click", element_id="a", page_url="/", amount=-1): {
+            "element_id": "a",
+            "page_url": "/",
+        },
         record(occurred_at="2024-01-02T03:04:05+09:00", event_id=uid(9).upper()): {
             "method": "email",
             "occurred_at": utc(2024, 1, 1, 18, 4, 5),
@@ -145,7 +150,8 @@ def test_long_texts_are_checked_to_their_end(spark):
 
 
 def test_stored_properties_convert_nothing(spark):
-    texts = [f'{{"{name}": {value}}}' for name in ("url", "duration_ms", "amount") for value in VALUES]
+    names = ("url", "duration_ms", "amount")
+    texts = [f'{{"{name}": {value}}}' for name in names for value in VALUES]
     rows = [event(n) | {"properties": text} for n, text in enumerate(texts)]
     unpacked = unpack(frame(spark, rows, schema.PACKED_EVENTS))
     expected = [row | {"properties": plain.stored_properties(row["properties"])} for row in rows]
@@ -191,7 +197,12 @@ def plain_matches(feed, letters):
         if (value := plain.load_json(letter["raw_json"])) is not plain.NO_JSON:
             payloads[plain.json_identity(value)].append(letter)
     return sorted(
-        (row["feed_seq"], len(same), min(x["id"] for x in same), max(x["received_at"] for x in same))
+        (
+            row["feed_seq"],
+            len(same),
+            min(letter["id"] for letter in same),
+            max(letter["received_at"] for letter in same),
+        )
         for row in feed
         if (same := payloads.get(plain.json_identity(plain.load_json(row["raw_json"]))))
     )
@@ -211,5 +222,6 @@ def test_dead_letters_match_as_json_values(spark):
 
 
 def test_dead_letters_of_a_dataset_match(spark, data_dir):
-    expected = plain_matches(read_rows(data_dir, "raw_events"), read_rows(data_dir, "broken_events"))
+    feed, letters = read_rows(data_dir, "raw_events"), read_rows(data_dir, "broken_events")
+    expected = plain_matches(feed, letters)
     assert listed(records.match_dead_letters(spark, data_dir)) == expected != []
