@@ -90,8 +90,10 @@ def expire(store: Store, options: Options) -> None:
 
 
 def compact(store: Store, options: Options) -> None:
-    """Rewrite the small files of closed months."""
-    print("compacted:", *maintenance.compact_months(store, options.now, options.file_mb * 2**20))
+    """Rewrite the small files of closed months: of the events, the dead letters and the ledger."""
+    for table in (store.events, store.dead_letters, store.ledger):
+        for month in maintenance.compact_months(store, options.now, options.file_mb * 2**20, table):
+            print("compacted:", table.folder.path, month)
 
 
 def unused(store: Store, options: Options) -> None:

@@ -1,7 +1,8 @@
-"""Upkeep of the monthly event table: retention and compaction.
+"""Upkeep of the store's monthly tables: retention and compaction.
 
-Both take folders out of the table in one commit. As everywhere in the library, a folder also
-leaves storage only if this run wrote it; ``store.events.unused_folders()`` lists the others.
+Both work on the events unless another ``table`` is named, and both take folders out of the table
+in one commit. As everywhere in the library, a folder also leaves storage only if this run wrote
+it; ``store.unused_folders()`` lists the others.
 """
 
 from datetime import datetime
@@ -12,48 +13,61 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import first_of_month
 from footfall.sources.store import Store
+from footfall.sources.table import Table
 
+# A month shrinks when it is compacted. This margin keeps the next run from rewriting it for that.
+_SPARE_FILES = 1.5
 
-def expire_months(store: Store, cutoff: datetime) -> list[str]:
+
+def expire_months(store: Store, cutoff: datetime, table: Table | None = None) -> list[str]:
     """Drop the months that end at or before ``cutoff`` and return them. No row is read."""
+    table = table or store.events
     with store.lease:
-        expired = months_ended_by(store, cutoff)
-        store.events.drop(expired)
+        expired = months_ended_by(table, cutoff)
+        table.drop(expired)
         return expired
 
 
-def compact_months(store: Store, now: datetime, target_bytes: int = 256 * 2**20) -> list[str]:
+def compact_months(
+    store: Store, now: datetime, target_bytes: int = 256 * 2**20, table: Table | None = None
+) -> list[str]:
     """Rewrite closed months that have too many files into files of about ``target_bytes``.
 
     The new files cover separate ranges of time. Each month is read back and compared with the old
     files before it is committed, on its own, so a stop keeps the months that were done. Returns
     the months that were rewritten.
     """
-    rewritten = []
+    table, rewritten = table or store.events, []
     with store.lease:
-        sizes = store.events.file_sizes()
-        for month in months_ended_by(store, now):
+        sizes = table.file_sizes()
+        for month in months_ended_by(table, now):
             files = ceil(sum(sizes[month]) / target_bytes)
-            if len(sizes[month]) > files:
-                _rewrite(store, month, files)
+            if len(sizes[month]) > files * _SPARE_FILES:
+                _rewrite(table, month, files)
                 rewritten.append(month)
     return rewritten
 
 
-def months_ended_by(store: Store, moment: datetime) -> list[str]:
-    """The stored months that end at or before an instant."""
-    return [month for month in store.events.partitions() if month < str(first_of_month(moment))]
+def months_ended_by(table: Table, moment: datetime) -> list[str]:
+    """A table's months that end at or before an instant."""
+    current = _year_and_month(str(first_of_month(moment)))
+    return [month for month in table.partitions() if _year_and_month(month) < current]
+
+
+def _year_and_month(month: str) -> list[int]:
+    return [int(part) for part in month.rsplit("-", 2)[:2]]
 
 
-def _rewrite(store: Store, month: str, files: int) -> None:
-    rows = store.events.read([month])
+def _rewrite(table: Table, month: str, files: int) -> None:
+    rows = table.read([month])
 
     def verify(written: DataFrame) -> None:
         if _checksum(written) != _checksum(rows):
             raise RuntimeError(f"the new files of {month} do not hold the rows of the old ones")
 
-    by_time = rows.repartitionByRange(files, "occurred_at", "event_id")
-    store.events.replace(by_time, [month], arrange=False, verify=verify)
+    # The first column, an id, splits an instant that holds too many rows for one file.
+    by_time = rows.repartitionByRange(files, *table.sort_by, rows.columns[0])
+    table.replace(by_time, [month], arrange=False, verify=verify)
 
 
 def _checksum(rows: DataFrame) -> Row:

@@ -54,7 +54,7 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     counted = [
         data.feed.select(day, one.alias("records")),
         store.events.read().select(day, one.alias("stored_events")),
-        loader.ledger.read().select("received_day", "repeats"),
+        store.ledger.read().select("received_day", "repeats"),
         store.dead_letters.read().select(day, one.alias("dead_letters")),
     ]
     sums = (F.zeroifnull(F.sum(part.columns[1])).alias(part.columns[1]) for part in counted)
@@ -84,7 +84,7 @@ def stream_ingest_bounded(spark: SparkSession, data_dir: str) -> DataFrame:
     loader.run(row_limit=ceil(data.feed.count() / 3), until_idle=True)
     loader.run(until_idle=True)
     so_far = F.sum("stored_events").over(Window.partitionBy("run_no").orderBy("received_day"))
-    return loader.ledger.read().select(
+    return store.ledger.read().select(
         "received_day", "run_no", "records", "stored_events", so_far.alias("run_total")
     )
 

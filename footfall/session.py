@@ -34,12 +34,21 @@ def configure(spark: SparkSession) -> SparkSession:
     """Prepare an existing session for the library and return it."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
-    for key, value in TUNING_SETTINGS.items():
+    tuning = dict(TUNING_SETTINGS)
+    if is_local(spark):
+        # A stream opens a state store per partition, and 200 of them overwhelm one machine.
+        tuning["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in tuning.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run inside this process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def get_session(name: str = "footfall") -> SparkSession:
     """A prepared session. The master and the resources come from ``spark-submit``."""
     return configure(SparkSession.builder.appName(name).getOrCreate())

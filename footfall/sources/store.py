@@ -8,7 +8,7 @@ from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
 from footfall import schema
 from footfall.functions.properties import fingerprint
@@ -27,6 +27,17 @@ STORED_EVENTS = columns(
     schema.EVENTS, _ORIGIN, received_at=TIME, fingerprint=LONG, event_month=DATE
 )
 STORED_DEAD_LETTERS = columns(schema.DEAD_LETTERS, _ORIGIN, received_month=DATE)
+LEDGER = columns(
+    feed=TEXT,
+    run_no=IntegerType(),
+    batch_no=LONG,
+    received_day=DATE,
+    records=LONG,
+    stored_events=LONG,
+    repeats=LONG,
+    dead_letters=LONG,
+    received_month=DATE,
+)
 
 IMPORTED = "import"
 
@@ -35,7 +46,7 @@ _MOST_TIME_RANGES = 48
 
 
 class Store:
-    """The four tables of the application, and a quarantine for each kind of typed input.
+    """The application's four tables, the streaming loader's ledger, and three quarantines.
 
     Events are partitioned by month and sorted by time, so a time range reads only its months and
     skips row groups inside them. Their properties are a struct, so a report reads only the
@@ -56,6 +67,7 @@ class Store:
         self.dead_letters = self.table(
             "broken_events", STORED_DEAD_LETTERS, "received_month", "received_at"
         )
+        self.ledger = self.table("load_ledger", LEDGER, "received_month", "received_day")
         self.rejected_users = self._quarantine("rejected_users", schema.NEW_USERS)
         self.rejected_sessions = self._quarantine("rejected_sessions", schema.NEW_SESSIONS)
         self.rejected_events = self._quarantine("rejected_events", schema.BACKFILL)

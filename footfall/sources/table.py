@@ -64,7 +64,7 @@ class Table:
         self.folder = Folder(spark, path)
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = [partition] if partition else []
-        self._sort_by = list(sort_by)
+        self.sort_by = list(sort_by)
         self._on_commit = on_commit
         self._own_files: set[str] = set()
 
@@ -154,8 +154,8 @@ class Table:
             # Unlike ``repartition``, this hint lets Spark split a large partition among tasks.
             rows = rows.hint("rebalance", *self._partition_by)
         rows, observation = observed(rows, count=F.count("*"))
-        if self._sort_by:
-            rows = rows.sortWithinPartitions(*self._partition_by, *self._sort_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self._partition_by, *self.sort_by)
         write = f"write={uuid4().hex}"
         rows.write.partitionBy(*self._partition_by).parquet(self.folder / write)
         written = self._partition_folders(write) if self._partition_by else [write]

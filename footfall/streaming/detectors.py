@@ -21,6 +21,10 @@ LATENESS = timedelta(minutes=10)
 
 _END_OF_INPUT = Step("end of input")
 
+# Spark's watermark starts at 1970 and drops what lies before, such as events of unset clocks. So
+# the jobs go by a ``clock`` that runs this many whole days ahead of the events' own time.
+_CLOCK_LEAD = timedelta(days=730_000)
+
 
 class PlatformAlerts(StreamingJob):
     """Appends an alert to ``table`` for each sliding window in which a platform's errors run high.
@@ -40,13 +44,13 @@ class PlatformAlerts(StreamingJob):
         min_errors: int = 3,
         lateness: timedelta = LATENESS,
     ):
-        super().__init__(events.withWatermark("occurred_at", _interval(lateness)), folder)
+        super().__init__(_with_clock(events, "clock", lateness), folder)
         layout = (
             "platform string, window_start timestamp, total_events long, error_count long,"
             " error_rate_pct double"
         )
         self.table = Table(self.spark, f"{folder}/alerts", layout)
-        self._window = F.window("occurred_at", _interval(length), _interval(slide))
+        self._window = F.window("clock", _interval(length), _interval(slide))
         self._sessions, self._users, self._min_errors = sessions, users, min_errors
 
     def transform(self) -> DataFrame:
@@ -67,7 +71,7 @@ class PlatformAlerts(StreamingJob):
     def _alerts(self, per_session: DataFrame) -> DataFrame:
         return (
             with_owner(per_session, self._sessions, self._users)
-            .groupBy("platform", F.col("window.start").alias("window_start"))
+            .groupBy("platform", (F.col("window.start") - _CLOCK_LEAD).alias("window_start"))
             .agg(*errors.summed_error_counts())
             .where(F.col("error_count") >= self._min_errors)
             .where(F.col("error_rate_pct") >= errors.HIGH_ERROR_RATE)
@@ -88,8 +92,8 @@ class Visits(StreamingJob):
         gap: timedelta = timedelta(minutes=30),
         lateness: timedelta = LATENESS,
     ):
-        super().__init__(events.withWatermark("occurred_at", _interval(lateness)), folder)
-        visit = F.session_window("occurred_at", _interval(gap))
+        super().__init__(_with_clock(events, "clock", lateness), folder)
+        visit = F.session_window("clock", _interval(gap))
         self._visits = self.source.groupBy(visit, "session_id").agg(
             F.min("occurred_at").alias("first_at"),
             F.max("occurred_at").alias("last_at"),
@@ -133,23 +137,22 @@ class FailingClicks(StreamingJob):
         def side(kind: str, detail: str, buckets: Column) -> DataFrame:
             detailed = events.withColumn(detail, F.col(f"properties.{detail}"))
             placed = having(detailed, kind, page=page_of("properties.page_url"))
-            named = placed.select(
+            return _with_clock(placed, f"{kind}_clock", lateness).select(
                 F.col("event_id").alias(f"{kind}_id"),
                 F.col("occurred_at").alias(f"{kind}_at"),
+                f"{kind}_clock",
                 "session_id",
                 "page",
                 detail,
                 buckets.alias("bucket"),
             )
-            return named.withWatermark(f"{kind}_at", _interval(lateness))
 
-        bucket = bucket_of(reach)
+        bucket, clicked, failed = bucket_of(reach), F.col("click_clock"), F.col("error_clock")
         clicks = side("click", "element_id", bucket)
         failures = side("error", "error_code", F.explode(F.array(bucket - 1, bucket)))
-        latest = F.col("click_at") + F.expr(f"INTERVAL {_interval(reach)}")
         self._pairs = (
             clicks.join(failures, ["session_id", "page", "bucket"])
-            .where((F.col("error_at") >= F.col("click_at")) & (F.col("error_at") <= latest))
+            .where(failed.between(clicked, clicked + F.expr(f"INTERVAL {_interval(reach)}")))
             .select(
                 *("click_id", "click_at", "error_id", "error_at"),
                 *("session_id", "page", "element_id", "error_code"),
@@ -213,5 +216,10 @@ def _append_once(table: Table, batch: DataFrame, step: Step) -> None:
         table.append(batch, step, arrange=False)
 
 
+def _with_clock(events: DataFrame, name: str, lateness: timedelta) -> DataFrame:
+    ahead = events.withColumn(name, F.col("occurred_at") + _CLOCK_LEAD)
+    return ahead.withWatermark(name, _interval(lateness))
+
+
 def _interval(span: timedelta) -> str:
     return f"{micros(span)} microseconds"

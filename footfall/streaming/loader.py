@@ -24,11 +24,6 @@ from footfall.streaming.runner import StreamingJob
 
 log = logging.getLogger(__name__)
 
-_LEDGER = (
-    "source string, run_no int, batch_no long, received_day date, records long,"
-    " stored_events long, repeats long, dead_letters long, received_month date"
-)
-
 
 @dataclass
 class RunTotals:
@@ -43,8 +38,8 @@ class RunTotals:
 class Loader(StreamingJob):
     """Loads a stream of raw records, such as that of ``watch_feed``, into a store.
 
-    ``name`` tells the store's feeds apart. ``ledger`` accounts for every micro-batch by day of
-    arrival, and ``after_batch`` is called when one has been committed.
+    ``name`` tells the store's feeds apart. ``store.ledger`` accounts for every micro-batch by day
+    of arrival, and ``after_batch`` is called when one has been committed.
     """
 
     def __init__(
@@ -57,7 +52,6 @@ class Loader(StreamingJob):
         super().__init__(feed, store.root / f"_loaders/{name}")
         self.store = store
         self.name = name
-        self.ledger = store.table("load_ledger", _LEDGER, "received_month")
         self.totals = RunTotals(0)
         self._after_batch = after_batch
         self._in_batch = threading.Lock()
@@ -66,7 +60,7 @@ class Loader(StreamingJob):
         self._failure: Exception | None = None
 
     def start(self, **trigger: object) -> StreamingQuery:
-        last_run = self.ledger.read().where(F.col("source") == self.name).agg(F.max("run_no"))
+        last_run = self.store.ledger.read().where(F.col("feed") == self.name).agg(F.max("run_no"))
         self.totals = RunTotals((last_run.first()[0] or 0) + 1)
         self._stopping, self._failure = False, None
         return super().start(**trigger)
@@ -99,33 +93,41 @@ class Loader(StreamingJob):
         return self.totals
 
     def commit(self, batch: DataFrame, step: Step, scratch: Scratch) -> None:
+        # The ledger is written last, so a batch that it knows is complete.
+        if self.store.ledger.has(step):
+            return
+        with self.store.lease.waiting():
+            result = ingest(self.store, batch, scratch, self.name)
+            self.store.ledger.append(self._account(result.outcomes, step), step, arrange=False)
+        self.totals.batches += 1
+        self.totals.records += result.records
+        self.totals.stored_events += result.stored
+        if self._after_batch:
+            self._after_batch()
+
+    def _on_batch(self, batch: DataFrame, number: int) -> None:
         with self._in_batch:
             if self._stopping:
                 # Returning would make Spark record the batch as done.
                 raise InterruptedError("the run is over, so this batch is left for the next")
-            if self.ledger.has(step):
-                return
             try:
-                self._load(batch, step, scratch)
+                super()._on_batch(batch, number)
             except Exception as failure:
                 self._failure = failure
                 raise
             if self._at_limit():
-                self._stop_after_batch(self.spark.streams.get(step.writer))
+                self._stop_after_batch(self.spark.streams.get(self._query_id()))
 
-    def _load(self, batch: DataFrame, step: Step, scratch: Scratch) -> None:
-        with self.store.lease.waiting():
-            result = ingest(self.store, batch, scratch, self.name)
-            self.ledger.append(self._account(result.outcomes, step), step, arrange=False)
-        self.totals.batches += 1
-        self.totals.records += result.records
-        self.totals.stored_events += result.stored
-        if self._after_batch:
-            self._after_batch()
+    def _stop_after_batch(self, query: StreamingQuery) -> None:
+        """Keep the next micro-batch from starting. A query's own thread cannot stop it."""
+        self._stopping = True
+        threading.Thread(target=query.stop, daemon=True).start()
+        while query.isActive:
+            time.sleep(0.01)
 
     def _account(self, outcomes: DataFrame, step: Step) -> DataFrame:
         outcome = F.col("outcome")
-        days = outcomes.groupBy("source", day_of("received_at").alias("received_day")).agg(
+        days = outcomes.groupBy(day_of("received_at").alias("received_day")).agg(
             F.count("*").alias("records"),
             F.count_if(outcome == admission.STORED).alias("stored_events"),
             F.count_if(outcome == admission.REPEAT).alias("repeats"),
@@ -133,15 +135,9 @@ class Loader(StreamingJob):
         )
         return days.withColumns(
             {
+                "feed": F.lit(self.name),
                 "run_no": F.lit(self.totals.run_no),
                 "batch_no": F.lit(step.number),
                 "received_month": month_of("received_day"),
             }
         )
-
-    def _stop_after_batch(self, query: StreamingQuery) -> None:
-        """Keep the next micro-batch from starting. A query's own thread cannot stop it."""
-        self._stopping = True
-        threading.Thread(target=query.stop, daemon=True).start()
-        while query.isActive:
-            time.sleep(0.01)

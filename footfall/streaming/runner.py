@@ -72,7 +72,9 @@ class StreamingJob(ABC):
         return computed_once(state, value=value).select(*keys, "value.*")
 
     def _on_batch(self, batch: DataFrame, number: int) -> None:
-        # The query's id outlives restarts, and is new whenever batch numbers start over.
-        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         with Scratch(self.spark) as scratch:
-            self.commit(batch, Step(query_id, number), scratch)
+            self.commit(batch, Step(self._query_id(), number), scratch)
+
+    def _query_id(self) -> str:
+        """Inside a batch: an id that outlives restarts, and is new if batch numbers start over."""
+        return self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")

@@ -37,7 +37,7 @@ def test_from_an_empty_folder_to_reports_and_recovered_letters(footfall, store,
 
 def test_upkeep_lists_the_folders_of_earlier_runs(footfall, store):
     assert footfall("seed", "--events", 300) == "300 events added\n"
-    assert footfall("compact") == "compacted:\n" and footfall("unused") == ""
+    assert footfall("compact") == "" and footfall("unused") == ""
     assert footfall("expire", "2026-02-15") == "expired: 2026-01-01\n"
     assert [path.rpartition("/")[2] for path in footfall("unused").split()] == [
         "event_month=2026-01-01"

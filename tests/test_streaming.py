@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from footfall import schema
 from footfall.plans.drills import PlannedStop, stopping_after
 from footfall.queries import streams
+from footfall.queries.setting import utc
 from footfall.sources.feeds import watch_feed
 from footfall.streaming import detectors, monitors
 from footfall.streaming.loader import Loader, RunTotals
@@ -117,10 +118,9 @@ def test_the_loader_recovers_from_a_failure_between_its_writes(spark, store, inb
         Loader(feed, doomed).run()
     events = bag(store.events.read())
     assert (events.total(), store.dead_letters.read().count()) == (5, 0)
-    loader = Loader(feed, store)
-    loader.drain()
+    Loader(feed, store).drain()
     assert bag(store.events.read()) == events and store.dead_letters.read().count() == 3
-    assert listed(loader.ledger.read(), "stored_events", "repeats", "dead_letters") == [(5, 0, 3)]
+    assert listed(store.ledger.read(), "stored_events", "repeats", "dead_letters") == [(5, 0, 3)]
 
 
 def test_a_streamed_feed_adds_the_events_of_a_load_one_by_one(spark, data_dir):
@@ -189,6 +189,13 @@ def test_a_replay_out_of_order_does_not_pass_unnoticed(spark, tmp_path):
         replay.play(detectors.Visits(replay.stream(), str(tmp_path / "job")))
 
 
+def test_events_from_before_1970_are_not_late(spark, tmp_path):
+    unset = utc(1969, 12, 31, 15)
+    replay = replay_of(spark, tmp_path, [event(1, time=unset), event(2)])
+    job = replay.play(detectors.Visits(replay.stream(), str(tmp_path / "job")))
+    assert listed(job.result(), "first_at") == [(unset,), (NOON,)]
+
+
 def test_old_clicks_leave_the_state(spark, tmp_path):
     pairs = [[event(n, k, at(days=n), page_url="/") for k in ("click", "error")] for n in range(5)]
     replay = replay_of(spark, tmp_path, sum(pairs, []))
