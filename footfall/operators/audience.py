@@ -68,7 +68,7 @@ def retention_cohorts(events: DataFrame, users: DataFrame) -> DataFrame:
 def signup_channels(events: DataFrame, within: timedelta = timedelta(weeks=1)) -> DataFrame:
     """Per month and method of their first signup, how many users bought ``within`` that time."""
     method = F.coalesce("properties.method", F.lit(DEFAULT_SIGNUP_METHOD)).alias("method")
-    signups = (
+    signups = shared(
         events.where(is_type("signup"))
         .groupBy("user_id")
         .agg(F.min(positioned(method)).alias("signup"))

@@ -9,7 +9,7 @@ from footfall.functions.numbers import percentage
 from footfall.functions.text import page_of
 from footfall.functions.times import micros, micros_between
 from footfall.operators.events import is_type, page_views, with_owner
-from footfall.operators.frames import computed_once, lookup, stack, with_group_total
+from footfall.operators.frames import computed_once, lookup, shared, stack, with_group_total
 from footfall.operators.sequences import Running, look_ahead, look_back, positioned
 
 # Marks in a path. No page can equal them, because a page never holds "#".
@@ -63,10 +63,9 @@ def purchase_funnel(events: DataFrame, sessions: DataFrame, users: DataFrame) ->
     def time_of(event_type: str) -> Column:
         return F.when(is_type(event_type), F.col("occurred_at"))
 
-    spans = events.groupBy("session_id").agg(
-        F.min(time_of("page_view")).alias("first_view"),
-        F.max(time_of("purchase")).alias("last_purchase"),
-    )
+    first_view = F.min(time_of("page_view")).alias("first_view")
+    last_purchase = F.max(time_of("purchase")).alias("last_purchase")
+    spans = shared(events.groupBy("session_id").agg(first_view, last_purchase))
     clicks = events.where(is_type("click")).select("session_id", "occurred_at")
     progress = (
         lookup(clicks, spans, ["session_id"])

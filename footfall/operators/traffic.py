@@ -45,7 +45,8 @@ def recent_hours(
     The first hour is partial, and events from clocks that run ahead of ``now`` count too.
     """
     counts = hourly_counts(in_range(events, start=now - lookback))
-    return with_place(counts, F.desc("total"), "event_type", within=["hour"])
+    ranked = with_place(counts, F.desc("total"), "event_type", within=["hour"])
+    return ranked.orderBy("hour", "place")
 
 
 def hourly_pivot(events: DataFrame) -> DataFrame:
@@ -55,6 +56,7 @@ def hourly_pivot(events: DataFrame) -> DataFrame:
         events.groupBy(hour_of().alias("hour"))
         .agg(*(F.count_if(is_type(name)).alias(name) for name in names))
         .select("hour", F.date_format("hour", "MM/dd HH:mm").alias("label"), *names)
+        .orderBy("hour")
     )
 
 
@@ -64,7 +66,9 @@ def month_counts(events: DataFrame, first: date, last: date) -> DataFrame:
     declared = events.sparkSession.range(1).select(
         F.explode(months).alias("event_month"), F.lit(0).alias("weight")
     )
-    present = events.select(month_of().alias("event_month"), F.lit(1).alias("weight"))
+    # Counting by the store's partition column reads no data, only the files' footers.
+    month = F.col("event_month") if "event_month" in events.columns else month_of()
+    present = events.select(month.alias("event_month"), F.lit(1).alias("weight"))
     return (
         stack([present, declared])
         .groupBy("event_month", F.col("event_month").between(first, last).alias("declared"))
@@ -133,5 +137,9 @@ def extent(rows: DataFrame, time: str) -> DataFrame:
 
 
 def newest(rows: DataFrame, time: str, key: str, count: int = 100) -> DataFrame:
-    """The newest rows with their ``place``. Ties go to the smaller key."""
-    return top(rows, count, F.desc(time), key)
+    """The newest rows with their ``place``. Ties go to the smaller key.
+
+    The time column alone tells how far back they reach. Only from there on are whole rows read.
+    """
+    reach = rows.select(time).orderBy(F.desc(time)).limit(count).agg(F.min(time)).scalar()
+    return top(rows.where(F.col(time) >= reach), count, F.desc(time), key)

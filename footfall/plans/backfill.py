@@ -120,15 +120,19 @@ def append_batches(
         listed = F.array_join(F.sort_array(F.collect_set("violation")), ",").alias("violations")
         violations = stack([charged, _key_violations(outrun)]).groupBy("batch_id").agg(listed)
         committed = F.col("violations").isNull()
-        verdicts = Scratch(store.spark).save(
+        # The verdicts are handed to the caller, so they get scratch space that stays.
+        verdicts, due = Scratch(store.spark).save_and_measure(
             checked.groupBy("batch_id")
             .agg(F.count("*").alias("offered"))
             .join(violations, "batch_id", "left")
             .withColumn("committed", committed)
-            .withColumn("written", F.when(committed, F.col("offered")).otherwise(0))
+            .withColumn("written", F.when(committed, F.col("offered")).otherwise(0)),
+            rows=F.zeroifnull(F.sum("written")),
         )
         events = checked.join(verdicts.where("committed"), "batch_id", "left_semi")
         store.append_events(events.withColumn("source", F.lit(load_id)), Step(load_id))
+        if (held := store.events_from(load_id).count()) != due["rows"]:
+            raise RuntimeError(f"the store holds {held} rows of {load_id}, not {due['rows']}")
         return verdicts
 
 
@@ -139,16 +143,16 @@ def _outrun_claims(claims: DataFrame, failed: DataFrame, scratch: Scratch) -> Da
     reserves nothing. Each pass commits every open batch that is the lowest open one on all of its
     keys, and closes those that it beats. Only keys claimed more than once take part.
     """
-    shared = claims.groupBy(*EVENT_KEY).count().where("count > 1")
-    contested = scratch.save(lookup(claims, shared, EVENT_KEY, "left_semi"))
+    repeated = claims.groupBy(*EVENT_KEY).count().where("count > 1")
+    contested = scratch.save(lookup(claims, repeated, EVENT_KEY, "left_semi"))
     undecided, won = contested.join(failed, "batch_id", "left_anti"), contested.limit(0)
     while True:
         undecided, left = scratch.save_and_measure(undecided, claims=F.count("*"))
         if not left["claims"]:
             break
         lowest = undecided.groupBy(*EVENT_KEY).agg(F.min("batch_id").alias("lowest"))
-        waiting = lookup(undecided, lowest, EVENT_KEY).where("batch_id > lowest")
-        winning = undecided.join(waiting.select("batch_id").distinct(), "batch_id", "left_anti")
+        behind = lookup(undecided, lowest, EVENT_KEY).where("batch_id > lowest")
+        winning = lookup(undecided, behind.select("batch_id").distinct(), ["batch_id"], "left_anti")
         won = scratch.save(won.unionByName(winning))
         decided = undecided.join(won, EVENT_KEY, "left_semi").select("batch_id").distinct()
         undecided = lookup(undecided, decided, ["batch_id"], "left_anti")

@@ -15,13 +15,13 @@ class Replay:
     """A table cut into deliveries, which arrive in an inbox folder one after the other.
 
     The rows that share a value of ``delivery``, a whole number, arrive together, lowest first.
-    All are written in one parallel job, and a delivery has as many files as its size calls for.
+    All are written in one job without a shuffle, in which every task adds a file to each.
     """
 
     def __init__(self, rows: DataFrame, delivery: Column, folder: str):
         self._folder = Folder(rows.sparkSession, folder)
         self._schema = rows.schema
-        numbered = rows.withColumn("delivery", delivery.cast("long")).hint("rebalance", "delivery")
+        numbered = rows.withColumn("delivery", delivery.cast("long"))
         numbered.write.partitionBy("delivery").parquet(self._folder / "waiting")
         names = [name for name in self._folder.names("waiting") if name.startswith("delivery=")]
         if not names:

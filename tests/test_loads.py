@@ -126,6 +126,9 @@ def test_a_failed_batch_reserves_no_key_along_a_chain(spark, store):
         verdicts = backfill.append_batches(with_one_account(store), offered, NOW, "a")
         assert listed(verdicts, "batch_id", "committed") == [(n, n % 2 == 0) for n in range(7)]
         assert listed(store.events.read(), "event_id") == [(uid(n),) for n in range(8)]
+    other_rows = frame(spark, [event(99) | {"batch_id": 1}], schema.BACKFILL)
+    with pytest.raises(RuntimeError, match="holds 8 rows of a, not 1"):
+        backfill.append_batches(store, other_rows, NOW, "a")
 
 
 def test_batches_get_the_verdicts_of_a_load_one_by_one(spark, data_dir):
