@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from footfall.functions.times import as_utc
@@ -20,6 +21,8 @@ from footfall.sources.scratch import Scratch
 from footfall.sources.store import Store
 from footfall.streaming.loader import Loader
 
+log = logging.getLogger("footfall")
+
 # The exit status that asks a scheduler to try again later (EX_TEMPFAIL).
 BUSY = 75
 
@@ -126,7 +129,7 @@ def build_parser() -> argparse.ArgumentParser:
         for argument in ("store", *required):
             sub.add_argument(argument)
         sub.add_argument(
-            "--now", type=_time, default=datetime.now(timezone.utc), help="default: the clock"
+            "--now", type=timestamp, default=datetime.now(timezone.utc), help="default: the clock"
         )
         return sub.add_argument
 
@@ -158,7 +161,7 @@ def build_parser() -> argparse.ArgumentParser:
     command("replay", replay)
     command("report", report)
     command("sql", sql, "query")("--rows", type=int, default=100, help="the most rows to print")
-    command("expire", expire)("cutoff", type=_time)
+    command("expire", expire)("cutoff", type=timestamp)
     command("compact", compact)("--file-mb", type=int, default=256, help="the size of a new file")
     command("unused", unused)
     for name, job in (("to-database", to_database), ("from-database", from_database)):
@@ -169,16 +172,20 @@ def build_parser() -> argparse.ArgumentParser:
 def main(arguments: Sequence[str] | None = None) -> int:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(name)s: %(message)s")
-    logging.getLogger("footfall").setLevel(logging.INFO)
+    log.setLevel(logging.INFO)
     try:
         options.job(Store(get_session(), options.store), options)
     except StoreBusy as busy:
-        logging.getLogger("footfall").error("%s", busy)
+        log.error("%s", busy)
         return BUSY
+    except AnalysisException as mistake:
+        log.error("%s", mistake.getMessage())
+        return 1
     return 0
 
 
-def _time(text: str) -> datetime:
+def timestamp(text: str) -> datetime:
+    """An ISO 8601 date or time, in UTC unless it has an offset."""
     return as_utc(datetime.fromisoformat(text))
 
 

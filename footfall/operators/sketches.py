@@ -7,7 +7,7 @@ from footfall.functions.text import page_of
 from footfall.functions.times import day_of, month_of, week_of
 from footfall.operators.events import having, is_type, with_owner
 
-# 2^14 registers give a standard error of 0.8% in 8 KB.
+# 2^14 registers give a standard error of 0.8% in 16 KB.
 _HLL_LOG_REGISTERS = 14
 
 # With this size a quantile's rank is off by less than 0.1% of the group.

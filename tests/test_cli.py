@@ -46,6 +46,12 @@ def test_upkeep_lists_the_folders_of_earlier_runs(footfall, store):
         assert cli.main(["compact", store.root.path]) == cli.BUSY
 
 
+def test_a_mistake_gives_a_short_message(store, tmp_path, caplog):
+    assert cli.main(["ingest", store.root.path, str(tmp_path / "nowhere")]) == 1
+    assert cli.main(["sql", store.root.path, "SELEC 1"]) == 1
+    assert "Path does not exist" in caplog.text and "Syntax error" in caplog.text
+
+
 def test_a_store_survives_a_trip_through_a_database(spark, footfall, store, awkward_dir, tmp_path):
     url, copy = f"jdbc:derby:memory:{uuid4().hex};create=true", Store(spark, str(tmp_path / "copy"))
     footfall("import", awkward_dir)
