@@ -33,13 +33,15 @@ def computed_once(rows: DataFrame, **values: Column) -> DataFrame:
     return rows.withColumns(values).select(*kept, F.inline(F.array(F.struct(*values))))
 
 
-def shared(rows: DataFrame) -> DataFrame:
+def shared(rows: DataFrame, *keys: str) -> DataFrame:
     """Rows that were just shuffled, prepared for use in several branches of one plan.
 
-    Spark runs a shuffle once only if all branches ask it for the same rows and columns. This keeps
-    each branch's own filters and column choices from reaching the shuffle.
+    Spark runs a shuffle once only if all branches ask it for the same rows and columns. Passing
+    the columns through a generator keeps each branch's own filters and column choices from
+    reaching the shuffle. Spark then forgets the partitioning too, unless its ``keys`` are named.
     """
-    return rows.select(F.inline(F.array(F.struct("*"))))
+    others = [name for name in rows.columns if name not in keys]
+    return rows.select(*keys, F.inline(F.array(F.struct(*others))))
 
 
 def lookup(rows: DataFrame, summary: DataFrame, on: list[str], how: str = "inner") -> DataFrame:

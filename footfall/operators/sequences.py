@@ -59,7 +59,8 @@ def _accumulate(
 ) -> DataFrame:
     keys, start = ["session_id", "_slice"], Window.unboundedPreceding
     sliced = events.withColumn("_slice", clock - F.pmod(clock, F.lit(micros(width))))
-    rows = shared(sliced.repartition(*keys))
+    # The join below would add this filter to one branch only, and so split the shuffle in two.
+    rows = shared(sliced.where(F.col("session_id").isNotNull()).repartition(*keys), *keys)
 
     earlier_slices = Window.partitionBy("session_id").orderBy("_slice").rowsBetween(start, -1)
     carried = {f"_carried_{name}": measure for name, measure in measures.items()}
