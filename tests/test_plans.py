@@ -159,9 +159,10 @@ def test_error_rates_shrink_a_hot_session_before_the_join(skewed):
 def test_sliced_windows_spread_a_hot_session_and_shuffle_events_once(skewed):
     counted = look_back(skewed[0], before=Running(F.sum, F.lit(1)))
     assert largest_task_share(counted) < 0.1
-    # The other two shuffles are of the slices' summaries.
-    shuffles = re.findall(r"\bExchange hashpartitioning.*?\), (\w+)", plan_of(counted))
-    assert sorted(shuffles) == ["ENSURE_REQUIREMENTS", "ENSURE_REQUIREMENTS", "REPARTITION_BY_COL"]
+    shuffles = re.findall(r"- (\w*Exchange) .*(ENSURE|REPARTITION)", plan_of(counted))
+    of_events = [("Exchange", "REPARTITION"), ("ReusedExchange", "REPARTITION")]
+    of_summaries = [("Exchange", "ENSURE")] * 2
+    assert sorted(shuffles) == of_summaries + of_events
 
 
 def test_sliced_windows_equal_plain_ones(spark, awkward_dir):
