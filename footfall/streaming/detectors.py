@@ -66,6 +66,7 @@ class PlatformAlerts(StreamingJob):
         self.table.append(self._alerts(still_open), _END_OF_INPUT, arrange=False)
 
     def result(self) -> DataFrame:
+        """The alerts written so far."""
         return self.table.read()
 
     def _alerts(self, per_session: DataFrame) -> DataFrame:
@@ -114,6 +115,7 @@ class Visits(StreamingJob):
         self.table.append(still_open.withColumn("month", month_of("first_at")), _END_OF_INPUT)
 
     def result(self) -> DataFrame:
+        """The visits finished so far."""
         return self.table.read().drop("month")
 
 
@@ -168,6 +170,7 @@ class FailingClicks(StreamingJob):
         _append_once(self.table, batch, step)
 
     def result(self) -> DataFrame:
+        """The pairs found so far."""
         return self.table.read().drop("month")
 
 
@@ -205,6 +208,7 @@ class ErrorBursts(StreamingJob):
         self.open_runs.replace(runs.where("is_open"), step=step, arrange=False)
 
     def result(self) -> DataFrame:
+        """The bursts so far, those that may still grow included."""
         return self.table.read().drop("month")
 
 

@@ -36,6 +36,7 @@ class HourlyCounts(StreamingJob):
         self.table.upsert(scratch.save(batch), rollup.KEY)
 
     def result(self) -> DataFrame:
+        """The counts as last committed."""
         return self.table.read().drop("month")
 
 
@@ -56,6 +57,7 @@ class RejectRates(StreamingJob):
         self.table.upsert(scratch.save(batch), ["hour"])
 
     def result(self) -> DataFrame:
+        """The monitoring table as last committed."""
         return self.table.read().drop("month")
 
 
@@ -102,6 +104,7 @@ class ErrorWatchlist(StreamingJob):
         self.watchlist.replace(self.totals.read(buckets).where(is_high), buckets, step)
 
     def result(self) -> DataFrame:
+        """The users who are on the list now."""
         return self.watchlist.read().drop("bucket")
 
     def _per_user(self, counts: DataFrame) -> DataFrame:
@@ -135,4 +138,5 @@ class FirstSightings(StreamingJob):
         self.table.append(absent_from(firsts, self.table.read(touched["months"]), EVENT_KEY))
 
     def result(self) -> DataFrame:
+        """The events passed on so far."""
         return self.table.read().drop("event_month")
