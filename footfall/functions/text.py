@@ -21,7 +21,9 @@ def client_of(user_agent: Column | str) -> Column:
 
 def lower_ascii(text: Column | str) -> Column:
     """The text with A to Z lowered and all other letters unchanged."""
-    return F.translate(text, ascii_uppercase, ascii_lowercase)
+    # On ASCII text ``lower`` does the same, and many times faster.
+    plain = F.when(F.octet_length(text) == F.length(text), F.lower(text))
+    return plain.otherwise(F.translate(text, ascii_uppercase, ascii_lowercase))
 
 
 def message_signature(message: Column | str) -> Column:

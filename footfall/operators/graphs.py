@@ -100,7 +100,7 @@ def linked_accounts(events: DataFrame, sessions: DataFrame) -> DataFrame:
     """
     acting = events.select("session_id", F.col("user_id").alias("node")).distinct()
     owning = sessions.select("session_id", F.col("user_id").alias("neighbour"))
-    edges = checkpoint(_undirected(acting.join(owning, "session_id")))
+    edges = checkpoint(undirected(acting.join(owning, "session_id")))
     members = connected_components(edges)
     groups = members.groupBy("component").agg(
         F.min("node").alias("group_id"), F.count("*").alias("group_size")
@@ -127,7 +127,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             merges.append(scratch.save(edges.groupBy("node").agg(lowest)))
             for end in ("node", "neighbour"):
                 edges = _renamed(edges, end, merges[-1])
-            edges, left = scratch.save_and_measure(_undirected(edges), edges=F.count("*"))
+            edges, left = scratch.save_and_measure(undirected(edges), edges=F.count("*"))
             if not left["edges"]:
                 break
         labels = merges.pop()
@@ -142,7 +142,8 @@ def _renamed(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_label", column)).select(rows.columns)
 
 
-def _undirected(edges: DataFrame) -> DataFrame:
+def undirected(edges: DataFrame) -> DataFrame:
+    """Each (``node``, ``neighbour``) edge once in either direction, without loops."""
     reverse = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
     both_ways = F.inline(F.array(F.struct("node", "neighbour"), reverse))
     return edges.where(F.col("node") != F.col("neighbour")).select(both_ways).distinct()

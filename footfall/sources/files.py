@@ -15,6 +15,11 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, for readers that do not share the session's defaults."""
+        return self._fs.makeQualified(self._at("")).toUri().toASCIIString().rstrip("/")
+
     def names(self, below: str = "") -> list[str]:
         """The sorted names in this folder or in one below it."""
         return sorted(status.getPath().getName() for status in self._list(below))
