@@ -38,7 +38,7 @@ def with_total_before(
     Rows are ordered by ``block``, then by ``order``. One window sums inside each block and another
     over the blocks' totals, so a task sees one block, or one row per block.
     """
-    rows = shared(rows.withColumn("block", block))
+    rows = shared(rows.withColumn("block", block).repartition(within, "block"), within, "block")
     earlier = (Window.unboundedPreceding, -1)
     in_block = Window.partitionBy(within, "block").orderBy(order).rowsBetween(*earlier)
     in_group = Window.partitionBy(within).orderBy("block").rowsBetween(*earlier)
