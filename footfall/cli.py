@@ -3,6 +3,7 @@
 import argparse
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -10,8 +11,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from footfall.functions.times import as_utc
-from footfall.operators.events import pack, unpack
-from footfall.plans import application, backfill, ingest, maintenance, publish, seeding
+from footfall.plans import application, backfill, database, ingest, maintenance, publish, seeding
 from footfall.session import get_session
 from footfall.sources.dataset import Dataset
 from footfall.sources.feeds import read_feed, watch_feed
@@ -80,6 +80,12 @@ def report(store: Store, options: Options) -> None:
     """Publish the three reports below the store's folder."""
     tables = store.events.read(), store.sessions.read(), store.users.read()
     _show_reports(publish.publish_reports(*tables, store.root / "reports"))
+    print(*publish.current_paths(store.spark, store.root / "reports").values(), sep="\n")
+
+
+def summarise(store: Store, options: Options) -> None:
+    """Count the events per hour and type, and have every later job keep those counts current."""
+    store.keep_summary().summary.read().drop("month").orderBy("hour", ascending=False).show()
 
 
 def sql(store: Store, options: Options) -> None:
@@ -90,6 +96,8 @@ def sql(store: Store, options: Options) -> None:
 def expire(store: Store, options: Options) -> None:
     """Drop the months of events that end at or before a cutoff."""
     print("expired:", *maintenance.expire_months(store, options.cutoff))
+    if left := store.events.unused_folders():
+        print("no storage was freed; delete these folders to finish:", *left, sep="\n")
 
 
 def compact(store: Store, options: Options) -> None:
@@ -107,16 +115,13 @@ def unused(store: Store, options: Options) -> None:
 
 
 def to_database(store: Store, options: Options) -> None:
-    """Create the four tables in a relational database and fill them from the store."""
-    for name, table in store.tables.items():
-        _database(options).write(name, pack(table.read()) if name == "events" else table.read())
+    """Add the store's rows that a relational database lacks, and create its missing tables."""
+    print("added:", database.export_store(store, _database(options)))
 
 
 def from_database(store: Store, options: Options) -> None:
-    """Fill an empty store from the four tables of a relational database."""
-    database = _database(options)
-    users, sessions, events, letters = (database.read(store.spark, name) for name in store.tables)
-    store.import_tables(users, sessions, unpack(events), letters)
+    """Add the rows of a relational database that the store lacks."""
+    print("added:", database.mirror(_database(options), store))
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -125,12 +130,14 @@ def build_parser() -> argparse.ArgumentParser:
 
     def command(name: str, job, *required: str):
         sub = commands.add_parser(name, help=job.__doc__, description=job.__doc__)
-        sub.set_defaults(job=job)
+        sub.set_defaults(job=job, wait=False)
         for argument in ("store", *required):
             sub.add_argument(argument)
         sub.add_argument(
             "--now", type=timestamp, default=datetime.now(timezone.utc), help="default: the clock"
         )
+        if job not in (stream, nightly):
+            sub.add_argument("--wait", action="store_true", help="queue if the store is busy")
         return sub.add_argument
 
     command("run", run, "data")
@@ -160,12 +167,15 @@ def build_parser() -> argparse.ArgumentParser:
 
     command("replay", replay)
     command("report", report)
+    command("summarise", summarise)
     command("sql", sql, "query")("--rows", type=int, default=100, help="the most rows to print")
     command("expire", expire)("cutoff", type=timestamp)
     command("compact", compact)("--file-mb", type=int, default=256, help="the size of a new file")
     command("unused", unused)
     for name, job in (("to-database", to_database), ("from-database", from_database)):
-        command(name, job, "url")("--options", type=Path, help="a file of key=value JDBC options")
+        option = command(name, job, "url")
+        option("--options", type=Path, help="a file of key=value JDBC options")
+        option("--connections", type=int, default=8, help="the most that are open at once")
     return parser
 
 
@@ -174,7 +184,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(name)s: %(message)s")
     log.setLevel(logging.INFO)
     try:
-        options.job(Store(get_session(), options.store), options)
+        store = Store(get_session(), options.store)
+        with store.lease.waiting() if options.wait else nullcontext():
+            options.job(store, options)
     except StoreBusy as busy:
         log.error("%s", busy)
         return BUSY
@@ -192,7 +204,8 @@ def timestamp(text: str) -> datetime:
 def _database(options: Options) -> Database:
     """Passwords come from a file, so that they do not show in the list of processes."""
     lines = options.options.read_text().splitlines() if options.options else []
-    return Database(options.url, dict(line.split("=", 1) for line in lines if "=" in line))
+    settings = dict(line.split("=", 1) for line in lines if "=" in line)
+    return Database(options.url, settings, options.connections)
 
 
 def _show_reports(reports: dict[str, DataFrame]) -> None:

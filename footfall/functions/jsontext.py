@@ -4,13 +4,12 @@
 left out, and recovers from some syntax errors. A variant has none of these faults.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from footfall.functions.jsonlimits import STRING, parsable
 from footfall.functions.numbers import JSON_NUMBER, standard_spelling
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
-
 # JSON types by the first two letters of the type that ``schema_of_variant`` names.
 _JSON_TYPES = {
     "ST": "string",
@@ -24,7 +23,18 @@ _JSON_TYPES = {
 }
 
 
-def parse_document(text: Column) -> Column:
+def with_document(rows: DataFrame, column: str) -> DataFrame:
+    """Add a text column's parsed ``document``, and the ``json_text`` that the parser was given."""
+    prepared = rows.withColumn("json_text", parsable(column))
+    return prepared.withColumn("document", _parse_document(F.col("json_text")))
+
+
+def is_object(document: Column, text: Column) -> Column:
+    """Whether a text was parsed and holds an object."""
+    return document.isNotNull() & text.rlike(r"\A\s*+\{")
+
+
+def _parse_document(text: Column) -> Column:
     """The variant of a text that is exactly one JSON value, otherwise null.
 
     Spark's parser ignores whatever follows the first value. Nothing can follow an object whose
@@ -54,12 +64,9 @@ def json_type(value: Column) -> Column:
     return F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 2))
 
 
-def outline(document: Column) -> Column:
-    """An object's keys and types in one text, such as ``OBJECT<amount: BIGINT, url: STRING>``.
-
-    A key that is not in the text is not in the object, which is cheaper to see than to look it up.
-    """
-    return F.schema_of_variant(document)
+def may_hold(text: Column, key: str) -> Column:
+    """False if a JSON text cannot have a key, which is cheaper to see than to look the key up."""
+    return text.contains(key) | text.contains("\\u00")
 
 
 def member_text(document: Column, key: str) -> Column:
@@ -79,7 +86,7 @@ def exact_member_text(document: Column, text: Column, key: str) -> Column:
     A variant holds a number with an exponent, or with over 38 digits, as a double. For those
     rare values the document's ``text`` is parsed again with its numbers put in quotes.
     """
-    quoted = F.regexp_replace(text, rf'\G((?:{_STRING}|[^"\d-]++)*+)({JSON_NUMBER})', '$1"$2"')
+    quoted = F.regexp_replace(text, rf'\G((?:{STRING}|[^"\d-]++)*+)({JSON_NUMBER})', '$1"$2"')
     return F.when(
         F.schema_of_variant(member(document, key)) == "DOUBLE",
         member_text(F.try_parse_json(quoted), key),
@@ -100,7 +107,7 @@ def canonical_json(document: Column, text: Column) -> Column:
 
     Key order, spacing, escapes and the spelling of numbers make no difference, at any depth.
     """
-    tokens = F.regexp_extract_all(text, F.lit(rf'{_STRING}|{JSON_NUMBER}|[^"\d-]++'), 0)
+    tokens = F.regexp_extract_all(text, F.lit(rf'{STRING}|{JSON_NUMBER}|[^"\d-]++'), 0)
     respelled = F.transform(
         tokens,
         lambda token: F.when(token.rlike(r"\A[\d-]"), standard_spelling(token)).otherwise(token),

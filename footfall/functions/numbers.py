@@ -9,11 +9,16 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from footfall.functions.arrays import let
+
 JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 
 _BIGINT_DIGITS = 19
 _DECIMAL_DIGITS = 38
 
+# No digit after these many can change how a number rounds to a double.
+_DOUBLE_DIGITS = 800
+
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Integer division, cut toward zero."""
@@ -88,11 +93,22 @@ def standard_spelling(text: Column) -> Column:
     return _on_digits(text, spell)
 
 
+def short_spelling(text: Column) -> Column:
+    """JSON text of bounded length that gives the same double, bigint and time as a number."""
+
+    def spell(number: Column) -> Column:
+        rest = F.when(F.length(number.digits) > _DOUBLE_DIGITS, "1").otherwise("0")
+        point = F.greatest(F.least(number.point, F.lit(1e9)), F.lit(-1e9))
+        leading = F.substring(number.digits, 1, _DOUBLE_DIGITS)
+        return F.format_string("%s0.%s%se%.0f", number.sign, leading, rest, point)
+
+    return _on_digits(text, spell)
+
+
 def _on_digits(text: Column, compute: Callable[[Column], Column]) -> Column:
     """Apply ``compute`` to the number in the form ``sign 0.digits * 10^point``.
 
-    ``digits`` has no zeros at either end. The one-element array lets ``compute`` use the parts
-    many times while they are worked out once.
+    ``digits`` has no zeros at either end.
     """
     significant = F.ltrim(F.regexp_replace(text, r"[eE].*|[-.]", ""), F.lit("0"))
     decimals = F.length(F.regexp_extract(text, r"\.(\d+)", 1))
@@ -102,7 +118,7 @@ def _on_digits(text: Column, compute: Callable[[Column], Column]) -> Column:
         F.rtrim(significant, F.lit("0")).alias("digits"),
         (F.length(significant) - decimals + exponent).alias("point"),
     )
-    return F.transform(F.array(number), compute)[0]
+    return let(number, compute)
 
 
 def _has_no_fraction(number: Column) -> Column:

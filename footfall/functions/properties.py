@@ -13,8 +13,8 @@ from footfall.functions.numbers import positive_double, whole_number, within
 from footfall.schema import DOUBLE, LONG, PROPERTIES, TEXT
 
 
-def read_properties(text: Column, document: Column, outline: Column) -> Column:
-    """The property struct of a JSON object, given as text, parsed and outlined.
+def read_properties(text: Column, document: Column) -> Column:
+    """The property struct of a JSON object, given as text and parsed.
 
     Nothing is converted: a value of another JSON type, a negative duration and an amount that is
     not positive all read as null.
@@ -32,7 +32,8 @@ def read_properties(text: Column, document: Column, outline: Column) -> Column:
         )
         return within(count, 0, 2**63 - 1)
 
-    return F.struct(*(F.when(outline.contains(n), read(n)).alias(n) for n in PROPERTIES.names))
+    fields = (F.when(jsontext.may_hold(text, n), read(n)).alias(n) for n in PROPERTIES.names)
+    return F.struct(*fields)
 
 
 def empty_properties() -> Column:

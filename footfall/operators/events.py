@@ -6,7 +6,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.jsontext import outline, parse_document
+from footfall.functions.jsontext import with_document
 from footfall.functions.properties import properties_contain, properties_json, read_properties
 from footfall.functions.text import page_of
 from footfall.functions.times import first_of_month, instant
@@ -21,9 +21,8 @@ def is_type(*event_types: str) -> Column:
 
 def unpack(events: DataFrame) -> DataFrame:
     """Turn ``properties`` from JSON text into the typed struct."""
-    parsed = events.withColumn("_document", parse_document(F.col("properties")))
-    outlined = parsed.withColumn("_outline", outline(F.col("_document")))
-    return outlined.withColumn("properties", _typed_properties()).drop("_document", "_outline")
+    parsed = with_document(events, "properties")
+    return parsed.withColumn("properties", _typed_properties()).drop("json_text", "document")
 
 
 def pack(events: DataFrame) -> DataFrame:
@@ -112,4 +111,4 @@ def sample_sessions(events: DataFrame, rate: float, seed: int = 0) -> DataFrame:
 
 @cache
 def _typed_properties() -> Column:
-    return read_properties(F.col("properties"), F.col("_document"), F.col("_outline"))
+    return read_properties(F.col("json_text"), F.col("document"))

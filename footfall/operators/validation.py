@@ -111,12 +111,12 @@ def validate(records: DataFrame) -> DataFrame:
     """
     checked = check_fields(parse(records))
     packed = checked.withColumn("properties", F.struct(*schema.PROPERTIES.names))
-    return packed.drop("document", *schema.PROPERTIES.names)
+    return packed.drop("json_text", "document", *schema.PROPERTIES.names)
 
 
 def parse(records: DataFrame) -> DataFrame:
     """Add the parsed ``document`` and the ``event_type``, which is null unless it is known."""
-    parsed = records.withColumn("document", jsontext.parse_document(F.col("raw_json")))
+    parsed = jsontext.with_document(records, "raw_json")
     document, tag = F.col("document"), F.col("event_type")
     tagged = computed_once(
         parsed, document=document, event_type=jsontext.member_text(document, "event_type")
@@ -170,7 +170,7 @@ def _checks(names: tuple[str, ...]) -> tuple[dict, dict, dict, Column]:
     reasons = (
         F.when(joined != "", joined)
         .when(F.col("event_type").isNotNull(), None)
-        .when(~jsontext.json_type(document).eqNullSafe("object"), MALFORMED)
+        .when(~jsontext.is_object(document, F.col("raw_json")), MALFORMED)
         .when(jsontext.member(document, "event_type").isNull(), "event_type:missing")
         .otherwise("event_type:not_allowed")
     )
@@ -181,7 +181,7 @@ def _sent_text(document: Column, name: str, form: Form) -> Column:
     """The value as text. Where a boolean may stand for a number, it reads as 1 or 0."""
     if "number" not in form.json_types:
         return jsontext.member_text(document, name)
-    text = jsontext.exact_member_text(document, F.col("raw_json"), name)
+    text = jsontext.exact_member_text(document, F.col("json_text"), name)
     if "boolean" not in form.json_types:
         return text
     value = jsontext.member(document, name)

@@ -13,7 +13,7 @@ from footfall.operators.frames import literal_rows, lookup, stack
 from footfall.plans.dimensions import LoadCounts, load_sessions, load_users, quarantine
 from footfall.schema import EVENT_KEY
 from footfall.sources.scratch import Scratch
-from footfall.sources.store import Store, days_touched
+from footfall.sources.store import Store, events_in, hours_touched
 from footfall.sources.table import Step
 
 # The violation that a batch is charged with for each finding on one of its rows.
@@ -31,11 +31,12 @@ def merge_events(
     """
     with store.lease, Scratch(store.spark) as scratch:
         checked = check_rows(rows, EVENT_RULES, now, **_parents(store))
-        checked, seen = scratch.save_and_measure(checked, rows=F.count("*"), days=days_touched())
+        checked, seen = scratch.save_and_measure(checked, rows=F.count("*"), hours=hours_touched())
         is_new = F.col("reason").isNull() & ~F.col("is_stored")
         new_month = F.when(is_new, F.unix_date(month_of()))
+        stored = events_in(store.events, seen["hours"])
         judged, pending = scratch.save_and_measure(
-            with_conflicts(checked, store.events_on(seen["days"])), months=F.collect_set(new_month)
+            with_conflicts(checked, stored), months=F.collect_set(new_month)
         )
         rejected = quarantine(store.rejected_events, judged, load_id)
 
@@ -56,8 +57,9 @@ def run_nightly(
 ) -> DataFrame:
     """The scheduled bulk load: users, then sessions, then events, with an account of every row.
 
-    It raises ``StoreBusy`` while another job writes to the store. ``load_id`` defaults to the day
-    of ``now``, so a rerun on the same day completes the load and quarantines nothing twice.
+    Each stage waits its turn at the store, so the streaming loader goes on between them. It raises
+    ``StoreBusy`` only while another nightly load is under way. ``load_id`` defaults to the day of
+    ``now``, so a rerun on the same day completes the load and quarantines nothing twice.
     """
     load_id = load_id or f"nightly-{now:%Y-%m-%d}"
     stages = {
@@ -66,12 +68,13 @@ def run_nightly(
         "events": (merge_events, backfill),
     }
     account = []
-    with store.lease:
+    with store.job_lease("nightly"):
         for target, (load, rows) in stages.items():
             table = store.tables[target]
-            before = table.read().count()
-            counts = load(store, rows, now, load_id)
-            after = table.read().count()
+            with store.lease.waiting():
+                before = table.read().count()
+                counts = load(store, rows, now, load_id)
+                after = table.read().count()
             if after != before + counts.inserted:
                 raise RuntimeError(f"{target} went from {before} to {after} rows after {counts}")
             account.append(
@@ -103,8 +106,8 @@ def append_batches(
     rules = EVENT_RULES.limited_to("occurred_at", *allowed_times) if allowed_times else EVENT_RULES
     with store.lease, Scratch(store.spark) as scratch:
         checked = check_rows(rows, rules, now, **_parents(store))
-        checked, seen = scratch.save_and_measure(checked, days=days_touched())
-        stored = store.events_on(seen["days"]).where(~F.col("source").eqNullSafe(load_id))
+        checked, seen = scratch.save_and_measure(checked, hours=hours_touched())
+        stored = events_in(store.events, seen["hours"]).where(~F.col("source").eqNullSafe(load_id))
         claims = checked.dropna(subset=EVENT_KEY).groupBy("batch_id", *EVENT_KEY).count()
         claims = scratch.save(with_presence(claims, stored, EVENT_KEY, "is_stored"))
 
@@ -145,7 +148,7 @@ def _outrun_claims(claims: DataFrame, failed: DataFrame, scratch: Scratch) -> Da
     """
     repeated = claims.groupBy(*EVENT_KEY).count().where("count > 1")
     contested = scratch.save(lookup(claims, repeated, EVENT_KEY, "left_semi"))
-    undecided, won = contested.join(failed, "batch_id", "left_anti"), contested.limit(0)
+    undecided, won = contested.join(failed, "batch_id", "left_anti"), [contested.limit(0)]
     while True:
         undecided, left = scratch.save_and_measure(undecided, claims=F.count("*"))
         if not left["claims"]:
@@ -153,10 +156,10 @@ def _outrun_claims(claims: DataFrame, failed: DataFrame, scratch: Scratch) -> Da
         lowest = undecided.groupBy(*EVENT_KEY).agg(F.min("batch_id").alias("lowest"))
         behind = lookup(undecided, lowest, EVENT_KEY).where("batch_id > lowest")
         winning = lookup(undecided, behind.select("batch_id").distinct(), ["batch_id"], "left_anti")
-        won = scratch.save(won.unionByName(winning))
-        decided = undecided.join(won, EVENT_KEY, "left_semi").select("batch_id").distinct()
+        won.append(scratch.save(winning))
+        decided = undecided.join(won[-1], EVENT_KEY, "left_semi").select("batch_id").distinct()
         undecided = lookup(undecided, decided, ["batch_id"], "left_anti")
-    holders = won.withColumnRenamed("batch_id", "holder")
+    holders = stack(won).withColumnRenamed("batch_id", "holder")
     return contested.join(holders, EVENT_KEY).where("holder < batch_id")
 
 

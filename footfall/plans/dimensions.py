@@ -47,9 +47,11 @@ def load_sessions(store: Store, rows: DataFrame, now: datetime, load_id: str) ->
 
 
 def quarantine(table: Table, checked: DataFrame, load_id: str) -> int:
-    """Keep the rows that have a ``reason``, in the place of an earlier attempt's. Count them."""
+    """Keep the rows that have a ``reason``, unless an earlier attempt has. Count them all."""
     refused = checked.dropna(subset=["reason"]).withColumn("load_id", F.lit(load_id))
-    return table.replace(refused, [load_id])
+    refused = refused.select(*(F.col(column.name).cast(column.dataType) for column in table.schema))
+    table.append(refused.exceptAll(table.read([load_id])))
+    return refused.count()
 
 
 def _insert_absent(

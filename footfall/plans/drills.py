@@ -14,10 +14,13 @@ class PlannedStop(RuntimeError):
 
 
 @contextmanager
-def stopping_after(store: Store, table: Table | None = None) -> Iterator[Store]:
+def stopping_after(
+    store: Store, table: Table | None = None, required: bool = True
+) -> Iterator[Store]:
     """A view of ``store`` that fails right after its first commit, or its first to ``table``.
 
-    The failure ends the ``with`` block and goes no further. Any other failure is raised.
+    The failure ends the ``with`` block and goes no further. Any other failure is raised. A drill
+    that never comes to its stop has shown nothing, which is an error if it is ``required``.
     """
     stopped = False
 
@@ -32,3 +35,5 @@ def stopping_after(store: Store, table: Table | None = None) -> Iterator[Store]:
     except (PlannedStop, StreamingQueryException):
         if not stopped:
             raise
+    if required and not stopped:
+        raise RuntimeError("the job ended without the commit after which it was to be stopped")

@@ -20,7 +20,7 @@ from footfall.operators.frames import unique_number
 from footfall.operators.validation import validate
 from footfall.sources.feeds import with_origin
 from footfall.sources.scratch import Scratch
-from footfall.sources.store import Store, days_touched
+from footfall.sources.store import Store, events_in, hours_touched
 
 
 @dataclass(frozen=True)
@@ -47,7 +47,8 @@ def ingest(store: Store, feed: DataFrame, scratch: Scratch, source: str = "feed"
     ``scratch``, and can be read for as long as the caller keeps that.
     """
     with store.lease:
-        outcomes, tally = _route(store, with_origin(feed, source, scratch), "position", scratch)
+        records = with_origin(feed, source, store.known_files, scratch)
+        outcomes, tally = _route(store, records, "position", scratch)
         new, refused = tally["new"], tally["invalid"] + tally["turned_away"]
         events = store.append_events(outcomes.where("is_new")) if new else 0
 
@@ -78,12 +79,17 @@ def tidy_event_type(letters: DataFrame) -> DataFrame:
     sent = jsontext.string_member(F.col("document"), "event_type")
     tidy = lower_ascii(F.trim(sent))
     repaired = F.when(sent != tidy, jsontext.with_member(text, "event_type", tidy)).otherwise(text)
-    parsed = letters.withColumn("document", jsontext.parse_document(text))
-    return parsed.withColumn("raw_json", repaired).drop("document")
+    parsed = jsontext.with_document(letters, "raw_json")
+    return parsed.withColumn("raw_json", repaired).drop("json_text", "document")
+
+
+def only_orphans(letters: DataFrame) -> DataFrame:
+    """A choice for :func:`replay`: the records whose session or user was unknown, unchanged."""
+    return letters.where(F.col("error_message") == f"$:{admission.ORPHAN}")
 
 
 def replay(store: Store, repair: Callable[[DataFrame], DataFrame], scratch: Scratch) -> DataFrame:
-    """Run all dead letters through ``repair``, which rewrites ``raw_json``, and load them again.
+    """Load the dead letters again that ``repair`` returns, which may rewrite their ``raw_json``.
 
     Letters that are now stored, or repeat a stored event, leave the dead-letter table. The others
     stay as they were. Events are committed first, so after a stop in between, the next replay
@@ -109,10 +115,10 @@ def _route(
         admission.identify(validate(records)),
         records=F.count("*"),
         invalid=F.count("reasons"),
-        days=days_touched(),
+        hours=hours_touched(),
         **_extent(),
     )
-    tables = store.users.read(), store.sessions.read(), store.events_on(tally["days"])
+    tables = store.users.read(), store.sessions.read(), events_in(store.events, tally["hours"])
     exceptions, found = scratch.save_and_measure(
         admission.find_exceptions(records, *tables, order),
         exceptions=F.count("*"),
@@ -124,8 +130,12 @@ def _route(
 
 
 def _append_dead_letters(store: Store, refused: DataFrame, extent: dict) -> int:
-    """Add a dead letter, with a new id, for each refused record that has none yet."""
-    first_id = store.dead_letters.read().agg(F.zeroifnull(F.max("id")) + 1).scalar()
+    """Add a dead letter, with a new id, for each refused record that has none yet.
+
+    The highest id is committed with the letters. Only imported ones have to be searched for it.
+    """
+    table = store.dead_letters
+    last_id = table.note("last_id") or table.read().agg(F.zeroifnull(F.max("id"))).scalar()
     letters = refused.join(_letters_near(store, extent), ORIGIN, "left_anti").withColumns(
         {
             "id": unique_number(*ORIGIN),
@@ -133,8 +143,9 @@ def _append_dead_letters(store: Store, refused: DataFrame, extent: dict) -> int:
             "received_month": month_of("received_at"),
         }
     )
+    numbered = letters.withColumn("id", letters.id + last_id + 1)
     # Numbering has spread the letters evenly, so they need no further shuffle.
-    return store.dead_letters.append(letters.withColumn("id", letters.id + first_id), arrange=False)
+    return table.replace(numbered, (), arrange=False, notes={"last_id": F.max("id")})
 
 
 def _extent() -> dict[str, Column]:

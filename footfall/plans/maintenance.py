@@ -15,8 +15,8 @@ from footfall.functions.times import first_of_month
 from footfall.sources.store import Store
 from footfall.sources.table import Table
 
-# A month shrinks when it is compacted. This margin keeps the next run from rewriting it for that.
-_SPARE_FILES = 1.5
+# Files are cut by rows and not by bytes, so they may exceed the target by this factor.
+_OVERSIZE = 1.5
 
 
 def expire_months(store: Store, cutoff: datetime, table: Table | None = None) -> list[str]:
@@ -31,8 +31,9 @@ def expire_months(store: Store, cutoff: datetime, table: Table | None = None) ->
 def compact_months(
     store: Store, now: datetime, target_bytes: int = 256 * 2**20, table: Table | None = None
 ) -> list[str]:
-    """Rewrite closed months that have too many files into files of about ``target_bytes``.
+    """Rewrite closed months into files of about ``target_bytes``.
 
+    A month is due if one of its files is too large, or if two of them would fit into one.
     The new files cover separate ranges of time. Each month is read back and compared with the old
     files before it is committed, on its own, so a stop keeps the months that were done. Returns
     the months that were rewritten.
@@ -41,9 +42,9 @@ def compact_months(
     with store.lease:
         sizes = table.file_sizes()
         for month in months_ended_by(table, now):
-            files = ceil(sum(sizes[month]) / target_bytes)
-            if len(sizes[month]) > files * _SPARE_FILES:
-                _rewrite(table, month, files)
+            own = sorted(sizes[month])
+            if own[-1] > target_bytes * _OVERSIZE or (own[1:] and sum(own[:2]) <= target_bytes):
+                _rewrite(table, month, ceil(sum(own) / target_bytes))
                 rewritten.append(month)
     return rewritten
 

@@ -1,14 +1,20 @@
 """Publish the data behind the three charts: the type mix, the hourly trend and the worst users."""
 
-from pyspark.sql import DataFrame
+from collections import defaultdict
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import errors, traffic
 from footfall.operators.frames import stack
+from footfall.schema import columns
 from footfall.sources.table import Table
 
 TYPE_MIX, HOURLY_TREND, ERROR_USERS = "1_type_mix", "2_hourly_trend", "3_error_users"
 
+# What this process has written to each report's folder, and so may remove when it publishes again.
+_OWN_FILES: dict[str, set[str]] = defaultdict(set)
+
 
 def publish_reports(
     events: DataFrame, sessions: DataFrame, users: DataFrame, folder: str
@@ -16,6 +22,7 @@ def publish_reports(
     """Write each report to its own table below ``folder``, and return them as they were written.
 
     A report replaces the one before it in a single commit, so a reader never sees half of one.
+    The files of one that an earlier process wrote stay on storage; see :func:`current_paths`.
     """
     worst = errors.worst_users(errors.error_rates(events, sessions, users))
     reports = {
@@ -26,12 +33,20 @@ def publish_reports(
     published = {}
     for name, report in reports.items():
         order = ["place"] if "place" in report.columns else ["hour", "event_type"]
-        table = Table(report.sparkSession, f"{folder}/{name}", report.schema, sort_by=order)
+        spark, path = report.sparkSession, f"{folder}/{name}"
+        table = Table(spark, path, report.schema, sort_by=order, own_files=_OWN_FILES[path])
         table.replace(report, arrange=False)
         published[name] = table.read()
     return published
 
 
+def current_paths(spark: SparkSession, folder: str) -> dict[str, str]:
+    """For each published report, a plain Parquet folder that holds only its current rows."""
+    names = (TYPE_MIX, HOURLY_TREND, ERROR_USERS)
+    tables = {name: Table(spark, f"{folder}/{name}", columns()) for name in names}
+    return {n: t.folder / live for n, t in tables.items() for [live] in t.folders().values()}
+
+
 def overview(reports: dict[str, DataFrame]) -> DataFrame:
     """The three published reports stacked in one common layout."""
     always, hour = F.lit("all"), F.date_format("hour", "yyyy-MM-dd HH")

@@ -10,15 +10,13 @@ from footfall.operators.events import in_range
 from footfall.operators.frames import stack, with_place
 from footfall.operators.traffic import hourly_counts
 from footfall.sources.scratch import Scratch
+from footfall.sources.summary import KEY, LAYOUT
 from footfall.sources.table import Step, Table
 
-KEY = ["hour", "event_type"]
-
 
 def hourly_table(spark: SparkSession, path: str) -> Table:
     """The summary table, partitioned by month so that a merge rewrites only the months it hits."""
-    layout = "hour timestamp, event_type string, total long, month date"
-    return Table(spark, path, layout, "month", KEY)
+    return Table(spark, path, LAYOUT, "month", KEY)
 
 
 def add_events(summary: Table, events: DataFrame, load_id: str) -> None:

@@ -114,11 +114,12 @@ FROM counts
 
 
 def backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Break a backfill off after its first two months, run it again, and return what it added."""
+    """Break a backfill off after its first month, run it again, and return what it added."""
     data = Dataset(spark, data_dir)
     store = working_store(data, "users", "sessions", "events")
-    with stopping_after(store, store.events) as doomed:
-        backfill.merge_events(doomed, data.backfill, NOW, LOAD_ID, months_per_commit=2)
+    # Only a backfill without any new event makes no commit, and then there is nothing to resume.
+    with stopping_after(store, store.events, required=False) as doomed:
+        backfill.merge_events(doomed, data.backfill, NOW, LOAD_ID, months_per_commit=1)
     backfill.merge_events(store, data.backfill, NOW, LOAD_ID)
     return store.events_from(LOAD_ID).select(
         "event_id",

@@ -44,8 +44,7 @@ def stream_ingest_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     loader = Loader(replay.stream(), store)
     replay.deliver()
     loader.drain()
-    with stopping_after(store) as doomed:
-        replay.deliver()
+    with stopping_after(store, required=replay.deliver()) as doomed:
         Loader(replay.stream(), doomed).drain()
     replay.deliver()
     loader.drain()
@@ -176,7 +175,8 @@ def stream_platform_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding hours in which a platform's error rate reaches ten percent."""
     data = Dataset(spark, data_dir)
     replay = _by_time(data.packed_events.select("session_id", "occurred_at", "event_type"))
-    job = detectors.PlatformAlerts(replay.stream(), data.sessions, data.users, _job_folder(spark))
+    accounts = data.sessions, data.users
+    job = detectors.PlatformAlerts(replay.stream(), *accounts, _job_folder(spark), max_lead=None)
     return replay.play(job).result()
 
 
@@ -198,7 +198,8 @@ def stream_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions split into visits at pauses of over half an hour, as their events arrive."""
     events = Dataset(spark, data_dir).packed_events
     replay = _by_time(events.select("session_id", "occurred_at", "event_type"))
-    return replay.play(detectors.Visits(replay.stream(), _job_folder(spark))).result()
+    job = detectors.Visits(replay.stream(), _job_folder(spark), max_lead=None)
+    return replay.play(job).result()
 
 
 VISITS_SQL = f"""
@@ -223,7 +224,7 @@ FROM numbered GROUP BY session_id, visit
 def stream_click_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clicks matched with the errors that follow them on the same page within a minute."""
     replay = _by_time(Dataset(spark, data_dir).packed_events.drop("user_id"))
-    job = detectors.FailingClicks(unpack(replay.stream()), _job_folder(spark))
+    job = detectors.FailingClicks(unpack(replay.stream()), _job_folder(spark), max_lead=None)
     return replay.play(job).result()
 
 
@@ -240,7 +241,8 @@ WHERE c.event_type = 'click' AND e.event_type = 'error'
 def stream_error_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of three or more errors in a row within a session, found as events arrive."""
     replay = _by_time(Dataset(spark, data_dir).packed_events.drop("user_id", "properties"))
-    return replay.play(detectors.ErrorBursts(replay.stream(), _job_folder(spark))).result()
+    job = detectors.ErrorBursts(replay.stream(), _job_folder(spark), max_lead=None)
+    return replay.play(job).result()
 
 
 ERROR_BURSTS_SQL = f"""

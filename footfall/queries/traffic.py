@@ -75,11 +75,9 @@ SELECT event_type, total, place FROM ({TYPE_COUNTS_BY_LOOKBACK_SQL}) WHERE lookb
 
 
 def type_counts_from_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 90-day counts again, from a stored hourly summary and two partial hours of events."""
-    events = Dataset(spark, data_dir).packed_events
-    summary = rollup.hourly_table(spark, Scratch(spark) / "hourly_summary")
-    rollup.add_events(summary, events, "history")
-    return rollup.type_counts(summary, events, *LOOKBACKS["90d"])
+    """The 90-day counts again, from a store's hourly summary and two partial hours of events."""
+    store = working_store(Dataset(spark, data_dir), "events").keep_summary()
+    return rollup.type_counts(store.summary, store.events.read(), *LOOKBACKS["90d"])
 
 
 def type_counts_all(spark: SparkSession, data_dir: str) -> DataFrame:

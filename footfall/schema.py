@@ -62,3 +62,4 @@ NEW_USERS = columns(columns(row_id=LONG), USERS)
 NEW_SESSIONS = columns(columns(row_id=LONG), SESSIONS)
 BACKFILL = columns(EVENTS, batch_id=LONG)
 FEED = columns(feed_seq=LONG, raw_json=TEXT, received_at=TIME)
+FEED_FILES = columns(file_id=LONG, received_at=TIME, content=TEXT)

@@ -6,17 +6,13 @@ from pyspark.sql.types import StructType
 from footfall import schema
 from footfall.operators.events import unpack
 from footfall.session import configure
-from footfall.sources.files import Folder
-
-# Spark gives each task at least this much of a file, though a fraction is worth parsing alone.
-_SMALLEST_SPLIT = 4 * 2**20
-_WORTH_A_TASK = _SMALLEST_SPLIT // 16
 
 
 class Dataset:
-    """Up to eight tables, each at ``<path>/<name>.parquet``.
+    """Up to ten tables, each at ``<path>/<name>.parquet``.
 
-    Four hold what an application has stored, and four hold rows that wait to be loaded.
+    Four hold what an application has stored, five hold rows that wait to be loaded, and one holds
+    the events of a second collector.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -41,7 +37,7 @@ class Dataset:
     @property
     def events(self) -> DataFrame:
         """The stored events with typed properties. Only those that a job uses are computed."""
-        return unpack(self._read_for_parsing("web_events", schema.PACKED_EVENTS))
+        return unpack(self._read("web_events", schema.PACKED_EVENTS))
 
     @property
     def dead_letters(self) -> DataFrame:
@@ -66,16 +62,17 @@ class Dataset:
     @property
     def feed(self) -> DataFrame:
         """``raw_events``: one row per delivery of a raw JSON record."""
-        return self._read_for_parsing("raw_events", schema.FEED)
+        return self._read("raw_events", schema.FEED)
+
+    @property
+    def feed_files(self) -> DataFrame:
+        """``feed_files``: one row per delivered file of JSON lines, with its whole content."""
+        return self._read("feed_files", schema.FEED_FILES)
+
+    @property
+    def watched_events(self) -> DataFrame:
+        """``watch_events``: more events of the stored sessions, which are not part of the store."""
+        return unpack(self._read("watch_events", schema.PACKED_EVENTS))
 
     def _read(self, name: str, layout: StructType) -> DataFrame:
         return self.spark.read.schema(layout).parquet(f"{self.path}/{name}.parquet")
-
-    def _read_for_parsing(self, name: str, layout: StructType) -> DataFrame:
-        """A table of JSON. One file that is too small to occupy all cores is spread over them."""
-        rows, cores = self._read(name, layout), self.spark.sparkContext.defaultParallelism
-        size = Folder(self.spark, self.path).file_size(f"{name}.parquet")
-        tasks = min(cores, size // _WORTH_A_TASK)
-        if tasks > 1 and size < cores * _SMALLEST_SPLIT:
-            return rows.repartition(tasks, layout.names[0])
-        return rows

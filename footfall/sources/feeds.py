@@ -1,14 +1,19 @@
 """Files of raw records, read at once or as they arrive.
 
 Parquet files hold (``feed_seq``, ``raw_json``, ``received_at``). Text files hold one JSON record
-per line; such a record arrives when its file was last changed, and is known by its file and line.
+per line. Only a line feed ends a line, and blank lines are counted but hold no record. Such a
+record is known by its file and line, and arrives with its file: at a time that the caller gives, or
+else when the file was last changed. A file that is loaded again with the same lines keeps the
+arrival that it had the first time.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from footfall.operators.frames import lookup
 from footfall.schema import FEED
 from footfall.sources.scratch import Scratch
+from footfall.sources.table import Table
 
 
 def read_feed(spark: SparkSession, path: str, text: bool = False) -> DataFrame:
@@ -26,23 +31,49 @@ def watch_feed(
     return _records(reader, folder, text)
 
 
-def with_origin(feed: DataFrame, name: str, scratch: Scratch) -> DataFrame:
-    """Give a batch of records their ``source``, their ``feed_seq`` and their ``position`` in it."""
+def with_arrivals(lines: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """Give the lines of text files the ``received_at`` and ``file_no`` listed for their ``name``.
+
+    Files are loaded by rising ``file_no``, and after those the others by time and path.
+    """
+    listed = arrivals.groupBy("name").agg(F.min("received_at"), F.min("file_no"))
+    named = lines.withColumn("name", F.substring_index("source", "/", -1)).drop("file_no")
+    joined = lookup(named, listed.toDF("name", "listed_at", "file_no"), ["name"], "left")
+    dated = joined.withColumn("received_at", F.coalesce("listed_at", "received_at"))
+    return dated.select(lines.columns)
+
+
+def with_origin(feed: DataFrame, name: str, known_files: Table, scratch: Scratch) -> DataFrame:
+    """Give a batch of records their ``source``, their ``feed_seq`` and their ``position`` in it.
+
+    Text files that are new are first entered in ``known_files`` with their arrival.
+    """
     if "feed_seq" in feed.columns:
         return feed.withColumns({"source": F.lit(name), "position": F.col("feed_seq")})
 
     # A task reads a split of a file in order. The sizes of the splits before it give its offset.
     lines = scratch.save(feed.withColumn("tick", F.monotonically_increasing_id()))
-    in_file = Window.partitionBy("source").orderBy("split")
-    in_batch = Window.orderBy("received_at", "source", "split")
+    splits = lines.groupBy("source", "split", "received_at", "file_no").agg(
+        F.count("*").alias("lines"),
+        F.min("tick").alias("first_tick"),
+        F.sum(F.xxhash64("raw_json").cast("decimal(20,0)")).alias("digest"),
+    )
+    whole_file = Window.partitionBy("source")
+    digest = F.sum("digest").over(whole_file).cast("string")
+    splits = scratch.save(splits.withColumn("digest", digest))
+    files = splits.select(known_files.schema.names).distinct()
+    known_files.append(files.join(known_files.read(), ["source", "digest"], "left_anti"))
+
+    in_batch = Window.orderBy(F.asc_nulls_last("file_no"), "received_at", "source", "split")
     shift = F.col("lines") + F.col("first_tick")
     offsets = (
-        lines.groupBy("source", "split", "received_at")
-        .agg(F.count("*").alias("lines"), F.min("tick").alias("first_tick"))
-        .withColumn("file_offset", F.sum("lines").over(in_file) - shift + 1)
+        splits.drop("received_at")
+        .join(known_files.read(), ["source", "digest"])
+        .withColumn("file_offset", F.sum("lines").over(whole_file.orderBy("split")) - shift + 1)
         .withColumn("batch_offset", F.sum("lines").over(in_batch) - shift)
     )
-    return lines.join(offsets, ["source", "split", "received_at"]).select(
+    records = lines.drop("received_at").where(F.col("raw_json").rlike(r"[^ \t\r]"))
+    return records.join(offsets, ["source", "split"]).select(
         "source",
         (F.col("tick") + F.col("file_offset")).alias("feed_seq"),
         "raw_json",
@@ -55,9 +86,10 @@ def _records(reader, path: str, text: bool) -> DataFrame:
     reader = reader.option("recursiveFileLookup", True)
     if not text:
         return reader.schema(FEED).parquet(path)
-    return reader.text(path).select(
+    return reader.text(path, lineSep="\n").select(
         F.col("_metadata.file_path").alias("source"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.col("value").alias("raw_json"),
+        F.regexp_replace("value", r"\r\z", "").alias("raw_json"),
         F.col("_metadata.file_modification_time").alias("received_at"),
+        F.lit(None).cast("long").alias("file_no"),
     )

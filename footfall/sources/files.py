@@ -32,11 +32,6 @@ class Folder:
         """The file system's time of the last change of each entry, in milliseconds."""
         return {s.getPath().getName(): s.getModificationTime() for s in self._list(below)}
 
-    def file_size(self, name: str) -> int:
-        """The size of a file in bytes, or 0 for a folder."""
-        status = self._fs.getFileStatus(self._at(name))
-        return status.getLen() if status.isFile() else 0
-
     def parquet_sizes(self, below: str = "") -> list[int]:
         """The sizes of the Parquet files, in bytes."""
         return [s.getLen() for s in self._list(below) if s.getPath().getName().endswith(".parquet")]

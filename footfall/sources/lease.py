@@ -1,46 +1,105 @@
 """A lease that keeps two jobs from writing to one store at the same time."""
 
+import logging
 import random
 import threading
 import time
-from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from datetime import timedelta
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
+
 from footfall.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
+_TICKET = "waiting-"
+
 
 class StoreBusy(RuntimeError):
     """Another job is writing to the store."""
 
 
+class LeaseLost(RuntimeError):
+    """The lease could not be renewed in time, so another job may be writing."""
+
+
 class Lease:
     """Held inside a ``with`` block, which the holding thread may enter again.
 
     A job first leaves a file of its own and then looks for those of others, so of two that start
     together at most one goes on. The holder keeps renewing its file. The file of a job that was
     killed grows stale and is ignored after ``term``, so nobody has to clear it away.
+    ``on_success`` is called last in an outermost block that raised nothing.
     """
 
-    def __init__(self, folder: Folder, term: timedelta = timedelta(minutes=5)):
+    def __init__(
+        self,
+        folder: Folder,
+        term: timedelta = timedelta(minutes=5),
+        on_success: Callable[[], None] = lambda: None,
+    ):
         self._folder = folder
         self._term = term
+        self._on_success = on_success
         self._holder = threading.RLock()
         self._depth = 0
 
     def __enter__(self) -> None:
+        self._enter(ticket=None)
+
+    def __exit__(self, failure: type | None, *details) -> None:
+        try:
+            if self._depth == 1 and failure is None:
+                self._on_success()
+        finally:
+            self._leave()
+
+    @contextmanager
+    def waiting(self, pause: float = 0.5) -> Iterator[None]:
+        """Hold the lease after the jobs that have waited longer.
+
+        A job that waits keeps a ticket in the folder. So one that writes without a break, like the
+        streaming loader, still has to queue behind it.
+        """
+        place, ticket = f"{_TICKET}{time.time_ns():020d}", None
+        try:
+            while True:
+                try:
+                    self._enter(ticket)
+                    break
+                except StoreBusy:
+                    ticket = self._replace(ticket, f"{place}-{uuid4().hex}")
+                    time.sleep(random.uniform(0, 2 * pause))
+        finally:
+            if ticket:
+                self._folder.remove(ticket)
+        try:
+            yield
+        except BaseException:
+            self._leave()
+            raise
+        self.__exit__(None)
+
+    def check(self) -> None:
+        """Raise if the lease was taken but has run out since."""
+        if self._depth and self._has_run_out():
+            raise LeaseLost(f"the lease on {self._folder.path} has run out")
+
+    def _enter(self, ticket: str | None) -> None:
         if not self._holder.acquire(blocking=False):
             raise StoreBusy(f"another thread holds {self._folder.path}")
         try:
             if self._depth == 0:
-                self._take()
+                self._take(ticket)
         except BaseException:
             self._holder.release()
             raise
         self._depth += 1
 
-    def __exit__(self, *error) -> None:
+    def _leave(self) -> None:
         self._depth -= 1
         try:
             if self._depth == 0:
@@ -50,23 +109,13 @@ class Lease:
         finally:
             self._holder.release()
 
-    @contextmanager
-    def waiting(self, pause: float = 2.0) -> Iterator[None]:
-        """Hold the lease as soon as it is free, for jobs that must outlast other writers."""
-        with ExitStack() as held:
-            while True:
-                try:
-                    held.enter_context(self)
-                    break
-                except StoreBusy:
-                    time.sleep(random.uniform(0, 2 * pause))
-            yield
-
-    def _take(self) -> None:
-        self._claim = self._new_claim()
-        claims = self._folder.modified()
-        stale_before = claims.pop(self._claim) - self._term // timedelta(milliseconds=1)
-        if any(modified > stale_before for modified in claims.values()):
+    def _take(self, ticket: str | None) -> None:
+        self._renewed_at, self._claim = time.monotonic(), self._replace(None, uuid4().hex)
+        entries = self._folder.modified()
+        stale_before = entries.pop(self._claim) - self._term // timedelta(milliseconds=1)
+        # Claims are hexadecimal and so sort before all tickets, which sort by their age.
+        ahead = (name for name in entries if ticket is None or name < ticket)
+        if any(entries[name] > stale_before for name in ahead):
             self._folder.remove(self._claim)
             raise StoreBusy(f"another job holds {self._folder.path}")
         self._released = threading.Event()
@@ -74,11 +123,18 @@ class Lease:
         self._renewer.start()
 
     def _renew(self) -> None:
-        while not self._released.wait(self._term.total_seconds() / 5):
-            previous, self._claim = self._claim, self._new_claim()
-            self._folder.remove(previous)
-
-    def _new_claim(self) -> str:
-        name = uuid4().hex
-        self._folder.write_text(name, "")
-        return name
+        while not self._released.wait(self._term.total_seconds() / 5) and not self._has_run_out():
+            started = time.monotonic()
+            try:
+                self._claim, self._renewed_at = self._replace(self._claim, uuid4().hex), started
+            except (OSError, Py4JError) as error:
+                log.warning("could not renew the lease on %s: %s", self._folder.path, error)
+
+    def _has_run_out(self) -> bool:
+        return time.monotonic() - self._renewed_at >= self._term.total_seconds()
+
+    def _replace(self, old: str | None, new: str) -> str:
+        self._folder.write_text(new, "")
+        if old:
+            self._folder.remove(old)
+        return new

@@ -1,10 +1,7 @@
 """The event store: users, sessions, events by month and dead letters, under one folder."""
 
-from collections import defaultdict
 from collections.abc import Callable
-from datetime import datetime
-from functools import reduce
-from operator import or_
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +9,14 @@ from pyspark.sql.types import IntegerType, StructType
 
 from footfall import schema
 from footfall.functions.properties import fingerprint
-from footfall.functions.times import day_of, month_of
+from footfall.functions.times import bucket_of, month_of
 from footfall.operators.events import in_range
 from footfall.schema import DATE, LONG, TEXT, TIME, columns
 from footfall.session import configure
+from footfall.sources import summary
 from footfall.sources.files import Folder
 from footfall.sources.lease import Lease
+from footfall.sources.pruning import spans_read
 from footfall.sources.table import VERSIONS, Step, Table
 
 # ``source`` names the feed or load that a row came from, and ``feed_seq`` its record there.
@@ -38,19 +37,24 @@ LEDGER = columns(
     dead_letters=LONG,
     received_month=DATE,
 )
+KNOWN_FILES = columns(source=TEXT, digest=TEXT, received_at=TIME)
 
 IMPORTED = "import"
 
-# A filter of more ranges would cost more to plan than it saves, so whole months are read.
-_MOST_TIME_RANGES = 48
+# A lookup of keys skips this many of the longest gaps between the hours that it needs.
+_SKIPPED_GAPS = 100
+
+# Spark shifts a pushed-down bound in these hours since 1970: the days that October 1582 lacked.
+_CALENDAR_REFORM = range(-3_394_512, -3_394_224)
 
 
 class Store:
-    """The application's four tables, the streaming loader's ledger, and three quarantines.
+    """The application's four tables, an hourly summary, the loaders' records and quarantines.
 
     Events are partitioned by month and sorted by time, so a time range reads only its months and
     skips row groups inside them. Their properties are a struct, so a report reads only the
-    fields it uses. Jobs hold ``store.lease`` while they check and write.
+    fields it uses. Jobs hold ``store.lease`` while they check and write. Once the summary
+    exists, every job brings it up to date before it lets go of the lease.
     """
 
     def __init__(
@@ -58,7 +62,7 @@ class Store:
     ):
         self.spark = configure(spark)
         self.root = Folder(spark, root)
-        self.lease = Lease(Folder(spark, self.root / "_lease"))
+        self.lease = Lease(Folder(spark, self.root / "_lease"), on_success=self._update_summary)
         self._on_commit = on_commit
 
         self.users = self.table("users", schema.USERS)
@@ -68,6 +72,8 @@ class Store:
             "broken_events", STORED_DEAD_LETTERS, "received_month", "received_at"
         )
         self.ledger = self.table("load_ledger", LEDGER, "received_month", "received_day")
+        self.known_files = self.table("known_files", KNOWN_FILES, None, "source")
+        self.summary = self.table("hourly_counts", summary.LAYOUT, "month", *summary.KEY)
         self.rejected_users = self._quarantine("rejected_users", schema.NEW_USERS)
         self.rejected_sessions = self._quarantine("rejected_sessions", schema.NEW_SESSIONS)
         self.rejected_events = self._quarantine("rejected_events", schema.BACKFILL)
@@ -86,7 +92,18 @@ class Store:
         self, name: str, layout: StructType | str, partition: str | None = None, *sort_by: str
     ) -> Table:
         """A table in the store's folder."""
-        return Table(self.spark, self.root / name, layout, partition, sort_by, self._on_commit)
+        hooks = self._on_commit, self.lease.check
+        return Table(self.spark, self.root / name, layout, partition, sort_by, *hooks)
+
+    def job_lease(self, job: str) -> Lease:
+        """A lease that keeps a second run of one job from starting, while the first may wait."""
+        return Lease(Folder(self.spark, self.root / f"_jobs/{job}"))
+
+    def keep_summary(self) -> "Store":
+        """Count the events per hour and type into ``summary``, and keep that current."""
+        with self.lease:
+            self.summary.create()
+        return self
 
     def create(self) -> "Store":
         """Create those of the four tables that do not exist, empty."""
@@ -102,30 +119,36 @@ class Store:
         """The events that one feed or load has added."""
         return self.events.read().where(F.col("source") == source)
 
-    def events_on(self, days: list[Row]) -> DataFrame:
-        """The events of some :func:`days_touched`, which is where a load must look for its keys.
-
-        Within each month, the range from the first to the last of those days is read.
-        """
-        months = defaultdict(list)
-        for month, day in days:
-            months[month].append(day)
-        events = self.events.read(months)
-        # Spark shifts a pushed-down bound that falls in the calendar reform of 1582.
-        if len(months) > _MOST_TIME_RANGES or "1582-10-01" in months:
-            return events
-        time = F.col("occurred_at")
-        ranges = ((time >= _start(min(d))) & (time < _start(max(d) + 1)) for d in months.values())
-        return events.where(reduce(or_, ranges, F.lit(False)))
-
     def sql(self, query: str, **parameters: object) -> DataFrame:
         """Answer SQL text over the views ``users``, ``sessions``, ``events``, ``broken_events``.
 
-        ``parameters`` fill ``:name`` markers. A filter on ``event_month`` skips whole months.
+        ``parameters`` fill ``:name`` markers. The statement is planned twice: first to learn which
+        times its filters let through, and then over only the months that hold such times.
         """
         for name, table in self.tables.items():
             table.read().createOrReplaceTempView(name)
-        return self.spark.sql(query, parameters or None)
+        result = self.spark.sql(query, parameters or None)
+        spans, months = spans_read(result), self.month_spans()
+        needed = [
+            month
+            for month, (start, end) in months.items()
+            if any(first < end and start <= last for first, last in spans)
+        ]
+        # A command has run by now, and has no scan left in its plan.
+        if not spans or len(needed) == len(months):
+            return result
+        self.events.read(needed).createOrReplaceTempView("events")
+        try:
+            return self.spark.sql(query, parameters or None)
+        finally:
+            self.events.read().createOrReplaceTempView("events")
+
+    def month_spans(self) -> dict[str, tuple[int, int]]:
+        """The first microsecond of each month of events since 1970, and the first one after it."""
+        month = F.explode(F.lit(self.events.partitions()).cast("array<string>")).alias("month")
+        ends = (F.unix_micros(F.add_months("month", n).cast("timestamp")) for n in (0, 1))
+        rows = self.spark.range(0, 1, 1, 1).select(month).select("month", *ends).collect()
+        return {month: (start, end) for month, start, end in rows}
 
     def append_events(self, events: DataFrame, step: Step | None = None) -> int:
         """Add events that have passed their checks, each to its own month."""
@@ -166,14 +189,33 @@ class Store:
         folders = (name for name in names if not name.startswith("_"))
         return [path for name in folders for path in self.unused_folders(f"{below}{name}/")]
 
+    def _update_summary(self) -> None:
+        if self.summary.exists():
+            summary.catch_up(self.summary, self.events)
+
     def _quarantine(self, name: str, incoming: StructType) -> Table:
         return self.table(name, columns(incoming, reason=TEXT, load_id=TEXT), "load_id")
 
 
-def days_touched() -> Column:
-    """The aggregate of the days on which events occurred, for :meth:`Store.events_on`."""
-    day = F.struct(month_of().cast("string"), F.unix_date(day_of()))
-    return F.collect_set(F.when(F.col("occurred_at").isNotNull(), day))
+def hours_touched() -> Column:
+    """The aggregate of the hours in which events occurred, for :func:`events_in`."""
+    hour = F.struct(month_of().cast("string"), bucket_of(timedelta(hours=1)))
+    return F.collect_set(F.when(F.col("occurred_at").isNotNull(), hour))
+
+
+def events_in(events: Table, hours: list[Row]) -> DataFrame:
+    """The events in and near some :func:`hours_touched`, where a load must look for its keys.
+
+    Only their months are opened. Files are sorted by time, so the rest of those is skipped.
+    """
+    numbers = sorted(hour for _, hour in hours)
+    if not numbers:
+        return events.read([])
+    gaps = [(before + 1, after) for before, after in zip(numbers, numbers[1:])]
+    gaps = sorted((gap for gap in gaps if gap[0] < gap[1]), key=lambda gap: gap[0] - gap[1])
+    bounds = sorted([numbers[0], *sum(gaps[:_SKIPPED_GAPS], ()), numbers[-1] + 1])
+    ranges = (_hours_between(start, end) for start, end in zip(bounds[::2], bounds[1::2]))
+    return events.read({month for month, _ in hours}).where(" OR ".join(ranges))
 
 
 def as_stored(events: DataFrame) -> DataFrame:
@@ -182,5 +224,8 @@ def as_stored(events: DataFrame) -> DataFrame:
     return events.withColumns(unknown | {"fingerprint": fingerprint(), "event_month": month_of()})
 
 
-def _start(day_since_1970: int) -> Column:
-    return F.date_from_unix_date(F.lit(day_since_1970)).cast("timestamp")
+def _hours_between(start: int, end: int) -> str:
+    start = _CALENDAR_REFORM.start if start in _CALENDAR_REFORM else start
+    end = _CALENDAR_REFORM.stop if end in _CALENDAR_REFORM else end
+    first, after = (f"timestamp_seconds({hour * 3600})" for hour in (start, end))
+    return f"(occurred_at >= {first} AND occurred_at < {after})"

@@ -9,13 +9,15 @@ it. Folders of earlier runs are never removed here; :meth:`Table.unused_folders`
 """
 
 import json
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from math import log
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +31,10 @@ VERSIONS = "_versions"
 # A long-running writer keeps this many of its own version files for readers that are under way.
 _KEPT_VERSIONS = 20
 
+# This many folders of similar size are merged into one, up to folders of this many bytes.
+MERGE_FANOUT = 8
+_MERGED_BYTES = 2**30
+
 
 class Step(NamedTuple):
     """Names a change, so that it is applied once: a writer and its rising step number."""
@@ -42,13 +48,16 @@ class _Version:
     number: int = 0
     folders: list[str] = field(default_factory=list)
     steps: dict[str, int] = field(default_factory=dict)
+    notes: dict[str, object] = field(default_factory=dict)
 
 
 class Table:
     """A table with a fixed schema and one writer at a time. If it is new, it reads as empty.
 
     ``partition`` names a column with few values, such as a month; its values are handled as
-    text. Files are sorted by ``sort_by``. ``on_commit`` is called after each change.
+    text. Files are sorted by ``sort_by``. ``before_commit`` may call a change off by raising, and
+    ``on_commit`` is called after it. Objects of one run that share ``own_files`` may remove what
+    any of them wrote.
     """
 
     def __init__(
@@ -59,6 +68,8 @@ class Table:
         partition: str | None = None,
         sort_by: Sequence[str] = (),
         on_commit: Callable[["Table"], None] | None = None,
+        before_commit: Callable[[], None] = lambda: None,
+        own_files: set[str] | None = None,
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
@@ -66,11 +77,35 @@ class Table:
         self._partition_by = [partition] if partition else []
         self.sort_by = list(sort_by)
         self._on_commit = on_commit
-        self._own_files: set[str] = set()
+        self._before_commit = before_commit
+        self._own_files = set() if own_files is None else own_files
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The rows of the table, or of some partitions, as they are now."""
-        return self._read(_within(self._current().folders, partitions))
+        return self.read_folders(_within(self._current().folders, partitions))
+
+    def read_folders(self, folders: list[str]) -> DataFrame:
+        """The rows in some of :meth:`folders`."""
+        if not folders:
+            return literal_rows(self.spark, [], self.schema)
+        reader = self.spark.read.schema(columns(self.schema, write=TEXT))
+        paths = [self.folder / name for name in folders]
+        return reader.option("basePath", self.folder.path).parquet(*paths).select(self.schema.names)
+
+    def folders(self) -> dict[str, list[str]]:
+        """The names of each partition's folders. A folder's rows never change."""
+        found = defaultdict(list)
+        for name in self._current().folders:
+            found[_partition_of(name)].append(name)
+        return dict(found)
+
+    def exists(self) -> bool:
+        """Whether the table was created or written to."""
+        return self._current().number > 0
+
+    def note(self, name: str) -> object:
+        """The value that was last committed under a name, or None."""
+        return self._current().notes.get(name)
 
     def partitions(self) -> list[str]:
         """The sorted values of the partition column."""
@@ -97,7 +132,7 @@ class Table:
 
     def create(self) -> None:
         """Make the table exist, empty. If it exists, nothing changes."""
-        if self._current().number == 0:
+        if not self.exists():
             self._publish(_Version(1))
 
     def append(self, rows: DataFrame, step: Step | None = None, arrange: bool = True) -> int:
@@ -114,25 +149,49 @@ class Table:
         step: Step | None = None,
         arrange: bool = True,
         verify: Callable[[DataFrame], None] | None = None,
+        notes: dict[str, object] | None = None,
     ) -> int:
         """Put rows in the place of the given partitions, or of the whole table.
 
         ``verify`` is shown the rows as they were written, and may raise to call the change off.
+        ``notes`` are small JSON values that are committed with the rows. One that is given as an
+        aggregate is computed over them, and stays as it was if that gives null.
         """
         if step and self.has(step):
             return 0
         before = self._current()
-        written, count = self._write(rows, arrange)
+        notes = notes or {}
+        measures = {name: value for name, value in notes.items() if isinstance(value, Column)}
+        written, measured = self._write(rows, arrange, **measures)
         if verify:
-            verify(self._read(written))
-        self._commit(before, written, _within(before.folders, partitions), step)
+            verify(self.read_folders(written))
+        count = measured.pop("count")
+        notes = {name: value for name, value in (notes | measured).items() if value is not None}
+        self._commit(before, written, _within(before.folders, partitions), step, notes)
         return count
 
+    def merge_small_folders(self) -> None:
+        """Merge a partition's folders wherever ``MERGE_FANOUT`` of them are of similar size.
+
+        Called after each of many small appends, it keeps the number of folders, and the number of
+        times that a row is rewritten, logarithmic. Jobs may still be reading the old folders, so
+        they stay on storage.
+        """
+        tiers = defaultdict(list)
+        for partition, names in self.folders().items():
+            for name in names if len(names) >= MERGE_FANOUT else []:
+                if (size := sum(self.folder.parquet_sizes(name))) < _MERGED_BYTES:
+                    tiers[partition, int(log(size + 2**20, MERGE_FANOUT))].append(name)
+        if small := [name for tier in tiers.values() if len(tier) >= MERGE_FANOUT for name in tier]:
+            before = self._current()
+            self._own_files -= {*small, *(name.partition("/")[0] for name in small)}
+            self._commit(before, self._write(self.read_folders(small), arrange=True)[0], small)
+
     def drop(self, partitions: Iterable[object]) -> None:
         """Take whole partitions out of the table without reading or writing a row."""
         before = self._current()
         if dropped := _within(before.folders, partitions):
-            self._commit(before, [], dropped, None)
+            self._commit(before, [], dropped)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that rows fall in."""
@@ -148,26 +207,32 @@ class Table:
             others = self.read(touched).join(rows, key, "left_anti")
             self.replace(others.unionByName(rows.select(self.schema.names)), touched, step)
 
-    def _write(self, rows: DataFrame, arrange: bool) -> tuple[list[str], int]:
+    def _write(self, rows: DataFrame, arrange: bool, **measures: Column) -> tuple[list[str], dict]:
         rows = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.schema))
         if arrange:
             # Unlike ``repartition``, this hint lets Spark split a large partition among tasks.
             rows = rows.hint("rebalance", *self._partition_by)
-        rows, observation = observed(rows, count=F.count("*"))
+        rows, observation = observed(rows, count=F.count("*"), **measures)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self._partition_by, *self.sort_by)
         write = f"write={uuid4().hex}"
         rows.write.partitionBy(*self._partition_by).parquet(self.folder / write)
         written = self._partition_folders(write) if self._partition_by else [write]
         self._own_files.update([write, *written])
-        return written, observation.get["count"]
+        return written, observation.get
 
     def _commit(
-        self, before: _Version, added: list[str], dropped: list[str], step: Step | None
+        self,
+        before: _Version,
+        added: list[str],
+        dropped: list[str],
+        step: Step | None = None,
+        notes: dict[str, object] | None = None,
     ) -> None:
+        self._before_commit()
         live = sorted({*before.folders, *added} - set(dropped))
         steps = before.steps | dict([step] if step else [])
-        self._publish(_Version(before.number + 1, live, steps))
+        self._publish(_Version(before.number + 1, live, steps, before.notes | (notes or {})))
 
         live_writes = {name.partition("/")[0] for name in live}
         emptied_writes = {name.partition("/")[0] for name in dropped} - live_writes
@@ -194,13 +259,6 @@ class Table:
     def _partition_folders(self, write: str) -> list[str]:
         return [f"{write}/{name}" for name in self.folder.names(write) if "=" in name]
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return literal_rows(self.spark, [], self.schema)
-        reader = self.spark.read.schema(columns(self.schema, write=TEXT))
-        paths = [self.folder / name for name in folders]
-        return reader.option("basePath", self.folder.path).parquet(*paths).select(self.schema.names)
-
 
 def _version_file(number: int) -> str:
     return f"{VERSIONS}/{number:012d}.json"

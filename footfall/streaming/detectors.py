@@ -1,9 +1,12 @@
 """Live tables that need events in order of time: alerts, visits, failing clicks and error bursts.
 
-Where a job has a watermark, events may be out of order by less than ``lateness``. Feed older ones
-through the batch operators.
+Where a job has a watermark, events may be out of order by less than ``lateness``. No event is lost
+for that: one that comes later, or whose time lies in the future, is kept whole in the job's
+``untimely`` table, from where it can be fed through the batch operators.
 """
 
+import json
+from abc import abstractmethod
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +16,10 @@ from footfall.functions.text import page_of
 from footfall.functions.times import bucket_of, micros, month_of
 from footfall.operators import errors
 from footfall.operators.events import having, is_type, with_owner
+from footfall.operators.frames import stack
+from footfall.schema import DATE, TEXT, columns
+from footfall.sources.files import Folder
+from footfall.sources.keyed import KeyedTable
 from footfall.sources.scratch import Scratch
 from footfall.sources.table import Step, Table
 from footfall.streaming.runner import StreamingJob
@@ -26,7 +33,84 @@ _END_OF_INPUT = Step("end of input")
 _CLOCK_LEAD = timedelta(days=730_000)
 
 
-class PlatformAlerts(StreamingJob):
+class OrderedJob(StreamingJob):
+    """A job that keeps the events that it cannot place in ``untimely``, each with a ``reason``.
+
+    An event is ``early`` if its time is over ``max_lead`` ahead of the clock. It is not processed,
+    because it would make all later events ``late``. None suits history that is sorted by time.
+    """
+
+    def __init__(self, events: DataFrame, folder: str, max_lead: timedelta | None):
+        super().__init__(events, folder)
+        layout = columns(events.schema, reason=TEXT, month=DATE)
+        self.untimely = Table(self.spark, f"{folder}/untimely", layout, "month")
+        self.is_early = F.lit(False)
+        if max_lead is not None:
+            self.is_early = F.col("occurred_at") > F.current_timestamp() + max_lead
+
+    def late_rows(self) -> int:
+        return self.untimely.read().count()
+
+    def _set_aside(self, events: DataFrame, step: Step) -> None:
+        reason = F.when(F.col("is_early"), "early").otherwise("late")
+        marked = events.withColumns({"reason": reason, "month": month_of(F.current_timestamp())})
+        self.untimely.append(marked, step)
+        self.untimely.merge_small_folders()
+
+
+class WatermarkedJob(OrderedJob):
+    """Appends to ``table`` what a stateful query over ``timely`` events puts out.
+
+    Spark drops events behind the watermark without a word. So all events also travel past the
+    query, and those at or behind it are set aside, even if an open window could still take them.
+    """
+
+    table: Table
+
+    def __init__(self, events: DataFrame, folder: str, max_lead: timedelta | None):
+        super().__init__(events, folder, max_lead)
+        self.timely = events.where(~self.is_early)
+
+    @abstractmethod
+    def stateful(self) -> DataFrame:
+        """The query with the watermark."""
+
+    def finished(self, output: DataFrame) -> DataFrame:
+        """The rows for ``table`` that some output of the query gives."""
+        return output
+
+    def transform(self) -> DataFrame:
+        passing = self.source.select(F.struct("*", self.is_early.alias("is_early")).alias("event"))
+        return stack([self.stateful(), passing])
+
+    def commit(self, batch: DataFrame, step: Step, scratch: Scratch) -> None:
+        event = F.col("event")
+        is_late = F.unix_micros(event.occurred_at + _CLOCK_LEAD) <= self._watermark(step.number)
+        # The batch runs even if it was written before, so that Spark can save its state.
+        rows, found = scratch.save_and_measure(
+            batch.where(event.isNull() | event.is_early | is_late),
+            output=F.count_if(event.isNull()),
+            untimely=F.count(event),
+        )
+        if found["untimely"]:
+            self._set_aside(rows.where(event.isNotNull()).select("event.*"), step)
+        if found["output"]:
+            self.table.append(self.finished(rows.where(event.isNull())), step, arrange=False)
+            self.table.merge_small_folders()
+
+    def result(self) -> DataFrame:
+        """The rows written so far."""
+        return self.table.read().drop("month")
+
+    def _watermark(self, batch: int) -> int:
+        """The microsecond up to which a batch drops events: the watermark of the batch before."""
+        if batch == 0:
+            return 0
+        offsets = Folder(self.spark, self.checkpoint).read_text(f"offsets/{batch - 1}")
+        return json.loads(offsets.splitlines()[1])["batchWatermarkMs"] * 1000
+
+
+class PlatformAlerts(WatermarkedJob):
     """Appends an alert to ``table`` for each sliding window in which a platform's errors run high.
 
     The stream counts by session, so a hot session is combined on the map side. All sessions of a
@@ -43,35 +127,28 @@ class PlatformAlerts(StreamingJob):
         slide: timedelta = timedelta(minutes=15),
         min_errors: int = 3,
         lateness: timedelta = LATENESS,
+        max_lead: timedelta | None = LATENESS,
     ):
-        super().__init__(_with_clock(events, "clock", lateness), folder)
+        super().__init__(events, folder, max_lead)
+        clocked = _with_clock(self.timely, "clock", lateness)
         layout = (
             "platform string, window_start timestamp, total_events long, error_count long,"
             " error_rate_pct double"
         )
         self.table = Table(self.spark, f"{folder}/alerts", layout)
-        self._window = F.window("clock", _interval(length), _interval(slide))
+        window = F.window("clock", _interval(length), _interval(slide))
+        self._counts = clocked.groupBy(window, "session_id").agg(*errors.error_counts())
         self._sessions, self._users, self._min_errors = sessions, users, min_errors
 
-    def transform(self) -> DataFrame:
-        return self.source.groupBy(self._window, "session_id").agg(*errors.error_counts())
-
-    def commit(self, batch: DataFrame, step: Step, scratch: Scratch) -> None:
-        closed, measured = scratch.save_and_measure(batch, rows=F.count("*"))
-        if measured["rows"]:
-            self.table.append(self._alerts(closed), step, arrange=False)
+    def stateful(self) -> DataFrame:
+        return self._counts
 
     def finish(self) -> None:
-        still_open = self.open_groups(self.transform())
-        self.table.append(self._alerts(still_open), _END_OF_INPUT, arrange=False)
-
-    def result(self) -> DataFrame:
-        """The alerts written so far."""
-        return self.table.read()
+        self.table.append(self.finished(self.open_groups(self._counts)), _END_OF_INPUT)
 
-    def _alerts(self, per_session: DataFrame) -> DataFrame:
+    def finished(self, output: DataFrame) -> DataFrame:
         return (
-            with_owner(per_session, self._sessions, self._users)
+            with_owner(output, self._sessions, self._users)
             .groupBy("platform", (F.col("window.start") - _CLOCK_LEAD).alias("window_start"))
             .agg(*errors.summed_error_counts())
             .where(F.col("error_count") >= self._min_errors)
@@ -79,7 +156,7 @@ class PlatformAlerts(StreamingJob):
         )
 
 
-class Visits(StreamingJob):
+class Visits(WatermarkedJob):
     """Splits sessions into visits at pauses longer than ``gap``, and appends each finished one.
 
     Spark merges a session's events into visits inside each task before the shuffle, so a hot
@@ -92,34 +169,32 @@ class Visits(StreamingJob):
         folder: str,
         gap: timedelta = timedelta(minutes=30),
         lateness: timedelta = LATENESS,
+        max_lead: timedelta | None = LATENESS,
     ):
-        super().__init__(_with_clock(events, "clock", lateness), folder)
+        super().__init__(events, folder, max_lead)
+        clocked = _with_clock(self.timely, "clock", lateness)
         visit = F.session_window("clock", _interval(gap))
-        self._visits = self.source.groupBy(visit, "session_id").agg(
+        self._visits = clocked.groupBy(visit, "session_id").agg(
             F.min("occurred_at").alias("first_at"),
             F.max("occurred_at").alias("last_at"),
             F.count("*").alias("event_count"),
             F.count_if(is_type("purchase")).alias("purchase_count"),
             F.count_if(is_type("error")).alias("error_count"),
         )
-        self.table = Table(self.spark, f"{folder}/visits", self.transform().schema, "month")
+        layout = self.finished(self._visits).schema
+        self.table = Table(self.spark, f"{folder}/visits", layout, "month")
 
-    def transform(self) -> DataFrame:
-        return self._visits.drop("session_window").withColumn("month", month_of("first_at"))
-
-    def commit(self, batch: DataFrame, step: Step, scratch: Scratch) -> None:
-        _append_once(self.table, batch, step)
+    def stateful(self) -> DataFrame:
+        return self._visits
 
     def finish(self) -> None:
-        still_open = self.open_groups(self._visits)
-        self.table.append(still_open.withColumn("month", month_of("first_at")), _END_OF_INPUT)
+        self.table.append(self.finished(self.open_groups(self._visits)), _END_OF_INPUT)
 
-    def result(self) -> DataFrame:
-        """The visits finished so far."""
-        return self.table.read().drop("month")
+    def finished(self, output: DataFrame) -> DataFrame:
+        return output.drop("session_window").withColumn("month", month_of("first_at"))
 
 
-class FailingClicks(StreamingJob):
+class FailingClicks(WatermarkedJob):
     """Appends each pair of a click and an error that follows it on the same page within ``reach``.
 
     The join key includes a time bucket as long as the reach, and an error looks in its own bucket
@@ -133,11 +208,12 @@ class FailingClicks(StreamingJob):
         folder: str,
         reach: timedelta = timedelta(seconds=60),
         lateness: timedelta = LATENESS,
+        max_lead: timedelta | None = LATENESS,
     ):
-        super().__init__(events, folder)
+        super().__init__(events, folder, max_lead)
 
         def side(kind: str, detail: str, buckets: Column) -> DataFrame:
-            detailed = events.withColumn(detail, F.col(f"properties.{detail}"))
+            detailed = self.timely.withColumn(detail, F.col(f"properties.{detail}"))
             placed = having(detailed, kind, page=page_of("properties.page_url"))
             return _with_clock(placed, f"{kind}_clock", lateness).select(
                 F.col("event_id").alias(f"{kind}_id"),
@@ -163,23 +239,16 @@ class FailingClicks(StreamingJob):
         )
         self.table = Table(self.spark, f"{folder}/failing_clicks", self._pairs.schema, "month")
 
-    def transform(self) -> DataFrame:
+    def stateful(self) -> DataFrame:
         return self._pairs
 
-    def commit(self, batch: DataFrame, step: Step, scratch: Scratch) -> None:
-        _append_once(self.table, batch, step)
 
-    def result(self) -> DataFrame:
-        """The pairs found so far."""
-        return self.table.read().drop("month")
-
-
-class ErrorBursts(StreamingJob):
+class ErrorBursts(OrderedJob):
     """Keeps ``table`` at the runs of ``min_errors`` or more errors in a row within a session.
 
-    Events must arrive in order, those of one instant together. The runs that nothing has ended
-    yet wait in ``open_runs``. Per-key state in Spark would send all events of a hot session through
-    one task; with the state in a table, a micro-batch is split by time as any batch job is.
+    Events must arrive in order, those of one instant together; others are set aside. The runs that
+    nothing has ended yet wait in ``open_runs``, and a micro-batch writes only those of its own
+    sessions. Per-key state in Spark would send all events of a hot session through one task.
     """
 
     _RUN = (
@@ -187,37 +256,43 @@ class ErrorBursts(StreamingJob):
         " errors long"
     )
 
-    def __init__(self, events: DataFrame, folder: str, min_errors: int = 3):
-        super().__init__(events, folder)
-        self.table = Table(self.spark, f"{folder}/bursts", f"{self._RUN}, month date", "month")
-        self.open_runs = Table(self.spark, f"{folder}/open_runs", self._RUN)
+    def __init__(
+        self,
+        events: DataFrame,
+        folder: str,
+        min_errors: int = 3,
+        max_lead: timedelta | None = LATENESS,
+    ):
+        super().__init__(events, folder, max_lead)
+        first_event = ["first_event_id", "first_at"]
+        self.table = KeyedTable(self.spark, f"{folder}/bursts", self._RUN, first_event)
+        self.open_runs = KeyedTable(self.spark, f"{folder}/open_runs", self._RUN, ["session_id"])
         self._min_errors = min_errors
 
     def transform(self) -> DataFrame:
-        return self.source.select("session_id", "occurred_at", "event_id", "event_type")
+        return self.source.withColumn("is_early", self.is_early)
 
     def commit(self, batch: DataFrame, step: Step, scratch: Scratch) -> None:
         # The open runs are committed last, so a retry starts from the same ones.
-        if self.open_runs.has(step):
+        if self.open_runs.table.has(step):
             return
-        runs = scratch.save(errors.error_runs(batch, self.open_runs.read()))
-        bursts = runs.where(F.col("errors") >= self._min_errors)
-        self.table.upsert(
-            bursts.withColumn("month", month_of("first_at")), ["first_event_id", "first_at"]
+        time, reached = F.unix_micros("occurred_at"), self.open_runs.table.note("reached")
+        in_order = ~F.col("is_early") & (time > reached if reached is not None else True)
+        events, seen = scratch.save_and_measure(
+            batch, untimely=F.count_if(~in_order), reached=F.max(F.when(in_order, time))
         )
-        self.open_runs.replace(runs.where("is_open"), step=step, arrange=False)
+        if seen["untimely"]:
+            self._set_aside(events.where(~in_order), step)
+        events = events.where(in_order)
+        runs = scratch.save(errors.error_runs(events, self.open_runs.read(events)))
+        self.table.put(runs.where(F.col("errors") >= self._min_errors), step)
+        last = runs.groupBy("session_id").agg(F.max_by(F.struct("*"), "is_open").alias("run"))
+        last = last.select("run.*", (~F.col("run.is_open")).alias("removed"))
+        self.open_runs.put(last, step, reached=seen["reached"])
 
     def result(self) -> DataFrame:
         """The bursts so far, those that may still grow included."""
-        return self.table.read().drop("month")
-
-
-def _append_once(table: Table, batch: DataFrame, step: Step) -> None:
-    """A stateful batch must run even if it was written before, so that Spark can save its state."""
-    if table.has(step):
-        batch.write.format("noop").mode("append").save()
-    else:
-        table.append(batch, step, arrange=False)
+        return self.table.read()
 
 
 def _with_clock(events: DataFrame, name: str, lateness: timedelta) -> DataFrame:

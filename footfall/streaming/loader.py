@@ -99,6 +99,9 @@ class Loader(StreamingJob):
         with self.store.lease.waiting():
             result = ingest(self.store, batch, scratch, self.name)
             self.store.ledger.append(self._account(result.outcomes, step), step, arrange=False)
+            store = self.store
+            for table in (store.events, store.dead_letters, store.ledger, store.known_files):
+                table.merge_small_folders()
         self.totals.batches += 1
         self.totals.records += result.records
         self.totals.stored_events += result.stored

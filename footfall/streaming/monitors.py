@@ -12,7 +12,9 @@ from footfall.operators.frames import stack
 from footfall.operators.traffic import hourly_counts
 from footfall.plans import rollup
 from footfall.schema import DATE, EVENT_KEY, columns
+from footfall.sources.keyed import KeyedTable
 from footfall.sources.scratch import Scratch
+from footfall.sources.store import events_in, hours_touched
 from footfall.sources.table import Step, Table
 from footfall.streaming.runner import StreamingJob
 
@@ -65,27 +67,20 @@ class ErrorWatchlist(StreamingJob):
     """Keeps ``watchlist`` at the users whose error rate, over all events so far, is high.
 
     Each micro-batch is counted per session before it meets the sessions and users, which a join
-    inside the stream would not allow, and is then added to the users' ``totals``. Only the hash
-    buckets of users with new events are rewritten, in both tables.
+    inside the stream would not allow, and is then added to the users' ``totals``. Only the rows of
+    users with new events are written, to either table.
     """
 
     _LAYOUT = (
         "user_id string, platform string, total_events long, error_count long,"
-        " error_rate_pct double, last_error_at timestamp, bucket int"
+        " error_rate_pct double, last_error_at timestamp"
     )
 
-    def __init__(
-        self,
-        events: DataFrame,
-        sessions: DataFrame,
-        users: DataFrame,
-        folder: str,
-        buckets: int = 8,
-    ):
+    def __init__(self, events: DataFrame, sessions: DataFrame, users: DataFrame, folder: str):
         super().__init__(events, folder)
-        self.totals = Table(self.spark, f"{folder}/user_totals", self._LAYOUT, "bucket")
-        self.watchlist = Table(self.spark, f"{folder}/watchlist", self._LAYOUT, "bucket")
-        self._sessions, self._users, self._buckets = sessions, users, buckets
+        self.totals = KeyedTable(self.spark, f"{folder}/user_totals", self._LAYOUT, ["user_id"])
+        self.watchlist = KeyedTable(self.spark, f"{folder}/watchlist", self._LAYOUT, ["user_id"])
+        self._sessions, self._users = sessions, users
 
     def transform(self) -> DataFrame:
         return self.source.select("session_id", "event_type", "occurred_at")
@@ -94,24 +89,18 @@ class ErrorWatchlist(StreamingJob):
         last_error = F.max(F.when(is_type("error"), F.col("occurred_at"))).alias("last_error_at")
         per_session = batch.groupBy("session_id").agg(*errors.error_counts(), last_error)
         owned = with_owner(scratch.save(per_session), self._sessions, self._users)
-        added, touched = scratch.save_and_measure(
-            self._per_user(owned), buckets=F.collect_set("bucket")
-        )
-        buckets = touched["buckets"]
-        totals = self._per_user(stack([self.totals.read(buckets), added]))
-        self.totals.replace(totals, buckets, step)
-        is_high = F.col("error_rate_pct") >= errors.HIGH_ERROR_RATE
-        self.watchlist.replace(self.totals.read(buckets).where(is_high), buckets, step)
+        added = scratch.save(self._per_user(owned))
+        self.totals.put(self._per_user(stack([self.totals.read(added), added])), step)
+        is_low = F.col("error_rate_pct") < errors.HIGH_ERROR_RATE
+        self.watchlist.put(self.totals.read(added).withColumn("removed", is_low), step)
 
     def result(self) -> DataFrame:
         """The users who are on the list now."""
-        return self.watchlist.read().drop("bucket")
+        return self.watchlist.read()
 
     def _per_user(self, counts: DataFrame) -> DataFrame:
         return counts.groupBy("user_id", "platform").agg(
-            *errors.summed_error_counts(),
-            F.max("last_error_at").alias("last_error_at"),
-            F.pmod(F.hash("user_id"), F.lit(self._buckets)).alias("bucket"),
+            *errors.summed_error_counts(), F.max("last_error_at").alias("last_error_at")
         )
 
 
@@ -133,9 +122,10 @@ class FirstSightings(StreamingJob):
 
     def commit(self, batch: DataFrame, step: Step, scratch: Scratch) -> None:
         firsts, touched = scratch.save_and_measure(
-            first_of_key(batch, EVENT_KEY, *self._order), months=F.collect_set("event_month")
+            first_of_key(batch, EVENT_KEY, *self._order), hours=hours_touched()
         )
-        self.table.append(absent_from(firsts, self.table.read(touched["months"]), EVENT_KEY))
+        self.table.append(absent_from(firsts, events_in(self.table, touched["hours"]), EVENT_KEY))
+        self.table.merge_small_folders()
 
     def result(self) -> DataFrame:
         """The events passed on so far."""

@@ -47,8 +47,8 @@ class Replay:
         """Run a job to the end. It stops after each delivery and resumes from its checkpoint."""
         while self.deliver():
             job.drain()
-        if job.late_rows:
-            raise RuntimeError("the job lost late rows; it needs deliveries in order of time")
+        if job.late_rows():
+            raise RuntimeError("the job met late rows; it needs deliveries in order of time")
         job.finish()
         return job
 

@@ -3,10 +3,11 @@
 from uuid import uuid4
 
 import pytest
+from pyspark.sql import functions as F
 
 from footfall import Store, cli, schema
 from footfall.sources.jdbc import TABLES, Database
-from tests.rows import bag, frame, record, session, user, write_dataset
+from tests.rows import at, bag, frame, record, session, user, write_dataset
 
 
 @pytest.fixture
@@ -38,7 +39,9 @@ def test_from_an_empty_folder_to_reports_and_recovered_letters(footfall, store,
 def test_upkeep_lists_the_folders_of_earlier_runs(footfall, store):
     assert footfall("seed", "--events", 300) == "300 events added\n"
     assert footfall("compact") == "" and footfall("unused") == ""
-    assert footfall("expire", "2026-02-15") == "expired: 2026-01-01\n"
+    expired, warning, folder = footfall("expire", "2026-02-15", "--wait").splitlines()
+    assert expired == "expired: 2026-01-01" and warning.startswith("no storage was freed")
+    assert footfall("unused") == f"{folder}\n"
     assert [path.rpartition("/")[2] for path in footfall("unused").split()] == [
         "event_month=2026-01-01"
     ]
@@ -57,12 +60,19 @@ def test_a_store_survives_a_trip_through_a_database(spark, footfall, store, awkw
     footfall("import", awkward_dir)
     footfall("to-database", url)
     footfall("from-database", url, root=copy.root.path)
-    for name, (layout, _) in TABLES.items():
+    for name, (layout, *_) in TABLES.items():
         before, after = (bag(s.tables[name].read(), *layout.names) for s in (store, copy))
         assert after == before
 
-    users = frame(spark, [user(99)], schema.USERS)
-    with pytest.raises(Exception, match="already exists"):
-        Database(url).write("users", users)
-    Database(url).write("users", users, append=True)
-    assert Database(url).read(spark, "users").count() == store.users.read().count() + 1
+    nothing = f"added: {dict.fromkeys(TABLES, 0)}\n"
+    assert footfall("to-database", url, "--connections", 2) == nothing
+    assert Database(url).write("users", frame(spark, [user(1), user(99)], schema.USERS)) == 1
+    assert footfall("from-database", url, root=copy.root.path) == nothing.replace("0", "1", 1)
+
+
+def test_one_ancient_row_does_not_skew_a_database_read(spark):
+    database = Database(f"jdbc:derby:memory:{uuid4().hex};create=true", connections=4, batch_size=9)
+    rows = [user(n, created_at=at(minutes=n) if n else at(days=-20_000)) for n in range(400)]
+    database.write("users", frame(spark, rows, schema.USERS))
+    tasks = bag(database.read(spark, "users").select(F.spark_partition_id()))
+    assert tasks.total() == 400 and max(tasks.values()) <= 200

@@ -1,5 +1,7 @@
 """Batch loads: what they write, what they refuse, and that a rerun loses and doubles nothing."""
 
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -74,6 +76,30 @@ def test_users_are_inserted_once_and_never_updated(spark, store):
     ]
 
 
+def test_two_loads_under_one_id_keep_the_rejects_of_both(spark, store):
+    for number in (1, 2, 2):
+        offered = frame(spark, [user(number, row_id=1, platform="tv")], schema.NEW_USERS)
+        assert load_users(store, offered, NOW, "today") == LoadCounts(1, 1, 0)
+    assert listed(store.rejected_users.read(), "user_id") == [(uid(1),), (uid(2),)]
+
+
+def test_a_drill_that_never_stops_its_job_fails(store):
+    with pytest.raises(RuntimeError, match="was to be stopped"), stopping_after(store):
+        pass
+
+
+def test_the_summary_catches_up_after_a_stop_and_leaves_other_months_alone(spark, store):
+    with_one_account(store).import_tables(events=frame(spark, [event(1, time=utc(2026, 1, 5))]))
+    january = store.keep_summary().summary.read().inputFiles()
+    feed = feed_of(spark, [record(), record()])
+    with stopping_after(store, store.events) as doomed:
+        ingest.ingest(doomed, feed, Scratch(spark))
+    assert store.summary.read().count() == 1
+    ingest.ingest(store, feed, Scratch(spark))
+    assert bag(store.summary.read().drop("month")) == bag(hourly_counts(store.events.read()))
+    assert store.summary.read(["2026-01-01"]).inputFiles() == january
+
+
 def test_a_session_needs_a_stored_user(spark, store):
     rows = [session(2, owner=9, row_id=1), session(2, row_id=2), session(3, row_id=3, user_id=None)]
     load_sessions(with_one_account(store), frame(spark, rows, schema.NEW_SESSIONS), NOW, "a")
@@ -101,13 +127,13 @@ def test_a_backfill_that_is_broken_off_is_completed(spark, store):
     assert listed(store.rejected_events.read(), "reason") == [(reason,) for reason in reasons]
 
 
-def test_the_nightly_load_waits_its_turn_and_resumes(spark, store):
+def test_the_nightly_load_runs_once_at_a_time_and_resumes(spark, store):
     inputs = (
         frame(spark, [user(1, row_id=1)], schema.NEW_USERS),
         frame(spark, [session(1, row_id=1)], schema.NEW_SESSIONS),
         frame(spark, [event(1) | {"batch_id": 1}], schema.BACKFILL),
     )
-    with Store(spark, store.root.path).lease, pytest.raises(StoreBusy):
+    with Store(spark, store.root.path).job_lease("nightly"), pytest.raises(StoreBusy):
         backfill.run_nightly(store, *inputs, NOW)
     with stopping_after(store, store.users) as doomed:
         backfill.run_nightly(doomed, *inputs, NOW)
@@ -219,10 +245,11 @@ def test_counts_from_the_summary_are_exact_for_any_range(spark, tmp_path):
         assert bag(summed) == bag(type_counts(events, *bounds))
 
 
-def test_text_records_keep_their_lines_however_files_are_split(spark, store, tmp_path):
-    texts = [text or "" for text, _ in OUTCOMES]
-    (tmp_path / "feed.jsonl").write_text("\n".join(texts) + "\n")
+def test_text_records_keep_their_lines_however_files_are_split_or_touched(spark, store, tmp_path):
+    texts = [text or "{\r}{" for text, _ in OUTCOMES]
+    (tmp_path / "feed.jsonl").write_text("\ufeff" + "\r\n".join(texts) + "\n \t\n")
     for split_bytes, written in (("200", 5), ("1MB", 0)):
+        os.utime(tmp_path / "feed.jsonl", (10**9 + written,) * 2)
         session = spark.newSession()
         session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
         same_store = with_one_account(Store(session, store.root.path))
@@ -248,6 +275,8 @@ def test_reports_replace_the_ones_before(spark, store):
     publish.publish_reports(frame(spark, [event(1), event(2, "click")]), *accounts, folder)
     reports = publish.publish_reports(frame(spark, [event(3, "error")]), *accounts, folder)
     assert store.root.folders("reports") == list(reports)
+    for name, path in publish.current_paths(spark, folder).items():
+        assert [spark.read.parquet(p).count() for p in (path, f"{folder}/{name}")] == [1, 1]
     assert listed(publish.overview(reports)) == [
         ("hour", "error", "2026-04-20 12", 1, None),
         ("type", "error", "all", 1, 100.0),

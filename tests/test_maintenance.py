@@ -51,6 +51,13 @@ def test_compaction_aims_at_the_target_size(filled):
     assert file_counts(filled) == [2, 4, 4, 4]
 
 
+def test_compaction_splits_a_file_that_is_too_large(filled):
+    maintenance.compact_months(filled, utc(2026, 2, 1))
+    (size,) = filled.events.file_sizes()[MONTHS[0]]
+    maintenance.compact_months(filled, utc(2026, 2, 1), target_bytes=size // 2 + 1)
+    assert file_counts(filled) == [2, 4, 4, 4]
+
+
 def test_a_month_that_does_not_verify_keeps_its_old_files(filled, monkeypatch):
     write = filled.events.replace
 

@@ -189,6 +189,29 @@ def test_a_replay_out_of_order_does_not_pass_unnoticed(spark, tmp_path):
         replay.play(detectors.Visits(replay.stream(), str(tmp_path / "job")))
 
 
+def test_a_wild_clock_makes_no_event_late_and_a_late_event_is_kept(spark, tmp_path):
+    parts = [event(1), event(2, time=utc(2236, 1, 1))], [event(3)], [event(4, time=at(days=-1))]
+    replay = replay_of(spark, tmp_path, *parts)
+    job = detectors.Visits(replay.stream(), str(tmp_path / "job"))
+    query = job.start()
+    while replay.deliver():
+        query.processAllAvailable()
+    query.stop()
+    job.finish()
+    assert listed(job.result(), "event_count") == [(2,)]
+    set_aside = listed(job.untimely.read(), "event_id", "reason")
+    assert set_aside == [(uid(2), "early"), (uid(4), "late")]
+
+
+def test_bursts_report_events_that_are_out_of_order(spark, tmp_path):
+    burst = [event(number, "error", at(minutes=number)) for number in range(3)]
+    replay = replay_of(spark, tmp_path, burst, [event(9, "click", at(seconds=90))])
+    job = detectors.ErrorBursts(replay.stream(), str(tmp_path / "job"))
+    with pytest.raises(RuntimeError, match="late rows"):
+        replay.play(job)
+    assert listed(job.untimely.read(), "event_id", "reason") == [(uid(9), "late")]
+
+
 def test_events_from_before_1970_are_not_late(spark, tmp_path):
     unset = utc(1969, 12, 31, 15)
     replay = replay_of(spark, tmp_path, [event(1, time=unset), event(2)])

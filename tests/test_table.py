@@ -1,6 +1,7 @@
 """Atomic tables, the writers' lease and scratch space."""
 
 import os
+import threading
 import time
 from datetime import timedelta
 from pathlib import Path
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 
 from footfall.operators.frames import literal_rows
 from footfall.sources.files import Folder
-from footfall.sources.lease import Lease, StoreBusy
+from footfall.sources.keyed import KeyedTable
+from footfall.sources.lease import Lease, LeaseLost, StoreBusy
 from footfall.sources.scratch import Scratch, shared_folder
-from footfall.sources.table import Step, Table
+from footfall.sources.table import MERGE_FANOUT, Step, Table
 from tests.rows import listed
 
 LAYOUT = "key long, value string, part string"
@@ -114,6 +116,62 @@ def test_a_live_lease_is_renewed_and_a_dead_one_runs_out(spark, tmp_path):
     assert os.listdir(tmp_path) == ["left-by-a-killed-job"]
 
 
+def test_a_job_that_waits_goes_before_one_that_comes_back_at_once(spark, tmp_path):
+    busy, patient = (Lease(Folder(spark, str(tmp_path))) for _ in range(2))
+    turns = []
+
+    def take_turn(lease):
+        with lease.waiting(pause=0.05):
+            turns.append(lease)
+
+    with busy:
+        waiter = threading.Thread(target=take_turn, args=[patient])
+        waiter.start()
+        while not any(tmp_path.glob("waiting-*")):
+            time.sleep(0.01)
+    take_turn(busy)
+    waiter.join()
+    assert turns == [patient, busy]
+
+
+def test_a_lost_lease_stops_the_commit(spark, rows, tmp_path, monkeypatch):
+    def fail(*arguments):
+        raise OSError("the storage is away")
+
+    folder = Folder(spark, str(tmp_path / "lease"))
+    lease = Lease(folder, timedelta(seconds=0.3))
+    table = Table(spark, str(tmp_path / "table"), LAYOUT, before_commit=lease.check)
+    with pytest.raises(LeaseLost), lease:
+        monkeypatch.setattr(folder, "write_text", fail)
+        time.sleep(0.4)
+        table.append(rows((1, "a", "x")))
+    assert listed(table.read()) == []
+
+
+def test_many_small_appends_leave_few_folders(open_table, rows):
+    table, appended = open_table(), [(n, "a", "x") for n in range(2 * MERGE_FANOUT + 1)]
+    for row in appended:
+        table.append(rows(row), arrange=False)
+        table.merge_small_folders()
+        assert len(table.folders()["x"]) < MERGE_FANOUT
+    assert listed(table.read()) == appended
+
+
+def test_a_change_of_few_keys_writes_few_rows(spark, tmp_path):
+    def values(count, value):
+        return spark.range(count).select(F.col("id").alias("key"), F.lit(value).alias("value"))
+
+    keyed = KeyedTable(spark, str(tmp_path), "key long, value string", ["key"])
+    keyed.put(values(100_000, "old"), Step("a", 0))
+    first_files = set(keyed.table.read().inputFiles())
+    for _ in range(2):
+        keyed.put(values(10, "new").withColumn("removed", F.col("key") < 3), Step("a", 1))
+    assert spark.read.parquet(*set(keyed.table.read().inputFiles()) - first_files).count() == 10
+    assert listed(keyed.read().groupBy("value").count()) == [("new", 7), ("old", 99_990)]
+    keyed.put(values(100_000, "last"), Step("a", 2))
+    assert listed(keyed.table.read().groupBy("value").count()) == [("last", 100_000)]
+
+
 def test_scratch_lies_in_the_shared_folder_and_removes_only_itself(spark, rows):
     kept = Scratch(spark).save(rows((1, "a", "x")))
     with Scratch(spark) as scratch:

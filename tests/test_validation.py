@@ -149,6 +149,35 @@ def test_long_texts_are_checked_to_their_end(spark):
     assert [values.get("message") for _, values, _ in results] == [message, message, None]
 
 
+DEEP = "[" * 1100 + '{"a": "]"}' + "]" * 1100
+OUTSIZE_MEMBERS = [
+    '"a": 1, "\\ud83d": 2',
+    '"url": {"a": 1, "\\udc00": 2}, "\\\\ud83d": 1',
+    f'"x": {DEEP}, "y": {{"z": []}}, "duration_ms": 1e2',
+    f'"referrer": {DEEP}',
+    *(f'"x": {DEEP.replace(*damage, 1)}' for damage in [("]]", "]"), ("]]", "]}"), (":", ",")]),
+    f'"x": {DEEP}}}, {{"y": 1',
+    f'"x": {DEEP}, "open',
+    f'"x": {"7" * 1100}',
+    f'"x": 0{"7" * 1100}',
+    *(f'"duration_ms": 12.{"0" * 1100}{last}' for last in "01"),
+    f'"referrer": "{"7" * 1100 + DEEP[:1100]}"',
+    *(f'"{"k" * 60_000}{end}" : 1' for end in ("", "\\q")),
+]
+
+
+def test_nothing_that_json_allows_stops_or_spoils_a_record(spark):
+    page_view = record("page_view", url="/")[:-1] + ","
+    texts = [f"{start}{members}}}" for members in OUTSIZE_MEMBERS for start in ("{", page_view)]
+    results = assert_agrees_with_plain_rules(spark, texts)
+    assert sum(reasons is None for *_, reasons in results) == 6
+
+    rows = [event(n) | {"properties": text} for n, text in enumerate(texts)]
+    expected = [row | {"properties": plain.stored_properties(row["properties"])} for row in rows]
+    assert bag(unpack(frame(spark, rows, schema.PACKED_EVENTS))) == bag(expected)
+    assert feed_quality.schema_drift(frame(spark, deliveries(texts), schema.FEED)).collect()
+
+
 def test_stored_properties_convert_nothing(spark):
     names = ("url", "duration_ms", "amount")
     texts = [f'{{"{name}": {value}}}' for name in names for value in VALUES]
@@ -213,6 +242,9 @@ def test_dead_letters_match_as_json_values(spark):
     texts = [None, "", "{", "1 2", *spellings, "0." + "0" * 37 + "1", '[1.0,"1e42"]']
     texts += [f'{{"b": [{value}, null], "a": {{"y": 1, "x": 2}}}}' for value in spellings]
     texts += [f'{{"a":0,"\\u0061":{{"x":2.0,"y":1}},\n"b":[{value},null]}}' for value in spellings]
+    halves = ["\\ud83d", "\\uD83D", "\\ud83e", "?", "\\ufffd", "\ufffd", "\ufffdd83d", "\\\\ud83d"]
+    texts += [f'{{"a": "{half}", "{half}": 1}}' for half in halves]
+    texts += ["[" + "[0]," * 600 + f"[{last}]]" for last in (1, 2)]
     feed = deliveries(texts)
     letters = [row | {"id": row["feed_seq"], "error_message": ""} for row in feed]
     matched = feed_quality.match_dead_letters(
