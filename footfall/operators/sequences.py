@@ -3,8 +3,11 @@
 A window over ``session_id`` would sort all events of a crawler's session in a single task. Here
 each session is cut into time slices, and events are shuffled once, by slice. One window runs inside
 each slice. A second runs over one summary row per slice, and supplies what the slices before held.
+A slice that holds more events than a task should is cut further, inside one instant if need be.
 """
 
+import json
+from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import timedelta
@@ -18,6 +21,9 @@ from footfall.operators.frames import shared
 
 SLICE = timedelta(minutes=10)
 
+# Events are sampled at this many per task, and a slice with as many is cut at each of them.
+_CUTS_PER_TASK = 4
+
 # How two results of each aggregate make one. A null stands for no events.
 _COMBINE = {F.min: F.least, F.max: F.greatest, F.sum: lambda a, b: F.coalesce(a + b, a, b)}
 
@@ -42,50 +48,95 @@ def positioned(*values: Column | str) -> Column:
 
 def look_back(events: DataFrame, width: timedelta = SLICE, **measures: Running) -> DataFrame:
     """Add the named measures over each event's earlier events. They are null if there are none."""
-    return _accumulate(events, F.unix_micros("occurred_at"), F.asc("event_id"), width, measures)
+    return _accumulate(events, 1, width, measures)
 
 
 def look_ahead(events: DataFrame, width: timedelta = SLICE, **measures: Running) -> DataFrame:
     """Add the named measures over each event's later events. They are null if there are none."""
-    return _accumulate(events, -F.unix_micros("occurred_at"), F.desc("event_id"), width, measures)
+    return _accumulate(events, -1, width, measures)
 
 
 def _accumulate(
-    events: DataFrame,
-    clock: Column,
-    tie_break: Column,
-    width: timedelta,
-    measures: dict[str, Running],
+    events: DataFrame, direction: int, width: timedelta, measures: dict[str, Running]
 ) -> DataFrame:
-    keys, start = ["session_id", "_slice"], Window.unboundedPreceding
-    sliced = events.withColumn("_slice", clock - F.pmod(clock, F.lit(micros(width))))
+    keys, start = ["session_id", "_slice", "_piece"], Window.unboundedPreceding
     # The join below would add this filter to one branch only, and so split the shuffle in two.
-    rows = shared(sliced.where(F.col("session_id").isNotNull()).repartition(*keys), *keys)
+    events = events.where(F.col("session_id").isNotNull())
+    clocked = events.withColumn("_clock", direction * F.unix_micros("occurred_at"))
+    rows = shared(_sliced(clocked, width).repartition(*keys), *keys)
+
+    session, inside = Window.partitionBy("session_id"), Window.partitionBy(*keys)
+    tie_break = F.asc("event_id") if direction > 0 else F.desc("event_id")
+    is_piece = F.col("_piece") > 0
+
+    def from_other_slices(name: str, measure: Running) -> Column:
+        total, by_time = measure.aggregate(name), session.orderBy("_slice")
+        if measure.ties == "by_id":
+            in_order = session.orderBy("_slice", direction * F.col("_piece"))
+            return total.over(in_order.rowsBetween(start, -1))
+        earlier = total.over(by_time.rangeBetween(start, -1))
+        if measure.ties == "ignored":
+            return earlier
+        return F.when(is_piece, total.over(by_time.rangeBetween(start, 0))).otherwise(earlier)
+
+    def from_own_slice(measure: Running) -> Column:
+        total, by_time = measure.aggregate(measure.value), inside.orderBy("_clock")
+        if measure.ties == "by_id":
+            return total.over(inside.orderBy("_clock", tie_break).rowsBetween(start, -1))
+        if measure.ties == "ignored":
+            return total.over(by_time.rangeBetween(start, -1))
+        return F.when(~is_piece, total.over(by_time.rangeBetween(start, 0)))
 
-    earlier_slices = Window.partitionBy("session_id").orderBy("_slice").rowsBetween(start, -1)
     carried = {f"_carried_{name}": measure for name, measure in measures.items()}
     carries = (
         rows.groupBy(*keys)
         .agg(*(m.aggregate(m.value).alias(name) for name, m in carried.items()))
-        .withColumns({name: m.aggregate(name).over(earlier_slices) for name, m in carried.items()})
+        .withColumns({name: from_other_slices(name, m) for name, m in carried.items()})
         .dropna(how="all", subset=list(carried))
     )
-
-    inside = Window.partitionBy(*keys)
-    frames = {
-        "by_id": inside.orderBy("_clock", tie_break).rowsBetween(start, -1),
-        "counted": inside.orderBy("_clock").rangeBetween(start, 0),
-        "ignored": inside.orderBy("_clock").rangeBetween(start, -1),
-    }
-    own = {name: m.aggregate(m.value).over(frames[m.ties]) for name, m in measures.items()}
     whole = {
         name: _COMBINE[m.aggregate](F.col(name), F.col(f"_carried_{name}"))
         for name, m in measures.items()
     }
     return (
-        rows.withColumn("_clock", clock)
-        .withColumns(own)
+        rows.withColumns({name: from_own_slice(m) for name, m in measures.items()})
         .join(carries, keys, "left")
         .withColumns(whole)
-        .drop("_clock", "_slice", *carried)
+        .drop("_clock", "_slice", "_piece", *carried)
+    )
+
+
+def _sliced(events: DataFrame, width: timedelta) -> DataFrame:
+    """Add the first ``_clock`` of each event's ``_slice``, and its ``_piece`` of that slice.
+
+    An instant that holds a cut is a slice of its own, and only such a slice has pieces above 0.
+    """
+    clock, place = F.col("_clock"), ("session_id", "_clock", "event_id")
+    found = _cuts(events.select(*place).dropna(), width)
+    layout = "array<struct<session_id: string, _clock: long, event_id: string>>"
+    cuts = F.from_json(F.lit(json.dumps([dict(zip(place, cut)) for cut in found])), layout)
+
+    # A binary search for the number of cuts up to each event.
+    rank, events = F.col("_rank"), events.withColumn("_rank", F.lit(0))
+    for step in (1 << bit for bit in reversed(range(len(found).bit_length()))):
+        passed = F.get(cuts, rank + step - 1) <= F.struct(*place)
+        events = events.withColumn("_rank", rank + F.when(passed, step).otherwise(0))
+    last, following = (
+        F.when(cut["session_id"] == F.col("session_id"), cut["_clock"])
+        for cut in (F.get(cuts, rank - 1), F.get(cuts, rank))
     )
+    is_cut = clock.eqNullSafe(last) | clock.eqNullSafe(following)
+    begin = F.greatest(clock - F.pmod(clock, F.lit(micros(width))), last + 1)
+    begin = F.when(is_cut, clock).otherwise(begin)
+    piece = F.when(is_cut, rank + 1).otherwise(0)
+    return events.withColumns({"_slice": F.zeroifnull(begin), "_piece": piece}).drop("_rank")
+
+
+def _cuts(places: DataFrame, width: timedelta) -> list[tuple]:
+    """Sorted events at which to cut crowded slices. There are a few per task at most."""
+    tasks = int(places.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spacing = places.count() // (tasks * _CUTS_PER_TASK) + 1
+    sample = places.where(F.xxhash64(*places.columns) % spacing == 0).distinct().collect()
+    slices = [(session, clock // micros(width)) for session, clock, _ in sample]
+    sizes = Counter(slices)
+    return sorted(tuple(cut) for cut, own in zip(sample, slices) if sizes[own] >= _CUTS_PER_TASK)

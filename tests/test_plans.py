@@ -18,8 +18,8 @@ from footfall.queries import errors as error_queries
 from footfall.queries.setting import NOW, utc, working_store
 from footfall.queries.traffic import LOOKBACKS
 from footfall.sources.scratch import Scratch
-from footfall.sources.store import as_stored
-from tests.rows import bag
+from footfall.sources.store import as_stored, events_in, hours_touched
+from tests.rows import bag, uid
 
 REPORTS = [
     query
@@ -87,6 +87,31 @@ def test_a_range_that_ends_with_a_month_does_not_open_the_next(filled):
     assert "<= 2026-02-01" in scan_detail(plan, "PartitionFilters")
 
 
+@pytest.mark.parametrize(
+    ("condition", "months"),
+    [
+        ("occurred_at >= '2026-02-01' AND '2026-03-01' > occurred_at", [2]),
+        ("occurred_at < '2026-01-09' OR occurred_at BETWEEN '2026-03' AND '2026-04'", [1, 3, 4]),
+        ("occurred_at < '2026-01-09' OR event_type = 'error'", [1, 2, 3, 4]),
+        ("occurred_at < '2026-01-09' AND 9000 < (SELECT count(*) FROM events)", [1, 2, 3, 4]),
+        ("occurred_at < '2020-01-01'", []),
+    ],
+)
+def test_sql_opens_only_the_months_that_its_times_allow(spark, filled, condition, months):
+    query = f"SELECT count(*) FROM events WHERE {condition}"
+    answer = filled.sql(query)
+    assert {int(re.search(r"=2026-(\d+)", path)[1]) for path in answer.inputFiles()} == set(months)
+    assert bag(answer) == bag(spark.sql(query))
+
+
+def test_a_small_batch_looks_at_few_stored_keys(filled):
+    stored = filled.events.read()
+    batch = stored.orderBy("event_id").limit(30)
+    near = events_in(filled.events, batch.agg(hours_touched()).first()[0])
+    assert batch.exceptAll(near).isEmpty() and near.count() < 0.05 * stored.count()
+    assert "Or(" in scan_detail(plan_of(near), "PushedFilters")
+
+
 def test_the_store_reads_and_filters_single_properties(filled):
     home = filled.events.read().where(properties_contain('{"url": "/home"}')).select("event_id")
     assert "(properties.url,/home)" in scan_detail(plan_of(home), "PushedFilters")
@@ -165,8 +190,20 @@ def test_sliced_windows_spread_a_hot_session_and_shuffle_events_once(skewed):
     assert sorted(shuffles) == of_summaries + of_events
 
 
-def test_sliced_windows_equal_plain_ones(spark, awkward_dir):
+def test_sliced_windows_spread_a_session_whose_clock_is_stuck(skewed):
+    stuck = F.when(F.col("event_no") % 3 == 0, NOW).otherwise(F.col("occurred_at"))
+    counted = look_back(skewed[0].withColumn("occurred_at", stuck), before=Running(F.sum, F.lit(1)))
+    assert largest_task_share(counted) < 0.15
+
+
+@pytest.mark.parametrize("burst", [0, 1, 200], ids=["spread", "one instant", "a few instants"])
+def test_sliced_windows_equal_plain_ones(spark, awkward_dir, burst):
     rows = Dataset(spark, awkward_dir).packed_events.drop("properties")
+    if burst:
+        crowded = F.timestamp_micros(F.hash("event_id") % burst)
+        time = F.when(F.col("session_id") == uid(0), crowded).otherwise(F.col("occurred_at"))
+        moved = rows.withColumn("occurred_at", time).dropDuplicates(EVENT_RULES.key)
+        rows = Scratch(spark).save(moved)
     value = F.when(events.is_type("click"), F.hash("event_id"))
     session, start = Window.partitionBy("session_id"), Window.unboundedPreceding
     for look, direction in ((look_back, F.asc), (look_ahead, F.desc)):
