@@ -74,8 +74,21 @@ def user_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None
 def anomalous_users(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """All users with events, the most unusual in pace, paths, errors or spending first."""
     data = Dataset(spark, data_dir)
+    return _by_oddity(data, data.events, out_dir)
+
+
+def anomalous_watched_users(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """The same ranking from the second collector's events, which show what the store's do not."""
+    data = Dataset(spark, data_dir)
+    return _by_oddity(data, data.watched_events, out_dir)
+
+
+def _by_oddity(data: Dataset, events: DataFrame, out_dir: str | None) -> DataFrame:
+    spark = data.spark
     scratch, out_dir = _folders(spark, out_dir)
-    behaviour = scratch.save(anomalies.describe_behaviour(data.events, data.sessions, data.users))
+    behaviour = scratch.save(anomalies.describe_behaviour(events, data.sessions, data.users))
     anomalies.fit_normal(behaviour).write.parquet(f"{out_dir}/normal")
     scored = anomalies.score_users(behaviour, spark.read.parquet(f"{out_dir}/normal"))
     return scored.orderBy(F.desc("score"), "user_id")

@@ -220,3 +220,11 @@ def test_models_give_finite_numbers_on_any_data(spark, request, query, folder):
     result = query(spark, request.getfixturevalue(folder)).toPandas()
     assert np.isfinite(result.select_dtypes("number").to_numpy(float)).all()
     assert len(result) > 0 or folder == "empty_dir"
+
+
+def test_every_owner_of_a_watched_event_is_ranked(spark, sample_dir):
+    owners = {row["session_id"]: row["user_id"] for row in read_rows(sample_dir, "app_sessions")}
+    watched = {owners.get(row["session_id"]) for row in read_rows(sample_dir, "watch_events")}
+    ranked = predictions.anomalous_watched_users(spark, sample_dir).collect()
+    assert sorted(row.user_id for row in ranked) == sorted(watched - {None})
+    assert ranked[0].score > 2 * ranked[len(ranked) // 2].score
