@@ -14,7 +14,7 @@ from footfall.operators.events import page_views
 from footfall.operators.frames import literal_rows, lookup, stack, with_group_total
 from footfall.operators.journeys import END, PURCHASE, page_moves
 from footfall.operators.propagation import propagate
-from footfall.sources.scratch import Scratch, checkpoint, checkpoint_and_measure
+from footfall.sources.scratch import Scratch, checkpoint, observed
 
 
 def referrer_links(events: DataFrame) -> DataFrame:
@@ -48,27 +48,21 @@ def page_rank(events: DataFrame, damping: float = 0.85, tolerance: float = 1e-9)
 def page_depth(events: DataFrame, front_page: str = "/") -> DataFrame:
     """The fewest links from the front page to each page, and the smallest page ``via`` which.
 
-    Both are null for a page that cannot be reached.
+    Both are null for a page that cannot be reached. Each level writes only the pages that it adds.
     """
-    links = Scratch(events.sparkSession).save(referrer_links(events))
+    spark, scratch = events.sparkSession, Scratch(events.sparkSession)
+    links = scratch.save(referrer_links(events))
     pages = _linked_pages(links).select("page")
-    reached = pages.where(F.col("page") == front_page).withColumns(
-        {"depth": F.lit(0), "via": F.lit(None).cast("string")}
-    )
+    frontier = pages.where(F.col("page") == front_page).selectExpr("page", "string(NULL) AS via")
     for depth in count():
-        frontier = reached.where(F.col("depth") == depth).withColumnRenamed("page", "source")
-        beyond = links.join(frontier, "source").select(
-            F.col("target").alias("page"),
-            (F.col("depth") + 1).alias("depth"),
-            F.col("source").alias("via"),
-        )
-        nearest = F.min(F.struct("depth", "via")).alias("way")
-        reached, measured = checkpoint_and_measure(
-            stack([reached, beyond]).groupBy("page").agg(nearest).select("page", "way.*"),
-            deepest=F.max("depth"),
-        )
-        if measured["deepest"] != depth + 1:
-            return pages.join(reached, "page", "left")
+        watched, found = observed(frontier.withColumn("depth", F.lit(depth)), pages=F.count("*"))
+        watched.write.mode("append").parquet(scratch / "reached")
+        reached = spark.read.schema(watched.schema).parquet(scratch / "reached")
+        if not found.get["pages"]:
+            return pages.join(reached.select("page", "depth", "via"), "page", "left")
+        sources = reached.where(F.col("depth") == depth).select(F.col("page").alias("source"))
+        beyond = links.join(sources, "source").groupBy(F.col("target").alias("page"))
+        frontier = beyond.agg(F.min("source").alias("via")).join(reached, "page", "left_anti")
 
 
 def purchase_chance(events: DataFrame, tolerance: float = 1e-11) -> DataFrame:
