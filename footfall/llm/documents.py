@@ -49,10 +49,15 @@ def annotate(
 
     ``findings`` has at most one row per ``document`` key. With ``once``, the result has one row for
     each row of ``findings`` and no others; the other columns choose among a document's rows.
+
+    Findings grow with the corpus and hold arrays that are far larger in memory than in their files,
+    so they are never broadcast. The documents are shuffled once, and only the columns in use.
     """
     own, found, copy = (_unused_name(docs, name) for name in ("key", "found", "copy"))
-    joined = docs.withColumn(own, document_key() if key is None else key).join(
-        findings.select(F.struct("*").alias(found)),
+    # Were the cast left to the join, the window below would not recognise its partitioning.
+    key = (document_key() if key is None else key).cast(findings.schema["document"].dataType)
+    joined = docs.withColumn(own, key).join(
+        findings.select(F.struct("*").alias(found)).hint("merge"),
         F.col(own) == F.col(found)["document"],
         "inner" if once else "left",
     )
