@@ -11,9 +11,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.arrays import let
 from footfall.llm.documents import annotate, document_key, whole_text
 from footfall.llm.ordering import with_serial
-from footfall.llm.words import count_terms, indexes, let, phrase, phrases, terms
+from footfall.llm.words import count_terms, phrases, terms
 from footfall.operators.frames import computed_once, lookup
 from footfall.sources.scratch import Scratch
 
@@ -79,7 +80,7 @@ def find_passages(
         )
         widths, reach = range(shape["narrowest"] or shingle, shingle + 1), shape["longest"] or 1
         postings = probes.select("probe", "length", "width", "needed", F.explode("shingles"))
-        postings = postings.withColumn("token", F.xxhash64("col")).drop("col")
+        postings = postings.withColumn("token", F.xxhash64(F.split("col", " "))).drop("col")
 
         hits = work.save(_hits(docs, postings, widths, work))
         candidates = work.save(_candidates(hits, work.save(_prefixes(postings, hits)), reach))
@@ -114,20 +115,17 @@ def _hits(docs: DataFrame, postings: DataFrame, widths: range, work: Scratch) ->
     known, counted = work.save_and_measure(postings.select("token").distinct(), size=F.count("*"))
     if counted["size"] <= MAX_BROADCAST_SHINGLES:
         known = F.broadcast(known)
-
-    def hashed(words: Column, width: int) -> Column:
-        return F.transform(indexes(F.size(words)), lambda at: F.xxhash64(phrase(words, at, width)))
-
-    def shingled(words: Column) -> Column:
-        tokens = F.concat(*(hashed(words, width) for width in widths))
-        return F.struct(F.size(words).alias("size"), tokens.alias("tokens"))
-
+    # Zipped and exploded, shingles are hashed in generated code, where a lambda is interpreted.
+    size = F.size("words")
+    shifted = (F.slice("words", skip + 1, size).alias(f"word{skip}") for skip in range(widths[-1]))
+    shingles = F.posexplode(F.arrays_zip(*shifted)).alias("position", "run")
+    tokens = F.array(*(F.xxhash64(*(f"run.word{n}" for n in range(width))) for width in widths))
     return (
-        docs.select(document_key(), "text")
-        .select("document", F.inline(F.transform(F.array(terms(whole_text())), shingled)))
-        .select("document", "size", F.posexplode("tokens").alias("index", "token"))
+        docs.select(document_key(), terms(whole_text()).alias("words"))
+        .withColumn("size", size)
+        .select("document", "size", shingles)
+        .select("document", "size", "position", F.explode(tokens).alias("token"))
         .join(known, "token", "left_semi")
-        .select("document", "size", (F.col("index") % F.col("size")).alias("position"), "token")
     )
 
 

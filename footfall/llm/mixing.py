@@ -17,10 +17,11 @@ from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.arrays import let
 from footfall.llm.documents import annotate, document_key, whole_text
 from footfall.llm.ordering import with_rank, with_total_before
 from footfall.llm.tasks import map_rows
-from footfall.llm.words import BLANKS, WORD, count_words, let
+from footfall.llm.words import BLANKS, WORD, count_words
 from footfall.sources.scratch import Scratch
 
 # Sources get a tree of their own for every so many, which bounds the size of a node.

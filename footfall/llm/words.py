@@ -1,18 +1,25 @@
 """Words, runs of words and lines, as column expressions."""
 
-from collections.abc import Callable
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from footfall.functions.arrays import indexes, let
 from footfall.functions.text import lower_ascii
 
+
+def _run_without(characters: Iterable[str]) -> str:
+    """The JVM looks listed characters up in one table, but tests ranges one after the other."""
+    return "[^" + "".join(rf"\x{ord(character):02x}" for character in characters) + "]+"
+
+
 # ASCII white space, and a word as anything between it.
 BLANKS = " \t\n\x0b\x0c\r"
-WORD = r"[^\x20\x09-\x0D]+"
+WORD = _run_without(BLANKS)
 
 # A term ends at ASCII punctuation too. It is what matching compares, with A to Z lowered.
-TERM = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+TERM = _run_without(chr(code) for code in range(128) if not chr(code).isalnum())
 
 
 def count_words(text: Column) -> Column:
@@ -53,13 +60,3 @@ def without_lines(text: Column, line_break: str, numbers: Column) -> Column:
 
     shortened = F.concat_ws("\n", let(F.split(text, line_break), rest))
     return F.when(numbers.isNull(), text).otherwise(shortened)
-
-
-def indexes(count: Column) -> Column:
-    """The numbers from 0 up to but not including ``count``."""
-    return F.when(count > 0, F.sequence(F.lit(0), count - 1)).otherwise(F.array())
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often a loop in ``body`` reads it."""
-    return F.transform(F.array(value), body)[0]
