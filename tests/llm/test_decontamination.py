@@ -70,5 +70,6 @@ def test_the_query_matches_sql(spark, sample_dir, tmp_path):
 
 
 def test_an_empty_benchmark_hits_nothing(spark, tmp_path):
-    (row,) = queries.decontamination(spark, write_corpus(tmp_path, documents=DOCUMENTS[:1])).collect()
+    folder = write_corpus(tmp_path, documents=DOCUMENTS[:1])
+    (row,) = queries.decontamination(spark, folder).collect()
     assert (row.n_words, row.n_hit, row.n_items, row.contaminated) == (30, 0, 0, False)

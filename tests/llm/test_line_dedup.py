@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import pairwise
 from os.path import commonprefix
 
 import pyarrow as pa
@@ -34,7 +35,8 @@ def brute_force(rows, min_lines, min_words):
                 if not lines[end] or counts[lines[end]] == 1:
                     break
                 run = tuple(lines[start : end + 1])
-                if run in seen and (len(run) >= min_lines or len(b" ".join(run).split()) >= min_words):
+                is_long = len(run) >= min_lines or len(b" ".join(run).split()) >= min_words
+                if is_long and run in seen:
                     gone.update(range(start, end + 1))
                 seen.add(run)
         rest = b"\n".join(line for at, line in enumerate(lines_of(text)) if at not in gone)
@@ -49,15 +51,13 @@ def test_the_suffix_array_and_its_common_prefixes_are_exact(spark):
     rows, suffixes = [], []
     for number, sequence in enumerate(sequences):
         for offset, (previous, symbol) in enumerate(zip([None, *sequence], sequence)):
-            place = {"position": 100 * number + offset, "offset": offset}
-            rows.append(
-                place | {"symbol": symbol, "previous": previous, "remaining": len(sequence) - offset}
-            )
+            place = {"position": 100 * number + offset, "offset": offset, "symbol": symbol}
+            rows.append(place | {"previous": previous, "remaining": len(sequence) - offset})
             suffixes.append((sequence[offset:], place["position"]))
-    suffixes.sort()
+    neighbours = pairwise([([], 0), *sorted(suffixes)])
     expected = [
         (position, rank, len(commonprefix([suffix, before])))
-        for rank, ((before, _), (suffix, position)) in enumerate(zip([([], 0), *suffixes], suffixes))
+        for rank, ((before, _), (suffix, position)) in enumerate(neighbours)
     ]
     with Scratch(spark) as scratch:
         found = suffix_array(spark.createDataFrame(pa.Table.from_pylist(rows)), len(rows), scratch)

@@ -64,7 +64,7 @@ def test_directories_are_parsed(tmp_path, monkeypatch, zip64):
             package.writestr(name, content, zipfile.ZIP_DEFLATED * (name == "deflated"))
     assert (b"PK\x06\x06" in (tmp_path / "a.zip").read_bytes()) == zip64
     with pa.OSFile(str(tmp_path / "a.zip")) as file:
-        assert {member.name: open_member(file, member).read() for member in members(file)} == contents
+        assert {m.name: open_member(file, m).read() for m in members(file)} == contents
         assert [member.size for member in members(file)] == list(map(len, contents.values()))
 
 
@@ -86,7 +86,8 @@ def test_foreign_packages_are_read_and_damage_is_reported(spark, tmp_path):
     ] + [{"filename": "absent.warc", "offset": 0, "length": 9}]
     index = "".join(f"example)/ 2026 {json.dumps(place)}\n" for place in places)
     with zipfile.ZipFile(tmp_path / "a.wacz", "w") as package:
-        package.writestr("indexes/index.cdx.gz", gzip.compress(index.encode()), zipfile.ZIP_DEFLATED)
+        packed = gzip.compress(index.encode())
+        package.writestr("indexes/index.cdx.gz", packed, zipfile.ZIP_DEFLATED)
         package.writestr("archive/a.warc", b"".join(records))
     rows = read_packages(spark, str(tmp_path)).collect()
     assert [bytes(row.payload) for row in rows if not row.error] == [b"plain"]

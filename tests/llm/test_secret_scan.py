@@ -10,7 +10,14 @@ from hypothesis import strategies as some
 
 from footfall.llm import queries
 from footfall.llm.automaton import matcher
-from footfall.llm.secret_scan import RULES, Rule, compile_rules, find_secrets, mask_secrets, scan_texts
+from footfall.llm.secret_scan import (
+    RULES,
+    Rule,
+    compile_rules,
+    find_secrets,
+    mask_secrets,
+    scan_texts,
+)
 from tests.llm.corpus import ODD_DOCUMENTS, frame, prose, rows_of, write_corpus
 
 SCANNER = compile_rules(RULES)
@@ -72,7 +79,8 @@ def test_patterns_that_an_automaton_cannot_serve_are_refused(secret):
 
 
 def test_odd_rows_are_scanned_and_masked(spark):
-    rows = [(1, f"é token={HEX} end", "a"), (2, prose(2, 400_000) + " " + HEX, "a"), *ODD_DOCUMENTS]
+    rows = [(1, f"é token={HEX} end", "a"), (2, prose(2, 400_000) + " " + HEX, "a")]
+    rows += ODD_DOCUMENTS
     for row in rows_of(find_secrets(frame(spark, rows)), rows):
         assert list(map(tuple, row.secrets)) == by_regular_expressions(row.text)
     masked = {(row.doc_id, row.text) for row in mask_secrets(frame(spark, rows)).collect()}
