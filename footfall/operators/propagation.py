@@ -7,10 +7,11 @@ devices cut that short, and only a few inner products ever leave the executors:
 
 - reduced rank extrapolation finds the mix of the last few products that leaves the least
   residual, which removes slowly fading loops
-- where that stalls, edges skip over nodes that have a single source, which halves long chains
+- where that stalls, edges skip over nodes that have one or two sources. Each such pass shortens
+  long chains by a constant share, whether they are walked one way or both
 """
 
-from itertools import combinations_with_replacement
+from itertools import combinations_with_replacement, count
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -26,14 +27,18 @@ DEPTH = 3
 # A cycle has stalled if it leaves more than this share of the residual.
 _STALLED = 0.1
 
+# Chains are shortened until a pass leaves this share of the nodes that pass something on.
+_LITTLE_GAIN = 0.9
+
 
 def propagate(edges: DataFrame, seeds: DataFrame, tolerance: float) -> DataFrame:
     """The solution, to where no equation is off by more than ``tolerance``.
 
-    The weights must let every walk fade out. Nodes that no seed reaches are left out.
+    Each edge must come once, and the weights must let every walk fade out. Nodes that no seed
+    reaches are left out.
     """
     with Scratch(edges.sparkSession) as scratch:
-        edges = scratch.save(edges.select("source", "target", "weight"))
+        edges, shape = _with_shape(edges.select("source", "target", "weight"), scratch)
         residual, size = _with_size(seeds.select("node", "value"))
         solved, steps = [], []
         while size > tolerance:
@@ -43,7 +48,7 @@ def propagate(edges: DataFrame, seeds: DataFrame, tolerance: float) -> DataFrame
             residual, size = _with_size(residual)
             if size > max(before * _STALLED, tolerance):
                 solved, steps = [checkpoint(_add([*solved, _unfold(edges, steps)]))], []
-                edges, residual = _skip_single_sources(edges, residual, scratch)
+                edges, residual = _shorten_chains(edges, residual, 2 * shape["edges"], scratch)
                 residual, size = _with_size(residual)
         if steps:
             solved.append(_unfold(edges, steps))
@@ -104,29 +109,61 @@ def _unfold(edges: DataFrame, steps: list[DataFrame]) -> DataFrame:
     return solution
 
 
-def _skip_single_sources(
-    edges: DataFrame, seeds: DataFrame, scratch: Scratch
+def _shorten_chains(
+    edges: DataFrame, seeds: DataFrame, most_edges: int, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
-    """An equivalent system, in which a node with a single source passes nothing on.
+    """An equivalent system in which fewer nodes pass anything on, for as long as that pays.
 
-    Its equation is put into those that use it, so their edges start one node further back. The
-    number of edges never grows.
+    Skipping a node with two sources may add edges, so that stops at ``most_edges``.
     """
-    single = (
+    senders = float("inf")
+    for turn in count():
+        edges, seeds = _without_loops(edges, seeds)
+        (edges, shape), seeds = _with_shape(edges, scratch), checkpoint(seeds)
+        if shape["senders"] >= _LITTLE_GAIN * senders:
+            return edges, seeds
+        senders, widest = shape["senders"], 2 if shape["edges"] < most_edges else 1
+        edges, seeds = _skip_narrow_nodes(edges, seeds, widest, turn, scratch)
+
+
+def _without_loops(edges: DataFrame, seeds: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Solve each equation that holds its own node for that node."""
+    loops = edges.where("source = target").selectExpr("target", "1 - weight AS rest")
+    others = edges.where("source <> target").join(loops, "target", "left")
+    seeds = seeds.join(loops.withColumnRenamed("target", "node"), "node", "left")
+    return (
+        others.selectExpr("source", "target", "weight / coalesce(rest, 1) AS weight"),
+        seeds.selectExpr("node", "value / coalesce(rest, 1) AS value"),
+    )
+
+
+def _skip_narrow_nodes(
+    edges: DataFrame, seeds: DataFrame, widest: int, turn: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """Put the equations of some nodes into those that use them, so their edges start further back.
+
+    Every node with one source is skipped. One with up to ``widest`` is if it hashes below all of
+    them, so that no two such neighbours are.
+    """
+    is_lowest = F.xxhash64("target", F.lit(turn)) < F.xxhash64("source", F.lit(turn))
+    narrow = (
         edges.groupBy("target")
-        .agg(
-            F.count("*").alias("sources"),
-            F.min("source").alias("before"),
-            F.min("weight").alias("factor"),
-        )
-        .where("sources = 1")
-        .select(F.col("target").alias("source"), "before", "factor")
+        .agg(F.count("*").alias("sources"), F.every(is_lowest).alias("is_lowest"))
+        .where(f"sources = 1 OR (sources <= {widest} AND is_lowest)")
     )
-    marked = lookup(edges, single, ["source"], "left")
+    skipped = lookup(edges, narrow, ["target"], "left_semi").select("target", "source", "weight")
+    marked = lookup(edges, skipped.toDF("source", "before", "factor"), ["source"], "left")
+    marked = scratch.save(marked)
     shortened = marked.groupBy(F.coalesce("before", "source").alias("source"), "target").agg(
         F.sum(F.col("weight") * F.coalesce("factor", F.lit(1.0))).alias("weight")
     )
-    return scratch.save(shortened), _add([seeds, _sent(marked.dropna(subset=["factor"]), seeds)])
+    replaced = marked.dropna(subset=["factor"]).select(edges.columns).distinct()
+    return shortened, _add([seeds, _sent(replaced, seeds)])
+
+
+def _with_shape(edges: DataFrame, scratch: Scratch) -> tuple[DataFrame, dict]:
+    senders = F.approx_count_distinct("source", 0.02)
+    return scratch.save_and_measure(edges, edges=F.count("*"), senders=senders)
 
 
 def _sent(edges: DataFrame, vector: DataFrame) -> DataFrame:

@@ -92,6 +92,12 @@ def test_purchase_chance_on_the_long_walks_of_crawlers(spark):
     assert_chances(graphs.purchase_chance(frame(spark, events)), events)
 
 
+def test_purchase_chance_on_pages_that_are_leafed_through_and_back(spark):
+    pages = [f"/page/{n}" for n in range(1000)]
+    events = walk(1, *pages, *reversed(pages), None) + walk(2, pages[-1])
+    assert_chances(graphs.purchase_chance(frame(spark, events)), events)
+
+
 def test_depth_has_no_limit_and_needs_the_front_page(spark):
     chain = ["/", *(f"/{n:02}" for n in range(1, 25))]
     events = frame(spark, [event(1, referrer=a, url=b) for a, b in pairwise(chain)])
