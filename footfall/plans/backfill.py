@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import month_of
 from footfall.operators.admission import first_of_key, with_conflicts
+from footfall.operators.claims import winning_claims
 from footfall.operators.constraints import EVENT_RULES, check_rows, with_presence
 from footfall.operators.frames import literal_rows, lookup, stack
 from footfall.plans.dimensions import LoadCounts, load_sessions, load_users, quarantine
@@ -143,23 +144,12 @@ def _outrun_claims(claims: DataFrame, failed: DataFrame, scratch: Scratch) -> Da
     """The claims of batches on keys that a lower, committed batch holds.
 
     Whether a batch commits depends on the lower ones that share its keys, as a failed batch
-    reserves nothing. Each pass commits every open batch that is the lowest open one on all of its
-    keys, and closes those that it beats. Only keys claimed more than once take part.
+    reserves nothing. Only keys claimed more than once take part.
     """
     repeated = claims.groupBy(*EVENT_KEY).count().where("count > 1")
     contested = scratch.save(lookup(claims, repeated, EVENT_KEY, "left_semi"))
-    undecided, won = contested.join(failed, "batch_id", "left_anti"), [contested.limit(0)]
-    while True:
-        undecided, left = scratch.save_and_measure(undecided, claims=F.count("*"))
-        if not left["claims"]:
-            break
-        lowest = undecided.groupBy(*EVENT_KEY).agg(F.min("batch_id").alias("lowest"))
-        behind = lookup(undecided, lowest, EVENT_KEY).where("batch_id > lowest")
-        winning = lookup(undecided, behind.select("batch_id").distinct(), ["batch_id"], "left_anti")
-        won.append(scratch.save(winning))
-        decided = undecided.join(won[-1], EVENT_KEY, "left_semi").select("batch_id").distinct()
-        undecided = lookup(undecided, decided, ["batch_id"], "left_anti")
-    holders = stack(won).withColumnRenamed("batch_id", "holder")
+    won = winning_claims(contested.join(failed, "batch_id", "left_anti"), EVENT_KEY, scratch)
+    holders = won.withColumnRenamed("batch_id", "holder")
     return contested.join(holders, EVENT_KEY).where("holder < batch_id")
 
 
