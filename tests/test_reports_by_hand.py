@@ -1,17 +1,20 @@
 """Reports on rows so few that their values were worked out by hand."""
 
 import json
-from datetime import timedelta
+from datetime import date, timedelta
 
 from footfall.queries import behaviour, errors, traffic
-from footfall.queries.setting import NOW
-from tests.rows import at, event, listed, session, uid, user, write_dataset
+from footfall.queries.setting import NOW, utc
+from tests.rows import NOON, at, event, listed, session, uid, user, write_dataset
 
+TICK = timedelta.resolution
+APRIL = date(2026, 4, 1)
 
-def dataset(folder, events):
+
+def dataset(folder, events, **second_user):
     return write_dataset(
         folder,
-        app_users=[user(1), user(2)],
+        app_users=[user(1), user(2, **second_user)],
         app_sessions=[session(1), session(2, owner=2)],
         web_events=[row | {"properties": json.dumps(row["properties"])} for row in events],
     )
@@ -32,8 +35,8 @@ def test_the_flag_goes_by_the_rounded_rate_of_the_sessions_owner(spark, tmp_path
 
 
 def test_a_lookback_holds_its_start_and_only_the_trend_holds_the_future(spark, tmp_path):
-    day, tick = timedelta(days=1), timedelta.resolution
-    times = [NOW - day - tick, NOW - day, NOW - tick, NOW, NOW + day]
+    day = timedelta(days=1)
+    times = [NOW - day - TICK, NOW - day, NOW - TICK, NOW, NOW + day]
     folder = dataset(tmp_path, [event(n, time=time) for n, time in enumerate(times)])
     assert listed(traffic.type_counts_24h(spark, folder), "total") == [(2,)]
     hour = NOW.replace(minute=0)
@@ -46,3 +49,224 @@ def test_moves_follow_time_and_then_ids_and_ignore_queries(spark, tmp_path):
     folder = dataset(tmp_path, events)
     moves = listed(behaviour.page_transitions(spark, folder), "from_page", "to_page")
     assert len(moves) == 4 and {("/a", "/b"), ("/b", "/a")} < set(moves)
+
+
+def test_an_unknown_type_opens_an_hour_of_the_chart_but_fills_no_column(spark, tmp_path):
+    events = [event(1, "click"), event(2, "error", at(hours=1) - TICK)]
+    folder = dataset(tmp_path, [*events, event(3, "Click", at(hours=3))])
+    assert listed(traffic.hourly_pivot(spark, folder)) == [
+        (NOON, "04/20 12:00", 1, 1, 0, 0, 0),
+        (at(hours=3), "04/20 15:00", 0, 0, 0, 0, 0),
+    ]
+    hours = listed(traffic.hourly_all(spark, folder))
+    assert hours == [(NOON, "click", 1), (NOON, "error", 1), (at(hours=3), "Click", 1)]
+
+
+def test_a_month_holds_its_first_instant_and_is_listed_if_declared(spark, tmp_path):
+    times = [utc(2026, month, 1) - early for month in (1, 6) for early in (TICK, timedelta())]
+    folder = dataset(tmp_path, [event(n, time=time) for n, time in enumerate(times)])
+    assert listed(traffic.month_counts(spark, folder)) == [
+        (date(2025, 12, 1), False, 1),
+        (date(2026, 1, 1), True, 1),
+        (date(2026, 2, 1), True, 0),
+        (date(2026, 3, 1), True, 0),
+        (date(2026, 4, 1), True, 0),
+        (date(2026, 5, 1), True, 1),
+        (date(2026, 6, 1), False, 1),
+    ]
+
+
+def test_a_share_has_drifted_from_five_points_either_way(spark, tmp_path):
+    totals = {"page_view": 550, "click": 299, "purchase": 100, "signup": 51, "unknown": 40}
+    kinds = [kind for kind, total in totals.items() for _ in range(total)]
+    folder = dataset(tmp_path, [event(n, kind) for n, kind in enumerate(kinds)])
+    assert listed(traffic.type_mix_drift(spark, folder), "event_type", "pct", "drifted") == [
+        ("click", 29.9, False),
+        ("error", 0.0, True),
+        ("page_view", 55.0, True),
+        ("purchase", 10.0, True),
+        ("signup", 5.1, False),
+    ]
+
+
+def test_peaks_follow_the_clock_and_ties_go_to_the_earliest_hour(spark, tmp_path):
+    times = [at(hours=-12), *(at(seconds=second) for second in (59.9, 60, 60.5))]
+    times += [at(hours=3, seconds=second) for second in (0, 20, 59)]
+    folder = dataset(tmp_path, [event(n, time=time) for n, time in enumerate(times)])
+    assert listed(traffic.peak_load(spark, folder)) == [(NOON.date(), 7, 12, 3, 1, 0, 3, 2)]
+
+
+def test_of_two_users_with_one_rate_the_busier_is_worse(spark, tmp_path):
+    events = [event(n, "error" if n % 2 else "click", session=1 if n < 2 else 2) for n in range(6)]
+    assert listed(errors.top_error_users(spark, dataset(tmp_path, events))) == [
+        (uid(1), "KR", "web", 2, 1, 50.0, 2),
+        (uid(2), "KR", "web", 4, 2, 50.0, 1),
+    ]
+
+
+def test_segments_keep_spellings_apart_and_leave_out_unknown_sessions(spark, tmp_path):
+    events = [event(1, "error"), event(2), event(3), event(4, session=2)]
+    folder = dataset(tmp_path, [*events, event(5, "error", session=3)], country="kr")
+    assert listed(errors.error_rates_by_segment(spark, folder)) == [
+        ("all", "*", "*", 4, 1, 25.0, 2, 1),
+        ("both", "web", "KR", 3, 1, 33.3, 1, 1),
+        ("both", "web", "kr", 1, 0, 0.0, 1, 0),
+        ("country", "*", "KR", 3, 1, 33.3, 1, 1),
+        ("country", "*", "kr", 1, 0, 0.0, 1, 0),
+        ("platform", "web", "*", 4, 1, 25.0, 2, 1),
+    ]
+
+
+def test_a_spike_is_three_times_the_share_of_exactly_one_week(spark, tmp_path):
+    errors_of_ten = {-168: 1, 0: 3, 1: 8, 400: 10}
+    events = [
+        event(n, "error" if n < count else "click", at(hours=hour))
+        for hour, count in errors_of_ten.items()
+        for n in range(10)
+    ]
+    alerts = errors.error_spike_alerts(spark, dataset(tmp_path, events))
+    assert listed(alerts, "hour", "baseline_events", "baseline_errors", "alert") == [
+        (at(hours=-168), 0, 0, False),
+        (NOON, 10, 1, True),
+        (at(hours=1), 10, 3, False),
+        (at(hours=400), 0, 0, False),
+    ]
+
+
+def test_a_hotspot_may_have_more_errors_than_views_or_no_view(spark, tmp_path):
+    events = [
+        event(1, url="/a?q"),
+        event(2, "error", page_url="/a#top", error_code="E"),
+        event(3, "error", at(minutes=1), user=2, page_url="/a", error_code="E"),
+        event(4, "error", page_url="/b", error_code="E"),
+        event(5, "error", page_url="/a"),
+    ]
+    assert listed(errors.error_hotspots(spark, dataset(tmp_path, events))) == [
+        ("/a", "E", 2, 2, at(minutes=1), 1, 200.0),
+        ("/b", "E", 1, 1, NOON, 0, None),
+    ]
+
+
+def test_a_signature_masks_words_with_digits_in_the_first_line(spark, tmp_path):
+    messages = ["Order 17 \tFAILED\nat line 3", "order a9f failed", "ÉCART", None]
+    events = [event(n, "error", error_code="E", message=text) for n, text in enumerate(messages)]
+    found = listed(errors.error_signatures(spark, dataset(tmp_path, events)), "signature", "errors")
+    assert found == [("", 1), ("order # failed", 2), ("Écart", 1)]
+
+
+def test_the_aftermath_lasts_thirty_minutes_and_a_purchase_must_be_later(spark, tmp_path):
+    events = [
+        event(1, "error", error_code="A"),
+        event(2, "error", at(minutes=30), error_code="B"),
+        event(3, "purchase", at(minutes=60)),
+        event(4, "error", session=2, error_code="C"),
+        event(5, "purchase", at(minutes=30) + TICK, session=2),
+        event(6, "error", at(hours=5), session=2, error_code="D"),
+        event(7, "purchase", at(hours=5), session=2),
+    ]
+    assert listed(errors.error_aftermath(spark, dataset(tmp_path, events))) == [
+        ("A", 1, 1, 0, 0, 0),
+        ("B", 1, 0, 1, 0, 1),
+        ("C", 1, 0, 0, 1, 0),
+        ("D", 1, 0, 1, 0, 0),
+    ]
+
+
+def test_a_summary_counts_guests_and_early_events_and_lists_idle_sessions(spark, tmp_path):
+    events = [
+        event(1, "click", NOON - TICK),
+        event(3, url="/b"),
+        event(2, user=2, url="/a?q"),
+        event(4, time=at(minutes=1)),
+        event(5, session=3),
+    ]
+    assert listed(behaviour.session_summary(spark, dataset(tmp_path, events))) == [
+        (uid(1), uid(1), 4, 3, 1, 0, 0, 1, 1, NOON - TICK, at(minutes=1), "/a", "/b"),
+        (uid(2), uid(2), 0, 0, 0, 0, 0, 0, 0, None, None, None, None),
+    ]
+
+
+def test_events_of_one_instant_do_not_advance_the_funnel(spark, tmp_path):
+    steps = [(1, "page_view", 0), (1, "click", 1), (1, "purchase", 2)]
+    steps += [(2, "page_view", 0), (2, "click", 0), (2, "click", 1), (2, "purchase", 1)]
+    events = [event(n, kind, at(minutes=m), own) for n, (own, kind, m) in enumerate(steps)]
+    funnel = behaviour.purchase_funnel(spark, dataset(tmp_path, events, platform="api"))
+    assert listed(funnel) == [("api", 1, 1, 1, 0, 0.0), ("web", 1, 1, 1, 1, 100.0)]
+
+
+def test_a_click_is_credited_at_both_ends_of_its_half_hour(spark, tmp_path):
+    events = [
+        event(1, "click"),
+        event(2, "click"),
+        event(3, "purchase", at(minutes=30)),
+        event(4, "purchase", at(minutes=30) + TICK),
+        event(5, "purchase", at(hours=2)),
+        event(6, "click", at(hours=2)),
+        event(7, "purchase", session=2),
+    ]
+    credited = behaviour.purchase_attribution(spark, dataset(tmp_path, events))
+    clicks = listed(credited, "event_id", "click_event_id")
+    assert clicks == [(uid(3), uid(2)), (uid(4), None), (uid(5), uid(6)), (uid(7), None)]
+
+
+def test_time_spent_counts_zeros_and_huge_values_but_not_absent_ones(spark, tmp_path):
+    durations = [0, 10, 20, 10**10 - 30, None]
+    events = [event(n, user=1 + n % 2, url="/a", duration_ms=ms) for n, ms in enumerate(durations)]
+    events += [event(5, "click", page_url="/a?q"), event(6, "click", page_url="/b")]
+    assert listed(behaviour.page_engagement(spark, dataset(tmp_path, events))) == [
+        ("/a", 5, 2, 1, 20.0, 2.5e9, 15.0),
+        ("/b", 0, 0, 1, None, None, None),
+    ]
+
+
+def test_top_elements_tie_by_code_point_and_share_all_clicks(spark, tmp_path):
+    events = [event(n, "click", page_url="/a", element_id=name) for n, name in enumerate("zzaBc")]
+    assert listed(behaviour.top_elements(spark, dataset(tmp_path, events))) == [
+        ("/a", 1, "z", 2, 40.0),
+        ("/a", 2, "B", 1, 20.0),
+        ("/a", 3, "a", 1, 20.0),
+    ]
+
+
+def test_revenue_takes_the_default_currency_and_no_amount_of_zero(spark, tmp_path):
+    events = [
+        event(1, "purchase", product_id="p", amount=30),
+        event(2, "purchase", product_id="p", amount=45, currency="KRW"),
+        event(3, "purchase", product_id="q", amount=25, currency="KRW"),
+        event(4, "purchase", product_id="q", amount=0, currency="KRW"),
+        event(5, "purchase", product_id="p", amount=7, currency="krw"),
+    ]
+    assert listed(behaviour.product_revenue(spark, dataset(tmp_path, events))) == [
+        (APRIL, "KRW", "p", 2, 1, 75.0, 0.75),
+        (APRIL, "KRW", "q", 1, 1, 25.0, 0.25),
+        (APRIL, "krw", "p", 1, 1, 7.0, 1.0),
+    ]
+
+
+def test_a_buyer_buys_in_under_a_week_from_the_first_signup(spark, tmp_path):
+    events = [
+        event(1, "signup"),
+        event(2, "signup", at(hours=1), method="google"),
+        event(3, "purchase", at(minutes=90), session=2),
+        event(4, "signup", user=2, method="email"),
+        event(5, "purchase", NOON - TICK, user=2),
+        event(6, "purchase", at(hours=168), user=2),
+    ]
+    channels = behaviour.signup_channels(spark, dataset(tmp_path, events))
+    assert listed(channels) == [(APRIL, "email", 2, 1, 50.0, 1.5)]
+
+
+def test_a_user_stays_in_each_trailing_span_for_just_its_length(spark, tmp_path):
+    folder = dataset(tmp_path, [event(1), event(2, time=at(days=30), user=2)])
+    days = [row[1:] for row in listed(behaviour.active_users(spark, folder))]
+    assert days == [(1, 1, 1, 1), *[(0, 1, 1, 0)] * 6, *[(0, 0, 1, 0)] * 23, (1, 1, 1, 1)]
+
+
+def test_cohort_weeks_turn_on_monday_and_earlier_activity_is_ignored(spark, tmp_path):
+    monday = utc(2026, 4, 27)
+    events = [event(1, time=monday - TICK), event(2, time=monday), event(3, user=2)]
+    folder = dataset(tmp_path, [*events, event(4, user=9)], created_at=monday)
+    assert listed(behaviour.retention_cohorts(spark, folder)) == [
+        (date(2026, 4, 20), 0, 1, 1, 100.0),
+        (date(2026, 4, 20), 1, 1, 1, 100.0),
+    ]
