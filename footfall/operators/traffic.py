@@ -21,7 +21,8 @@ def type_counts(
 ) -> DataFrame:
     """The ``total`` of each event type in a time range, and its ``place`` from the largest."""
     totals = in_range(events, start, end).groupBy("event_type").agg(F.count("*").alias("total"))
-    return with_place(totals, F.desc("total"), "event_type")
+    # The task that ranks the types also adds up their partial counts, which saves a shuffle.
+    return with_place(totals.coalesce(1), F.desc("total"), "event_type")
 
 
 def type_share(events: DataFrame) -> DataFrame:

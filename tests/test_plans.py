@@ -82,6 +82,10 @@ def test_a_bounded_count_reads_two_columns_of_its_months(filled):
     assert scan_detail(plan, "ReadSchema") == "struct<event_type:string,occurred_at:timestamp>"
 
 
+def test_types_are_counted_ranked_and_shared_in_one_shuffle(filled):
+    assert plan_of(traffic.type_share(filled.events.read())).count("Exchange") == 1
+
+
 def test_a_range_that_ends_with_a_month_does_not_open_the_next(filled):
     plan = plan_of(filled.scan_events(end=utc(2026, 3, 1)))
     assert "<= 2026-02-01" in scan_detail(plan, "PartitionFilters")
