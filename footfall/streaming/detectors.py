@@ -199,7 +199,8 @@ class FailingClicks(WatermarkedJob):
 
     The join key includes a time bucket as long as the reach, and an error looks in its own bucket
     and the one before. So a hot session spreads over all tasks, and an error is only compared with
-    the clicks just before it.
+    the clicks just before it. A burst inside one bucket is dealt over ``lanes`` tasks, each of
+    which sees all its errors. Like ``reach``, that number must stay the same across restarts.
     """
 
     def __init__(
@@ -209,7 +210,10 @@ class FailingClicks(WatermarkedJob):
         reach: timedelta = timedelta(seconds=60),
         lateness: timedelta = LATENESS,
         max_lead: timedelta | None = LATENESS,
+        lanes: int = 4,
     ):
+        if lanes < 1:
+            raise ValueError(f"there must be at least one lane: {lanes}")
         super().__init__(events, folder, max_lead)
 
         def side(kind: str, detail: str, buckets: Column) -> DataFrame:
@@ -228,8 +232,10 @@ class FailingClicks(WatermarkedJob):
         bucket, clicked, failed = bucket_of(reach), F.col("click_clock"), F.col("error_clock")
         clicks = side("click", "element_id", bucket)
         failures = side("error", "error_code", F.explode(F.array(bucket - 1, bucket)))
+        clicks = clicks.withColumn("lane", F.pmod(F.xxhash64("click_id"), F.lit(lanes)).cast("int"))
+        failures = failures.withColumn("lane", F.explode(F.lit(list(range(lanes)))))
         self._pairs = (
-            clicks.join(failures, ["session_id", "page", "bucket"])
+            clicks.join(failures, ["session_id", "page", "bucket", "lane"])
             .where(failed.between(clicked, clicked + F.expr(f"INTERVAL {_interval(reach)}")))
             .select(
                 *("click_id", "click_at", "error_id", "error_at"),
