@@ -36,11 +36,15 @@ _END = np.iinfo(np.int32).max
 
 
 class Vocabulary(NamedTuple):
-    """A byte-level BPE tokenizer. Merge number r turns the pair ``pairs[r]`` into ``merged[r]``."""
+    """A byte-level BPE tokenizer. Merge number r turns the pair ``pairs[r]`` into ``merged[r]``.
+
+    ``joinable[a, b]`` says whether any merge has the byte a left of its seam and b right of it.
+    """
 
     byte_ids: np.ndarray
     pairs: pd.Index
     merged: np.ndarray
+    joinable: np.ndarray
     pre_token: "regex.Pattern"
     special: "regex.Pattern"
 
@@ -57,11 +61,13 @@ def load_vocabulary(name: str, folder: str | None = None) -> Vocabulary:
     merges = [m.split(" ") if isinstance(m, str) else m for m in layout["model"]["merges"]]
     hidden = [byte for byte in range(256) if byte not in _SHOWN_BYTES]
     shown = [chr(0x100 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
+    seams = {(left[-1], right[0]) for left, right in merges}
     specials = sorted((token["content"] for token in layout["added_tokens"]), key=len, reverse=True)
     return Vocabulary(
         np.array([ids[char] for char in shown], np.int32),
         pd.Index([ids[left] << 32 | ids[right] for left, right in merges], dtype=np.int64),
         np.array([ids[left + right] for left, right in merges], np.int32),
+        np.array([[(left, right) in seams for right in shown] for left in shown]),
         _pre_token_pattern(),
         regex.compile("|".join(map(regex.escape, specials)) or "(?!)"),
     )
@@ -99,14 +105,25 @@ def count_texts(vocabulary: Vocabulary, texts: list[bytes]) -> np.ndarray:
 
 
 def _surviving_symbols(vocabulary: Vocabulary, pre_tokens: pa.LargeStringArray) -> np.ndarray:
-    """How many symbols each pre-token has once no merge applies."""
-    counts, owners = np.zeros(len(pre_tokens), np.int64), np.arange(len(pre_tokens))
-    if not owners.size:
-        return counts
+    """How many symbols each pre-token has once no merge applies.
+
+    A sequence takes a round for every different merge in it, which is thousands for a long run of
+    letters. So pre-tokens are first cut wherever no merge can join them, which changes no count.
+    """
+    if not len(pre_tokens):
+        return np.zeros(0, np.int64)
     _, offsets, data = pre_tokens.buffers()
-    offsets = np.frombuffer(offsets, np.int64, owners.size + 1)
-    # An end symbol that merges with nothing keeps each pre-token apart from the next.
-    symbols = vocabulary.byte_ids[np.frombuffer(data, np.uint8, offsets[-1])]
+    offsets = np.frombuffer(offsets, np.int64, len(pre_tokens) + 1)
+    data = np.frombuffer(data, np.uint8, offsets[-1])
+    cuts = np.union1d(offsets, np.flatnonzero(~vocabulary.joinable[data[:-1], data[1:]]) + 1)
+    counts = _merged_lengths(vocabulary, vocabulary.byte_ids[data], cuts)
+    return np.add.reduceat(counts, np.searchsorted(cuts, offsets[:-1]))
+
+
+def _merged_lengths(vocabulary: Vocabulary, symbols: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Merge the sequences between ``offsets`` as far as they go, and return their lengths."""
+    counts, owners = np.zeros(len(offsets) - 1, np.int64), np.arange(len(offsets) - 1)
+    # An end symbol that merges with nothing keeps each sequence apart from the next.
     symbols, lengths = np.insert(symbols, offsets[1:], _END), np.diff(offsets) + 1
     ranks = _ranks(vocabulary, symbols, np.roll(symbols, -1))
 

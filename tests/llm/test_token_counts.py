@@ -1,4 +1,6 @@
 import os
+import random
+from string import ascii_letters, ascii_lowercase, digits, punctuation
 
 import pytest
 from hypothesis import given, settings
@@ -31,6 +33,17 @@ def test_any_batch_is_counted_as_by_the_library(vocabulary, library_count, texts
     assert list(counts) == list(map(library_count, texts))
 
 
+@pytest.mark.parametrize(
+    "alphabet",
+    [ascii_lowercase, ascii_letters, digits, punctuation, "ACGT", "éü語の"],
+    ids=["lower", "mixed", "digits", "punctuation", "bases", "wide"],
+)
+def test_a_very_long_word_is_counted_as_by_the_library(vocabulary, library_count, alphabet):
+    texts = ["short", "".join(random.Random(0).choices(alphabet, k=50_000)), "", "last one"]
+    counts = count_texts(vocabulary, [text.encode() for text in texts])
+    assert list(counts) == list(map(library_count, texts))
+
+
 def test_odd_rows_and_the_limit(spark, vocabulary, library_count):
     rows = [(1, "a a a", "a"), (2, "a a a a", "a"), (3, "=" * 100_001, "a"), *ODD_DOCUMENTS]
     for row in rows_of(count_tokens(frame(spark, rows), vocabulary, limit=3), rows):
