@@ -12,13 +12,16 @@ Equal suffixes of different sequences are ordered by position.
 
 from math import isqrt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from footfall.llm.ordering import with_total_before
+from footfall.llm.ordering import with_rank, with_total_before
 from footfall.operators.frames import lookup, shared, stack
 from footfall.sources.scratch import Scratch
 
+# The first sort compares this many symbols of each suffix, and doubling goes on from there.
+HEAD = 8
+
 _SUFFIX = ("position", "previous", "offset", "remaining")
 
 # Added to a position, this gives each suffix an end mark of its own that sorts before all ranks.
@@ -45,21 +48,44 @@ def _sorted_by_doubling(symbols: DataFrame, size: int, scratch: Scratch) -> Data
     rank, and each round sorts only what is still tied. Suffixes that agree in ``depth`` symbols are
     told apart by the ranks ``depth`` places on, which doubles the depth.
     """
-    unsorted = {"rank": F.lit(0).cast("long"), "matched": F.lit(0), "key": F.col("symbol")}
-    keyed = symbols.withColumns(unsorted).select(*_SUFFIX, *unsorted)
-    settled, depth = [], 0
+    ranked, settled, depth = _sorted_by_heads(symbols, scratch), [], HEAD
     while True:
-        ranked, left = scratch.save_and_measure(
-            _split_ties(shared(keyed), depth, size), tied=F.count_if("tied")
-        )
+        ranked, left = scratch.save_and_measure(ranked, tied=F.count_if("tied"))
+        suffixes = stack([*settled, ranked])
         if not left["tied"]:
-            return stack([*settled, ranked])
-        depth = 2 * depth or 1
-        ahead = stack([*settled, ranked]).where(F.col("offset") >= depth)
-        ahead = ahead.select(F.col("position") - depth, "rank").toDF("position", "key")
-        key = F.coalesce("key", F.col("position") + _END_MARKS)
-        keyed = ranked.where("tied").join(ahead, "position", "left").withColumn("key", key)
+            return suffixes
+        long_sequences = suffixes.where(F.col("offset") + F.col("remaining") >= depth)
+        ahead = F.lead("rank", depth).over(_along_sequence())
+        keyed = long_sequences.withColumn("key", F.coalesce(ahead, F.col("position") + _END_MARKS))
         settled.append(ranked.where(~F.col("tied")))
+        ranked = _split_ties(shared(keyed.where("tied")), depth, size)
+        depth *= 2
+
+
+def _along_sequence() -> WindowSpec:
+    return Window.partitionBy(F.col("position") - F.col("offset")).orderBy("position")
+
+
+def _sorted_by_heads(symbols: DataFrame, scratch: Scratch) -> DataFrame:
+    """Rank suffixes by their first ``HEAD`` symbols, which settles all that are shorter.
+
+    The position is part of the sort key, so the copies of a common head spread over many tasks.
+    """
+    head = F.collect_list("symbol").over(_along_sequence().rowsBetween(0, HEAD - 1))
+    heads = symbols.select(*_SUFFIX, head.alias("head"))
+    ranked = with_rank(heads, "rank", "head", "position", scratch=scratch)
+    ties = (
+        ranked.where(F.col("remaining") >= HEAD)
+        .groupBy("head")
+        .agg(F.min("rank").alias("lowest"), F.count("*").alias("count"))
+        .where(F.col("count") > 1)
+    )
+    return lookup(ranked, ties, ["head"], "left").select(
+        *_SUFFIX,
+        F.coalesce("lowest", "rank").alias("rank"),
+        F.lit(0).alias("matched"),
+        F.isnotnull("lowest").alias("tied"),
+    )
 
 
 def _split_ties(keyed: DataFrame, depth: int, size: int) -> DataFrame:
@@ -80,12 +106,15 @@ def _split_ties(keyed: DataFrame, depth: int, size: int) -> DataFrame:
 def _with_common_prefixes(suffixes: DataFrame, symbols: DataFrame, scratch: Scratch) -> DataFrame:
     """Find exact common prefixes, which are at least ``matched`` long and under twice that.
 
+    Neighbours that parted in the first sort have fewer than ``HEAD`` symbols in common.
+
     Neighbours that follow the same symbol continue the match of the position before. Only the
     others are compared, which takes O(n log n) steps (Kärkkäinen, Manzini and Puglisi, 2009).
     """
     before = suffixes.select((F.col("rank") + 1).alias("rank"), F.struct(*_SUFFIX).alias("other"))
     continues = F.coalesce(F.col("previous") == F.col("other.previous"), F.lit(False))
-    longest = F.least(2 * F.col("matched") - 1, "remaining", "other.remaining")
+    parted_within = F.greatest(2 * F.col("matched"), F.lit(HEAD))
+    longest = F.least(parted_within - 1, "remaining", F.zeroifnull("other.remaining"))
     pairs = scratch.save(
         suffixes.join(before, "rank", "left").select(
             "position",
@@ -93,7 +122,7 @@ def _with_common_prefixes(suffixes: DataFrame, symbols: DataFrame, scratch: Scra
             "rank",
             "matched",
             F.col("other.position").alias("other"),
-            F.when(~continues, F.greatest(longest, F.lit(0))).alias("longest"),
+            F.when(~continues, longest).alias("longest"),
         )
     )
     steps = pairs.where(F.col("longest") > F.col("matched")).select(
@@ -105,8 +134,7 @@ def _with_common_prefixes(suffixes: DataFrame, symbols: DataFrame, scratch: Scra
     differing = steps.where(F.col("at_position") != F.col("at_other"))
     mismatches = differing.groupBy("position").agg(F.min("step").alias("mismatch"))
 
-    so_far = Window.partitionBy(F.col("position") - F.col("offset")).orderBy("position")
-    reach = F.max(F.col("position") + F.coalesce("mismatch", "longest")).over(so_far)
+    reach = F.max(F.col("position") + F.coalesce("mismatch", "longest")).over(_along_sequence())
     return pairs.join(mismatches, "position", "left").select(
         "position", "rank", (reach - F.col("position")).cast("int").alias("lcp")
     )
