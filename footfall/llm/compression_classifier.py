@@ -6,6 +6,7 @@ a long text would soon be its own dictionary and both sizes would be alike.
 """
 
 from collections import Counter
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 from zlib import crc32
@@ -16,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.documents import with_fields
-from footfall.llm.tasks import map_texts
+from footfall.llm.tasks import map_rows, map_texts
 from footfall.operators.frames import stack
 
 CHUNK_BYTES = 1024
@@ -27,6 +28,8 @@ FOLDS = 5
 # Each text is padded with this many bytes of typical gain, so a few bytes alone decide nothing.
 PRIOR_BYTES = 32
 
+_MODEL = "good binary, bad binary, typical_gain double, gains array<double>, scores array<double>"
+
 
 class CompressionModel(NamedTuple):
     """Two dictionaries, and the rising curve through (``gains``, ``scores``) that rates a gain."""
@@ -45,7 +48,8 @@ def train_classifier(
 
     The fit sees a bounded sample: for each label the ``max_examples`` documents whose ids hash
     lowest, and of each of those up to four chunks from all over its text. The curve is an isotonic
-    regression on gains that were measured with dictionaries that had not seen the example.
+    regression on gains that were measured with dictionaries that had not seen the example. The fit
+    runs in a task, so only the finished model is collected.
 
     Other labels, null ones and those without a document are ignored. Repeated rows count once, and
     a document with both labels is an example of each. Without good examples every text scores 0;
@@ -57,14 +61,9 @@ def train_classifier(
     if len(totals) < 2:
         return CompressionModel(b"", b"", 0.0, [0.0], [0.0 if 0 in totals else 1.0])
 
-    examples = _sample(docs, labelled, max_examples)
-    marks = np.array([label for label, _ in examples])
-    weights = np.array([totals[0], totals[1]])[marks] / np.bincount(marks)[marks]
-    sizes = np.array([sum(map(len, chunks)) for _, chunks in examples])
-    saved = _held_out_savings(examples, dictionary_bytes)
-    typical = float(np.average(saved / np.maximum(sizes, 1), weights=weights))
-    curve = _isotonic(_gain(saved, sizes, typical), marks, weights)
-    return CompressionModel(*_dictionaries(examples, dictionary_bytes), typical, *curve)
+    fit = partial(_fit, totals=totals, dictionary_bytes=dictionary_bytes)
+    [(good, bad, *curve)] = map_rows(_sample(docs, labelled, max_examples), fit, _MODEL).collect()
+    return CompressionModel(bytes(good), bytes(bad), *curve)
 
 
 def score_quality(docs: DataFrame, model: CompressionModel, threshold: float = 0.7) -> DataFrame:
@@ -108,8 +107,11 @@ def _excerpts(texts: list[bytes]) -> list[list[bytes]]:
     return [chunks[:: -(-len(chunks) // CHUNKS_PER_EXAMPLE) or 1] for chunks in map(_chunks, texts)]
 
 
-def _sample(docs: DataFrame, labelled: DataFrame, size: int) -> list[tuple[int, list[bytes]]]:
-    """At most ``size`` (label, chunks) examples of each label, the same on any cluster."""
+def _sample(docs: DataFrame, labelled: DataFrame, size: int) -> DataFrame:
+    """One partition with the ``chunks`` of up to ``size`` examples of each ``label``.
+
+    The examples and their order are the same on any cluster.
+    """
     order = (F.xxhash64("doc_id"), "doc_id")
     chosen = stack(
         labelled.where(F.col("label") == label).orderBy(*order).limit(size) for label in (0, 1)
@@ -118,8 +120,20 @@ def _sample(docs: DataFrame, labelled: DataFrame, size: int) -> list[tuple[int,
     # The limits bound the broadcast, and the last one holds even if many texts share an id.
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = examples.select("label", excerpt).distinct()
-    rows = examples.orderBy(F.xxhash64("chunks"), "label").limit(2 * size).collect()
-    return [(row.label, [bytes(chunk) for chunk in row.chunks]) for row in rows]
+    mixed = (F.xxhash64("chunks"), "label")
+    return examples.orderBy(*mixed).limit(2 * size).coalesce(1).sortWithinPartitions(*mixed)
+
+
+def _fit(sample: Iterator[dict], totals: dict[int, int], dictionary_bytes: int) -> Iterator[dict]:
+    """The model as one row. Examples are weighted so that the labels have their ``totals``."""
+    examples = [(row["label"], row["chunks"]) for row in sample]
+    marks = np.array([label for label, _ in examples])
+    weights = np.array([totals[0], totals[1]])[marks] / np.bincount(marks)[marks]
+    sizes = np.array([sum(map(len, chunks)) for _, chunks in examples])
+    saved = _held_out_savings(examples, dictionary_bytes)
+    typical = float(np.average(saved / np.maximum(sizes, 1), weights=weights))
+    curve = _isotonic(_gain(saved, sizes, typical), marks, weights)
+    yield CompressionModel(*_dictionaries(examples, dictionary_bytes), typical, *curve)._asdict()
 
 
 def _held_out_savings(examples: list[tuple[int, list[bytes]]], size: int) -> np.ndarray:
