@@ -7,7 +7,7 @@ import pyarrow as pa
 
 from footfall.llm import queries
 from footfall.llm.line_dedup import remove_repeated_runs
-from footfall.llm.suffix_array import suffix_array
+from footfall.llm.suffix_array import HEAD, suffix_array
 from footfall.sources.scratch import Scratch
 from tests.llm.corpus import ODD_DOCUMENTS, frame, prose, rows_of, write_corpus
 
@@ -48,6 +48,10 @@ def test_the_suffix_array_and_its_common_prefixes_are_exact(spark):
     dice = random.Random(1)
     sequences = [dice.choices(range(3), k=dice.randint(1, 12)) for _ in range(40)]
     sequences += [[0] * 15, [0] * 11 + [2], [1, 2] * 7, sequences[0]]
+    common = dice.choices(range(3), k=5 * HEAD)
+    borders = [depth + step for depth in (HEAD, 2 * HEAD, 4 * HEAD) for step in (-1, 0, 1)]
+    sequences += [common[:length] + end for length in borders for end in ([], [], [3])]
+    sequences += [[0] * 5 * HEAD, [0] * 3 * HEAD + [2], common, common]
     rows, suffixes = [], []
     for number, sequence in enumerate(sequences):
         for offset, (previous, symbol) in enumerate(zip([None, *sequence], sequence)):
