@@ -10,7 +10,6 @@ from xxhash import xxh64_intdigest
 from footfall.llm.documents import annotate, document_key
 from footfall.llm.tasks import map_texts
 from footfall.llm.words import without_lines
-from footfall.operators.frames import lookup
 from footfall.sources.scratch import Scratch
 
 # Characters that are rare in prose and common in markup and spam.
@@ -29,7 +28,6 @@ def apply_quality_rules(
     docs: DataFrame,
     host: Column | str,
     max_documents: int = 5,
-    max_share: float = 0.01,
     max_loss: float = 0.5,
     min_words: int = 50,
     max_repeat_percent: int = 50,
@@ -37,8 +35,8 @@ def apply_quality_rules(
     """Remove boilerplate lines from ``text``, and say which documents are worth keeping.
 
     Lines are compared by hash, with A to Z lowered, digits zeroed and white space collapsed. A line
-    is boilerplate on a ``host`` if more than ``max_documents`` of its documents hold it, and more
-    than ``max_share`` of them. Blank lines always stay. The added columns are:
+    is boilerplate on a ``host`` if more than ``max_documents`` of its documents hold it, however
+    large the host is. Blank lines always stay. The added columns are:
 
     - ``n_words``, ``word_chars`` (code points in words), ``n_symbols``, ``n_dup_lines`` (lines that
       repeat an earlier one exactly) and ``n_repeat_words`` (words in a run of three that occurs
@@ -56,7 +54,7 @@ def apply_quality_rules(
     profiles = docs.select(key, F.array(host).alias("host"), profile)
     profiles = scratch.save(profiles.select("document", "host", "profile.*").distinct())
     lines = profiles.select("document", "host", F.inline("lines"))
-    boilerplate = scratch.save(_boilerplate(profiles, lines, max_documents, max_share))
+    boilerplate = scratch.save(_boilerplate(lines, max_documents))
     removals = (
         lines.join(boilerplate, ["host", "hash"], "left_semi")
         .groupBy("document")
@@ -78,14 +76,10 @@ def apply_quality_rules(
     return annotate(docs, findings, verdict, key)
 
 
-def _boilerplate(
-    profiles: DataFrame, lines: DataFrame, max_documents: int, max_share: float
-) -> DataFrame:
-    """The (``host``, ``hash``) pairs above both limits. A profile lists each of its hashes once."""
+def _boilerplate(lines: DataFrame, max_documents: int) -> DataFrame:
+    """The (``host``, ``hash``) pairs above the limit. A profile lists each of its hashes once."""
     frequent = lines.groupBy("host", "hash").count().where(F.col("count") > max_documents)
-    hosts = profiles.groupBy("host").agg(F.count("*").alias("documents"))
-    widespread = F.col("count") > max_share * F.col("documents")
-    return lookup(frequent, hosts, ["host"]).where(widespread).select("host", "hash")
+    return frequent.select("host", "hash")
 
 
 def _profile(text: bytes) -> dict:

@@ -61,22 +61,21 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 QUALITY_RULES_SQL = r"""
 WITH docs AS (
     SELECT doc_id, source, coalesce(text, '') AS body,
-        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
-        count(*) OVER (PARTITION BY source) AS host_size
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
     FROM documents
 ), lines AS (
     SELECT *, regexp_extract_all(
         translate(
             line, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ123456789', 'abcdefghijklmnopqrstuvwxyz000000000'),
         '[^\x20\x09-\x0D]+') AS normal
-    FROM (SELECT doc_id, source, host_size, unnest(string_split(body, chr(10))) AS line FROM docs)
+    FROM (SELECT doc_id, source, unnest(string_split(body, chr(10))) AS line FROM docs)
     WHERE len(normal) > 0
 ), counted AS (
     SELECT *, count(DISTINCT doc_id) OVER (PARTITION BY source, normal) AS holders FROM lines
 ), by_line AS (
     SELECT doc_id, count(*) - count(DISTINCT line) AS repeats,
-        count(*) FILTER (holders > 5 AND 100 * holders > host_size) AS lost_lines,
-        sum(len(normal)) FILTER (holders > 5 AND 100 * holders > host_size) AS lost_words
+        count(*) FILTER (holders > 5) AS lost_lines,
+        sum(len(normal)) FILTER (holders > 5) AS lost_words
     FROM counted GROUP BY doc_id
 ), runs AS (
     SELECT doc_id, place, word || ' ' || lead(word) OVER w || ' ' || lead(word, 2) OVER w AS run

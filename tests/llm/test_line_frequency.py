@@ -31,6 +31,16 @@ def test_lines_go_by_host_and_depleted_documents_fail(spark):
     assert (found[9008].n_words, found[9008].kept) == (100_000, True)
 
 
+def test_a_large_host_loses_a_footer_that_under_a_hundredth_of_it_holds(spark, tmp_path):
+    footers = ["All rights reserved."] * 6 + ["Just at the limit."] * 5 + [""] * 989
+    given = [(n, f"{prose(n, 60)}\n{footer}", "large") for n, footer in enumerate(footers)]
+    rows = rows_of(apply_quality_rules(frame(spark, given), "source"), given)
+    changed = {row.doc_id: row.text for row in rows if row.text != given[row.doc_id][1]}
+    assert changed == {n: prose(n, 60) for n in range(6)}
+    folder = write_corpus(tmp_path, documents=given)
+    assert_matches_sql(queries.quality_rules(spark, folder), folder, queries.QUALITY_RULES_SQL)
+
+
 def test_the_query_matches_sql(spark, sample_dir, tmp_path):
     numbered = [(number, *row[1:]) for number, row in enumerate(SHOP * 3 + ODD_DOCUMENTS)]
     for folder in (sample_dir, write_corpus(tmp_path, documents=numbered)):
