@@ -5,13 +5,14 @@ a key that holds half a surrogate pair. JSON allows all of these. Only texts tha
 rewritten, and their top-level members keep their types and, for every use here, their values.
 """
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from footfall.functions.arrays import indexes, let
-from footfall.functions.numbers import JSON_NUMBER, short_spelling
+from footfall.functions.numbers import JSON_NUMBER, quotient, short_spelling
 
 STRING = r'"(?:[^"\\]++|\\.)*+"'
 
@@ -22,6 +23,9 @@ _REPLACEMENT = "\ufffd"
 # The parser's limits, the last two with a margin.
 _LONGEST_KEY, _LONGEST_NUMBER, _DEEPEST = 50_000, 900, 500
 
+# Valid JSON holds neither of these, so they can mark the start and the end of a part of it.
+_START, _END = "\x01", "\x02"
+
 
 @cache
 def parsable(column: str) -> Column:
@@ -70,6 +74,56 @@ def with_surrogates_spelled(text: Column) -> Column:
     return F.when(text.rlike(r"(?i)\\u(d[89a-f]|fffd)|\x{fffd}"), respelled).otherwise(text)
 
 
+def with_key_digested(token: Column) -> Column:
+    """A token of valid JSON. If it is a long key and its colon, a digest takes the key's place.
+
+    The digest is the same for all spellings, and is padded to a length that no kept key has.
+    """
+    key, long = F.try_parse_json(token).cast("string"), _LONGEST_KEY // 2
+    digest = F.concat(F.lit('"'), F.rpad(F.sha2(key, 256), long, " "), F.lit('":'))
+    may_be_long = token.startswith('"') & token.endswith(":") & (F.octet_length(token) > long)
+    return F.when(may_be_long & (F.length(key) >= long), digest).otherwise(token)
+
+
+def with_depth_digested(text: Column, digest: Callable[[Column], Column]) -> Column:
+    """A valid text in which ``digest`` has replaced each array and object that lies too deep.
+
+    The text is cut at every multiple of the greatest depth, and the parts are replaced from the
+    inside out, so ``digest`` is only given texts that the parser takes.
+    """
+
+    def folded(pieces: Column) -> Column:
+        def part(at: Column, depth: Column, marked: Column) -> Column:
+            piece = F.when((depth > 1) & (depth % _DEEPEST == 1), marked).otherwise(pieces[at])
+            return F.struct(at.alias("at"), depth.alias("depth"), piece.alias("text"))
+
+        def opening(at: Column, earlier: Column) -> Column:
+            return part(at, 2 * earlier - at + 1, F.concat(F.lit(_START), pieces[at]))
+
+        def closing(at: Column, earlier: Column) -> Column:
+            return part(at, at - 2 * earlier, F.overlay(pieces[at], F.lit(_END), 2, 0))
+
+        return let(F.sort_array(_by_bracket(pieces, opening, closing)), inside_out)
+
+    def inside_out(parts: Column) -> Column:
+        passes = quotient(F.array_max(parts["depth"]) - 1, _DEEPEST)
+        return F.aggregate(indexes(passes), F.array_join(parts["text"], ""), without_innermost)
+
+    def without_innermost(marked: Column, _: Column) -> Column:
+        def replaced(part: Column) -> Column:
+            is_whole = part.startswith(_START) & part.endswith(_END)
+            return F.when(is_whole, digest(F.btrim(part, F.lit(_START + _END)))).otherwise(part)
+
+        pattern = f"{_START}?[^{_START}{_END}]*+{_END}?"
+        parts = F.regexp_extract_all(marked, F.lit(pattern), 0)
+        return F.array_join(F.transform(parts, replaced), "")
+
+    def shallow(whole: Column) -> Column:
+        return F.when(_may_be_deep(whole), let(_pieces(whole), folded)).otherwise(whole)
+
+    return let(text, shallow)
+
+
 def _may_be_deep(text: Column) -> Column:
     return text.rlike(rf'\A(?:(?:{STRING}|[^"\[{{]++)*+[\[{{]){{{_DEEPEST}}}+')
 
@@ -109,10 +163,7 @@ def _emptied(text: Column) -> Column:
             stand_in = part(depth - 1, at, F.translate(bracket, ']}"', "[{!"), pieces[at])
             return F.array(part(depth, at, bracket), stand_in)
 
-        places = indexes(F.size(pieces))
-        opens = F.transform(F.filter(places, lambda at: pieces[at].rlike(r"\A[\[{]")), opening)
-        closes = F.transform(F.filter(places, lambda at: ~pieces[at].rlike(r"\A[\[{]")), closing)
-        return F.sort_array(F.flatten(F.concat(opens, closes)))
+        return F.sort_array(F.flatten(_by_bracket(pieces, opening, closing)))
 
     def outermost(parts: Column) -> Column:
         outside = F.array_join(F.filter(parts, lambda part: part["depth"] < 1)["text"], "")
@@ -120,6 +171,18 @@ def _emptied(text: Column) -> Column:
         listed = F.try_parse_json(F.concat(F.lit("["), F.array_join(parts["text"], ""), F.lit("]")))
         return F.when(outside.isin("[]", "{}") & listed.isNotNull(), F.substr(top, F.lit(2)))
 
+    return let(let(_pieces(text), by_depth), outermost)
+
+
+def _pieces(text: Column) -> Column:
+    """A text cut before each bracket that is not in a string."""
     pattern = rf'[\[\]{{}}](?:{STRING}|[^\[\]{{}}"]++)*+|(?s:.+)'
-    pieces = F.regexp_extract_all(F.btrim(text, F.lit(" \t\r\n")), F.lit(pattern), 0)
-    return let(let(pieces, by_depth), outermost)
+    return F.regexp_extract_all(F.btrim(text, F.lit(" \t\r\n")), F.lit(pattern), 0)
+
+
+def _by_bracket(pieces: Column, opening: Callable, closing: Callable) -> Column:
+    """A value for each piece, from its place and the number of earlier brackets of its kind."""
+    places = indexes(F.size(pieces))
+    opens = F.transform(F.filter(places, lambda at: pieces[at].rlike(r"\A[\[{]")), opening)
+    closes = F.transform(F.filter(places, lambda at: ~pieces[at].rlike(r"\A[\[{]")), closing)
+    return F.concat(opens, closes)

@@ -7,7 +7,13 @@ left out, and recovers from some syntax errors. A variant has none of these faul
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.jsonlimits import STRING, parsable
+from footfall.functions.jsonlimits import (
+    STRING,
+    is_outsize,
+    parsable,
+    with_depth_digested,
+    with_key_digested,
+)
 from footfall.functions.numbers import JSON_NUMBER, standard_spelling
 
 # JSON types by the first two letters of the type that ``schema_of_variant`` names.
@@ -106,14 +112,23 @@ def canonical_json(document: Column, text: Column) -> Column:
     """One text for all spellings of a JSON value, or null if there is no document.
 
     Key order, spacing, escapes and the spelling of numbers make no difference, at any depth.
+    ``text`` is the original one, since the document of an outsize text does not hold all of it.
     """
-    tokens = F.regexp_extract_all(text, F.lit(rf'{STRING}|{JSON_NUMBER}|[^"\d-]++'), 0)
-    respelled = F.transform(
-        tokens,
-        lambda token: F.when(token.rlike(r"\A[\d-]"), standard_spelling(token)).otherwise(token),
-    )
+
+    def standard(token: Column) -> Column:
+        is_number = token.rlike(r"\A[\d-]")
+        return F.when(is_number, standard_spelling(token)).otherwise(with_key_digested(token))
+
+    def digest(part: Column) -> Column:
+        # No standard spelling is the double 2e0, so nothing else can equal this pair.
+        hashed = F.sha2(F.coalesce(F.to_json(F.try_parse_json(part)), part), 256)
+        return F.format_string('[2e0,"%s"]', hashed)
+
+    pattern = rf'{STRING}(?:\s*+:)?|{JSON_NUMBER}|[^"\d-]++'
+    tokens = F.regexp_extract_all(text, F.lit(pattern), 0)
+    respelled = with_depth_digested(F.array_join(F.transform(tokens, standard), ""), digest)
     may_hold_double = text.rlike(r"(?<![^\s:,\[])-?(?:[\d.]++[eE]|[\d.]{38})")
     value = F.when(
-        document.isNotNull() & may_hold_double, F.try_parse_json(F.array_join(respelled, ""))
+        document.isNotNull() & (may_hold_double | is_outsize(text)), F.try_parse_json(respelled)
     ).otherwise(document)
     return F.to_json(value)

@@ -81,7 +81,10 @@ def standard_spelling(text: Column) -> Column:
     def spell(number: Column) -> Column:
         sign, digits, point = number.sign, number.digits, number.point.try_cast("int")
         width = F.greatest(number.point, F.length(digits)) - F.least(number.point, F.lit(0))
-        marked = F.format_string('[1e0,"%s%se%.0f"]', sign, digits, number.point)
+        shift = _on_digits(F.regexp_replace(text, r"[eE].*", ""), lambda bare: bare.point)
+        exponent = F.regexp_extract(text, r"[eE](.+)", 1)
+        exact_point = let(shift.cast("int"), lambda places: _exact_sum(exponent, places))
+        marked = F.format_string('[1e0,"%s%se%s"]', sign, digits, exact_point)
         return (
             F.when(digits == "", "0")
             .when(width > _DECIMAL_DIGITS, marked)
@@ -121,6 +124,25 @@ def _on_digits(text: Column, compute: Callable[[Column], Column]) -> Column:
     return let(number, compute)
 
 
+def _exact_sum(whole: Column, small: Column) -> Column:
+    """A spelled integer of any length plus an int, as text. An empty text counts as 0."""
+    width, is_negative = _BIGINT_DIGITS - 1, whole.startswith("-")
+    sign, digits = F.when(is_negative, -1).otherwise(1), F.ltrim(whole, F.lit("+-0"))
+    head = F.concat(F.lit("0"), F.left(digits, F.length(digits) - width))
+    tail = F.concat(F.lit("0"), F.right(digits, F.lit(width))).cast("long") + sign * small
+
+    def carried(step: int, old: str, new: str) -> Column:
+        rest = F.rtrim(head, F.lit(old))
+        last = (F.right(rest, F.lit(1)).cast("int") + step).cast("string")
+        return F.rpad(F.overlay(rest, last, F.length(rest)), F.length(head), new)
+
+    upper = F.when(tail < 0, carried(-1, "0", "9")).when(tail >= 10**width, carried(1, "9", "0"))
+    lower = F.lpad(F.pmod(tail, F.lit(10**width)).cast("string"), width, "0")
+    total = F.ltrim(F.concat(upper.otherwise(head), lower), F.lit("0"))
+    signed = F.concat(F.when(is_negative, "-").otherwise(""), total)
+    return F.when(F.length(digits) <= width, (sign * tail).cast("string")).otherwise(signed)
+
+
 def _has_no_fraction(number: Column) -> Column:
     return (number.digits == "") | (F.length(number.digits) <= number.point)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions import jsontext
 from footfall.functions.ids import canonical_uuid
-from footfall.functions.jsonlimits import is_outsize, with_surrogates_spelled
+from footfall.functions.jsonlimits import with_surrogates_spelled
 from footfall.functions.numbers import percentage
 from footfall.functions.text import UNKNOWN, client_of
 from footfall.functions.times import day_of, hour_of, micros, micros_between, month_of
@@ -153,17 +153,15 @@ def match_dead_letters(feed: DataFrame, letters: DataFrame) -> DataFrame:
     """For each record, the dead letters that equal it as a JSON value.
 
     Letters are grouped by a digest of their canonical text before the join, so a payload that
-    both sides repeat a million times gives a million rows and not their square. A text that is
-    too deep or has too long a token for the parser matches only its exact copies.
+    both sides repeat a million times gives a million rows and not their square.
     """
 
     def with_digest(rows: DataFrame) -> DataFrame:
         text, document = F.col("raw_json"), F.col("document")
         spelled = rows.withColumn("raw_json", with_surrogates_spelled(text))
-        canonical = jsontext.canonical_json(document, F.col("json_text"))
-        identity = F.when(document.isNotNull() & is_outsize(text), text).otherwise(canonical)
+        canonical = jsontext.canonical_json(document, text)
         parsed = jsontext.with_document(spelled, "raw_json")
-        return computed_once(parsed, digest=F.unhex(F.sha2(identity, 256)))
+        return computed_once(parsed, digest=F.unhex(F.sha2(canonical, 256)))
 
     payloads = (
         with_digest(letters)

@@ -253,6 +253,45 @@ def test_dead_letters_match_as_json_values(spark):
     assert listed(matched) == plain_matches(feed, letters)
 
 
+def test_dead_letters_match_as_json_values_whatever_their_size(spark):
+    def nested(depth, core, around=('{"a":1,"b":', "}")):
+        return around[0] * depth + core + around[1] * depth
+
+    def flat(item):
+        return "[" + ",".join([item] * 600) + "]"
+
+    reordered, nines, zeros = ('{ "\\u0062": ', ', "a": 1.0}'), "9" * 1200, "0" * 1200
+    # Made-up payloads. Those of one group are equal, and differ from all others.
+    groups = [
+        [flat('{"a":1,"b":"]"}'), flat('{"b": "]", "a": 1e0}')],
+        [flat('{"a":2,"b":"]"}')],
+        ['{"a":1}', f'{{"a":1.{zeros}}}', f'{{"a":{nested(1200, "0")},"a":1}}'],
+        [nested(500, flat("[1]")), nested(500, flat("[ 1.0 ]"), reordered)],
+        [nested(499, flat("[1]")), nested(499, flat("[ 1.0 ]"), reordered)],
+        [f"{nines}1", f"{nines}.1e1"],
+        [f"{nines}2"],
+        [f"1e{nines}", f"0.1e1{zeros}", f"0.01E+1{zeros[1:]}1"],
+        [f"1e-{nines}", f"10e-1{zeros}"],
+        [f"1e1{zeros}", f"10e{nines}"],
+        [f"1e{nines[:18]}", f"0.1e1{zeros[:18]}"],
+    ]
+    for depth in (498, 499, 500, 501, 1000, 2600):
+        for core, same in (("[1e50]", "[10e49]"), ("[]", "[ ]"), ('"\\ud83d"', '"\\uD83D"')):
+            groups.append([nested(depth, core), nested(depth, same, reordered)])
+    for length in (24_998, 24_999, 60_000):
+        for last in "xy":
+            groups.append([f'{{"{k * length}{last}" : 1}}' for k in ("k", "\\u006b")])
+    texts = [text for group in groups for text in group]
+    feed = deliveries([*texts, nested(1200, "[1,]"), flat("{}") + "1"])
+    letters = [row | {"id": row["feed_seq"], "error_message": ""} for row in feed]
+    matched = feed_quality.match_dead_letters(
+        frame(spark, feed, schema.FEED), frame(spark, letters, schema.DEAD_LETTERS)
+    )
+    ids = {row["raw_json"]: row["feed_seq"] for row in feed}
+    expected = [(ids[text], len(group), ids[group[0]]) for group in groups for text in group]
+    assert listed(matched, "feed_seq", "matches", "first_id") == expected
+
+
 def test_dead_letters_of_a_dataset_match(spark, data_dir):
     feed, letters = read_rows(data_dir, "raw_events"), read_rows(data_dir, "broken_events")
     expected = plain_matches(feed, letters)
