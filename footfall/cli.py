@@ -17,6 +17,7 @@ from footfall.sources.dataset import Dataset
 from footfall.sources.feeds import read_feed, watch_feed
 from footfall.sources.jdbc import Database
 from footfall.sources.lease import StoreBusy
+from footfall.sources.pruning import sql_skipping_months
 from footfall.sources.scratch import Scratch
 from footfall.sources.store import Store
 from footfall.streaming.loader import Loader
@@ -90,7 +91,7 @@ def summarise(store: Store, options: Options) -> None:
 
 def sql(store: Store, options: Options) -> None:
     """Answer SQL over the views users, sessions, events and broken_events."""
-    store.sql(options.query).show(options.rows, truncate=False)
+    sql_skipping_months(store, options.query).show(options.rows, truncate=False)
 
 
 def expire(store: Store, options: Options) -> None:

@@ -16,7 +16,6 @@ from footfall.session import configure
 from footfall.sources import summary
 from footfall.sources.files import Folder
 from footfall.sources.lease import Lease
-from footfall.sources.pruning import spans_read
 from footfall.sources.table import VERSIONS, Step, Table
 
 # ``source`` names the feed or load that a row came from, and ``feed_seq`` its record there.
@@ -119,25 +118,19 @@ class Store:
         """The events that one feed or load has added."""
         return self.events.read().where(F.col("source") == source)
 
-    def sql(self, query: str, **parameters: object) -> DataFrame:
+    def sql(
+        self, query: str, events: DataFrame | None = None, /, **parameters: object
+    ) -> DataFrame:
         """Answer SQL text over the views ``users``, ``sessions``, ``events``, ``broken_events``.
 
-        ``parameters`` fill ``:name`` markers. The statement is planned twice: first to learn which
-        times its filters let through, and then over only the months that hold such times.
+        ``parameters`` fill ``:name`` markers. Spark skips months by a filter on ``event_month``.
+        Where the times are known, pass their :meth:`scan_events` as this statement's ``events``.
         """
         for name, table in self.tables.items():
             table.read().createOrReplaceTempView(name)
-        result = self.spark.sql(query, parameters or None)
-        spans, months = spans_read(result), self.month_spans()
-        needed = [
-            month
-            for month, (start, end) in months.items()
-            if any(first < end and start <= last for first, last in spans)
-        ]
-        # A command has run by now, and has no scan left in its plan.
-        if not spans or len(needed) == len(months):
-            return result
-        self.events.read(needed).createOrReplaceTempView("events")
+        if events is None:
+            return self.spark.sql(query, parameters or None)
+        events.createOrReplaceTempView("events")
         try:
             return self.spark.sql(query, parameters or None)
         finally:

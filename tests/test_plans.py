@@ -17,6 +17,7 @@ from footfall.queries import behaviour, estimates, records, tables
 from footfall.queries import errors as error_queries
 from footfall.queries.setting import NOW, utc, working_store
 from footfall.queries.traffic import LOOKBACKS
+from footfall.sources import pruning
 from footfall.sources.scratch import Scratch
 from footfall.sources.store import as_stored, events_in, hours_touched
 from tests.rows import bag, uid
@@ -103,11 +104,22 @@ def test_a_range_that_ends_with_a_month_does_not_open_the_next(filled):
 )
 def test_sql_opens_only_the_months_that_its_times_allow(spark, filled, condition, months):
     query = f"SELECT count(*) FROM events WHERE {condition}"
-    answer = filled.sql(query)
+    answer = pruning.sql_skipping_months(filled, query)
     assert {int(re.search(r"=2026-(\d+)", path)[1]) for path in answer.inputFiles()} == set(months)
     assert bag(answer) == bag(spark.sql(query))
 
 
+def test_plain_sql_leaves_the_skipping_of_months_to_spark(spark, filled, monkeypatch):
+    monkeypatch.setattr(pruning, "_scanned", lambda *_: pytest.fail("the plan was walked"))
+    query, everything = "SELECT count(*) FROM events", filled.events.read().count()
+    assert filled.sql(query).first()[0] == everything
+    february = filled.scan_events(utc(2026, 2, 1), utc(2026, 3, 1))
+    answer = filled.sql(query, february)
+    bounds = re.findall(r"[<>]= [\d-]+", scan_detail(plan_of(answer), "PartitionFilters"))
+    assert bounds == [">= 2026-02-01", "<= 2026-02-01"]
+    assert answer.first()[0] == february.count() < everything == spark.sql(query).first()[0]
+
+
 def test_a_small_batch_looks_at_few_stored_keys(filled):
     stored = filled.events.read()
     batch = stored.orderBy("event_id").limit(30)
