@@ -19,7 +19,7 @@ from footfall.llm.line_frequency import MEASURES, apply_quality_rules
 from footfall.llm.mixing import Mix, mix_sources, repeating_weights
 from footfall.llm.package_reader import read_packages
 from footfall.llm.package_writer import write_packages
-from footfall.llm.secret_scan import BASE_RULES, find_secrets
+from footfall.llm.secret_scan import BASE_RULES, FORMAT_RULES, find_secrets
 from footfall.llm.simhash import near_duplicate_groups
 from footfall.llm.token_counts import count_tokens, load_vocabulary
 from footfall.session import configure
@@ -195,7 +195,10 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds."""
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of the base kinds.
+
+    A base span is the whole match, so that of an assignment begins at its name.
+    """
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -205,7 +208,8 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.concat_ws(",", written)
 
     kinds = [rule.kind for rule in BASE_RULES]
-    return find_secrets(read_table(spark, data_dir, "documents")).select(
+    rules = (*(rule._replace(whole_match=True) for rule in BASE_RULES), *FORMAT_RULES)
+    return find_secrets(read_table(spark, data_dir, "documents"), rules).select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

@@ -19,14 +19,15 @@ from footfall.llm.tasks import map_texts
 class Rule(NamedTuple):
     """A match is ``context`` followed by ``secret``, each as long as can be.
 
-    Only the secret is reported, if it has ``min_length`` bytes. A shorter one still uses up its
-    text.
+    It is reported if the secret has ``min_length`` bytes. A shorter one still uses up its text.
+    The span covers the secret alone, or with ``whole_match`` its context too.
     """
 
     kind: str
     secret: str
     context: str = ""
     min_length: int = 1
+    whole_match: bool = False
 
 
 # General forms: a value given to a telling name, a cloud access key id, a long hexadecimal key.
@@ -104,10 +105,10 @@ def scan_texts(scanner: Scanner, texts: list[bytes]) -> list[list[tuple[str, int
     marked = np.flatnonzero((scanner.starts.accepts != 0)[states])
     marks = scanner.starts.accepts[states[marked]]
     spans = sorted(
-        (start, number, end)
+        (start if rule.whole_match else secret_start, number, end)
         for number, (rule, parts) in enumerate(zip(scanner.rules, scanner.parts))
-        for start, end in _secrets(*parts, joined, marked[(marks >> number) & 1 == 1])
-        if end - start >= rule.min_length
+        for start, secret_start, end in _matches(*parts, joined, marked[(marks >> number) & 1 == 1])
+        if end - secret_start >= rule.min_length
     )
 
     text_starts = np.cumsum([0] + [len(text) + len(SEPARATOR) for text in texts])
@@ -121,16 +122,16 @@ def scan_texts(scanner: Scanner, texts: list[bytes]) -> list[list[tuple[str, int
     return found
 
 
-def _secrets(
+def _matches(
     context: Automaton, secret: Automaton, data: bytes, starts: np.ndarray
-) -> Iterator[tuple[int, int]]:
-    """The byte spans of the secrets in one rule's leftmost matches that do not overlap."""
+) -> Iterator[tuple[int, int, int]]:
+    """A rule's leftmost matches that do not overlap, in bytes: start, secret's start and end."""
     turn = 0
     while turn < len(starts):
         for start in reversed(list(context.match_ends(data, int(starts[turn])))):
             if end := max(secret.match_ends(data, start), default=0):
                 break
-        yield start, end
+        yield int(starts[turn]), start, end
         turn = starts.searchsorted(end)
 
 

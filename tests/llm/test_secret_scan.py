@@ -90,12 +90,23 @@ def test_odd_rows_are_scanned_and_masked(spark):
 def test_the_query_lists_and_digests_spans(spark, tmp_path):
     documents = [(1, f"token={HEX} ghp_{'X' * 36}", "a"), (2, None, "a")]
     found = queries.secret_scan(spark, write_corpus(tmp_path, documents=documents)).collect()
-    base = "assign:6:38,hex:6:38"
+    base = "assign:0:38,hex:6:38"
     assert sorted(map(tuple, found)) == [
         (1, 1, 0, 1, sha256(base.encode()).hexdigest(), base + ",github:39:79"),
         (2, 0, 0, 0, sha256(b"").hexdigest(), ""),
     ]
 
 
+def test_the_query_spans_an_assignment_from_its_name_but_measures_its_value(spark, tmp_path):
+    texts = ["é Secret = 'abcdef'", "password = abcde", f"my_API_KEY: AKIA{'Z' * 16}"]
+    documents = [(number, text, "a") for number, text in enumerate(texts)]
+    found = queries.secret_scan(spark, write_corpus(tmp_path, documents=documents)).collect()
+    due = [(1, 0, 0, "assign:2:18"), (0, 0, 0, ""), (1, 1, 0, "assign:3:32,access:12:32")]
+    assert sorted(map(tuple, found)) == [
+        (number, *counts, sha256(spans.encode()).hexdigest(), spans)
+        for number, (*counts, spans) in enumerate(due)
+    ]
+
+
 def test_no_documents(spark, tmp_path):
     assert queries.secret_scan(spark, write_corpus(tmp_path)).collect() == []
