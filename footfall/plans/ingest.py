@@ -20,7 +20,7 @@ from footfall.operators.frames import unique_number
 from footfall.operators.validation import validate
 from footfall.sources.feeds import with_origin
 from footfall.sources.scratch import Scratch
-from footfall.sources.store import Store, events_in, hours_touched
+from footfall.sources.store import Store, hours_touched, rival_events
 
 
 @dataclass(frozen=True)
@@ -118,7 +118,8 @@ def _route(
         hours=hours_touched(),
         **_extent(),
     )
-    tables = store.users.read(), store.sessions.read(), events_in(store.events, tally["hours"])
+    stored = rival_events(store.events, records, tally["hours"])
+    tables = store.users.read(), store.sessions.read(), stored
     exceptions, found = scratch.save_and_measure(
         admission.find_exceptions(records, *tables, order),
         exceptions=F.count("*"),

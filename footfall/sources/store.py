@@ -1,5 +1,6 @@
 """The event store: users, sessions, events by month and dead letters, under one folder."""
 
+from collections import Counter
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
@@ -11,6 +12,7 @@ from footfall import schema
 from footfall.functions.properties import fingerprint
 from footfall.functions.times import bucket_of, month_of
 from footfall.operators.events import in_range
+from footfall.operators.frames import possibly_among
 from footfall.schema import DATE, LONG, TEXT, TIME, columns
 from footfall.session import configure
 from footfall.sources import summary
@@ -43,6 +45,9 @@ IMPORTED = "import"
 # A lookup of keys skips this many of the longest gaps between the hours that it needs.
 _SKIPPED_GAPS = 100
 
+# If it needs more hours of a month than these, testing each row's time costs more than it saves.
+_BUSY_HOURS = 360
+
 # Spark shifts a pushed-down bound in these hours since 1970: the days that October 1582 lacked.
 _CALENDAR_REFORM = range(-3_394_512, -3_394_224)
 
@@ -199,16 +204,29 @@ def hours_touched() -> Column:
 def events_in(events: Table, hours: list[Row]) -> DataFrame:
     """The events in and near some :func:`hours_touched`, where a load must look for its keys.
 
-    Only their months are opened. Files are sorted by time, so the rest of those is skipped.
+    Only their months are opened. Files are sorted by time, so the rest of those is skipped,
+    unless about half of a month's hours or more are needed.
     """
-    numbers = sorted(hour for _, hour in hours)
+    months = Counter(month for month, _ in hours)
+    busy = {month for month, count in months.items() if count > _BUSY_HOURS}
+    numbers = sorted(hour for month, hour in hours if month not in busy)
     if not numbers:
-        return events.read([])
+        return events.read(busy)
     gaps = [(before + 1, after) for before, after in zip(numbers, numbers[1:])]
     gaps = sorted((gap for gap in gaps if gap[0] < gap[1]), key=lambda gap: gap[0] - gap[1])
     bounds = sorted([numbers[0], *sum(gaps[:_SKIPPED_GAPS], ()), numbers[-1] + 1])
     ranges = (_hours_between(start, end) for start, end in zip(bounds[::2], bounds[1::2]))
-    return events.read({month for month, _ in hours}).where(" OR ".join(ranges))
+    near = events.read(months.keys() - busy).where(" OR ".join(ranges))
+    return near.unionByName(events.read(busy)) if busy else near
+
+
+def rival_events(events: Table, rows: DataFrame, hours: list[Row]) -> DataFrame:
+    """The events that may hold the key of one of ``rows``, whose :func:`hours_touched` are given.
+
+    A load with late events touches nearly every hour. Stored events with other keys are dropped
+    where they are read, so that it does not shuffle the whole table's keys.
+    """
+    return possibly_among(events_in(events, hours), rows, schema.EVENT_KEY)
 
 
 def as_stored(events: DataFrame) -> DataFrame:
