@@ -1,11 +1,16 @@
 """Strict JSON on top of Spark's variant type.
 
 ``from_json`` turns the number 500 into the string "500", cannot tell a null from a key that was
-left out, and recovers from some syntax errors. A variant has none of these faults.
+left out, and recovers from some syntax errors. A variant has none of these faults, but is slower.
+So ``from_json`` is given only texts that a pattern has shown to be safe from all three.
 """
 
+from collections import defaultdict
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from footfall.functions.jsonlimits import (
     STRING,
@@ -28,6 +33,14 @@ _JSON_TYPES = {
     "OB": "object",
 }
 
+# Values that both parsers read alike: no escaped surrogates, no exponents, and few digits.
+PLAIN_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u(?![dD][89a-fA-F])\p{XDigit}{4})*+"'
+PLAIN_COUNT = r"(?:0|[1-9]\d{0,17}+)"
+PLAIN_DECIMAL = rf"{PLAIN_COUNT}(?:\.\d{{1,18}}+)?+"
+
+_PLAIN_BYTES = 2**20
+_PLAIN_KEY = r'"[\w.-]{0,100}+"'
+
 
 def with_document(rows: DataFrame, column: str) -> DataFrame:
     """Add a text column's parsed ``document``, and the ``json_text`` that the parser was given."""
@@ -35,6 +48,37 @@ def with_document(rows: DataFrame, column: str) -> DataFrame:
     return prepared.withColumn("document", _parse_document(F.col("json_text")))
 
 
+def with_plain_or_document(
+    rows: DataFrame, column: str, layout: StructType, spellings: Mapping[str, str]
+) -> DataFrame:
+    """Like :func:`with_document`, but a plain object is read into the struct ``_plain`` instead.
+
+    An object is plain if each member named in ``layout`` matches its pattern in ``spellings``, and
+    the others hold plain values, nested at most once. For any other text ``_plain`` is null.
+    """
+    text = F.col(column)
+    is_plain = (F.octet_length(text) <= _PLAIN_BYTES) & text.rlike(_plain_object(spellings))
+    return (
+        rows.withColumn("_plain", F.from_json(F.when(is_plain, text), layout))
+        .withColumn("json_text", F.when(F.isnull("_plain"), parsable(column)))
+        .withColumn("document", _parse_document(F.col("json_text")))
+    )
+
+
+def _plain_object(spellings: Mapping[str, str]) -> str:
+    def listed(opening: str, item: str, closing: str) -> str:
+        return rf"\{opening}(?:(?:{item})(?:, *+(?!\{closing})|(?=\{closing})))*+\{closing}"
+
+    keys = defaultdict(list)
+    for key, spelling in spellings.items():
+        keys[spelling].append(key)
+    named = [f'"(?:{"|".join(names)})": *+(?:{spelling})' for spelling, names in keys.items()]
+    value = f"(?:{PLAIN_STRING}|-?{PLAIN_DECIMAL}|true|false|null)"
+    values = [value, listed("[", value, "]"), listed("{", f"{_PLAIN_KEY}: *+{value}", "}")]
+    other = f'(?!"(?:{"|".join(spellings)})"){_PLAIN_KEY}: *+(?:{"|".join(values)})'
+    return r"\A" + listed("{", "|".join([*named, other]), "}") + r"\z"
+
+
 def is_object(document: Column, text: Column) -> Column:
     """Whether a text was parsed and holds an object."""
     return document.isNotNull() & text.rlike(r"\A\s*+\{")

@@ -12,9 +12,18 @@ from footfall.functions import jsontext
 from footfall.functions.numbers import positive_double, whole_number, within
 from footfall.schema import DOUBLE, LONG, PROPERTIES, TEXT
 
+_PLAIN_VALUES = {
+    TEXT: jsontext.PLAIN_STRING,
+    LONG: jsontext.PLAIN_COUNT,
+    DOUBLE: f"(?=[0.]*+[1-9]){jsontext.PLAIN_DECIMAL}",
+}
 
-def read_properties(text: Column, document: Column) -> Column:
-    """The property struct of a JSON object, given as text and parsed.
+# The spellings of each property that need no further check.
+PLAIN_PROPERTIES = {field.name: f"{_PLAIN_VALUES[field.dataType]}|null" for field in PROPERTIES}
+
+
+def read_properties(plain: Column, text: Column, document: Column) -> Column:
+    """The property struct of a JSON object, which is either ``plain`` or given as text and parsed.
 
     Nothing is converted: a value of another JSON type, a negative duration and an amount that is
     not positive all read as null.
@@ -32,7 +41,10 @@ def read_properties(text: Column, document: Column) -> Column:
         )
         return within(count, 0, 2**63 - 1)
 
-    fields = (F.when(jsontext.may_hold(text, n), read(n)).alias(n) for n in PROPERTIES.names)
+    fields = (
+        F.when(plain.isNotNull(), plain[n]).when(jsontext.may_hold(text, n), read(n)).alias(n)
+        for n in PROPERTIES.names
+    )
     return F.struct(*fields)
 
 

@@ -6,12 +6,17 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.functions.jsontext import with_document
-from footfall.functions.properties import properties_contain, properties_json, read_properties
+from footfall.functions.jsontext import with_plain_or_document
+from footfall.functions.properties import (
+    PLAIN_PROPERTIES,
+    properties_contain,
+    properties_json,
+    read_properties,
+)
 from footfall.functions.text import page_of
 from footfall.functions.times import first_of_month, instant
 from footfall.operators.frames import computed_once
-from footfall.schema import ENVELOPE
+from footfall.schema import ENVELOPE, PROPERTIES
 
 
 def is_type(*event_types: str) -> Column:
@@ -21,8 +26,9 @@ def is_type(*event_types: str) -> Column:
 
 def unpack(events: DataFrame) -> DataFrame:
     """Turn ``properties`` from JSON text into the typed struct."""
-    parsed = with_document(events, "properties")
-    return parsed.withColumn("properties", _typed_properties()).drop("json_text", "document")
+    parsed = with_plain_or_document(events, "properties", PROPERTIES, PLAIN_PROPERTIES)
+    typed = parsed.withColumn("properties", _typed_properties())
+    return typed.drop("_plain", "json_text", "document")
 
 
 def pack(events: DataFrame) -> DataFrame:
@@ -111,4 +117,4 @@ def sample_sessions(events: DataFrame, rate: float, seed: int = 0) -> DataFrame:
 
 @cache
 def _typed_properties() -> Column:
-    return read_properties(F.col("json_text"), F.col("document"))
+    return read_properties(F.col("_plain"), F.col("json_text"), F.col("document"))
